@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import enrich as enrich_ops
 from shopstream.operators import messages as msg_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, with_parts
 
 
 def candidates_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +54,32 @@ def enrich_by_group(spark: SparkSession, folder: str) -> DataFrame:
 def candidates_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return enrich_ops.unmatched_products(inputs.candidates(), inputs.catalog())
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+
+CANDIDATES_FLATTEN_SQL = with_parts(CANDIDATE_ITEMS) + "\nSELECT * FROM candidates"
+
+CANDIDATES_FLATTEN_SKIP_SQL = with_parts(CANDIDATE_ITEMS) + """
+SELECT seq, pos, ts, rec_key, user_type, sim_gds_id, l4_gds_group_cd, score FROM cand_items WHERE good"""
+
+CANDIDATE_TYPE_COUNTS_SQL = with_parts(CANDIDATE_ITEMS) + """
+SELECT m.user_type, m.n_messages, m.n_keys, coalesce(i.n_items, 0) AS n_items
+FROM (SELECT user_type, count(DISTINCT seq) AS n_messages, count(DISTINCT rec_key) AS n_keys
+      FROM cand_acc GROUP BY user_type) m
+LEFT JOIN (SELECT user_type, count(*) AS n_items FROM candidates GROUP BY user_type) i
+  ON m.user_type IS NOT DISTINCT FROM i.user_type"""
+
+CANDIDATES_ENRICH_SQL = with_parts(CANDIDATE_ITEMS, CATALOG) + """
+SELECT c.*, k.catgroup3_id, k.brand_cd, k.l1_gds_group_cd
+FROM candidates c JOIN catalog k ON c.sim_gds_id = k.gds_cd"""
+
+CANDIDATES_UNMATCHED_SQL = with_parts(CANDIDATE_ITEMS, CATALOG) + """
+SELECT sim_gds_id, count(*) AS n_items, count(DISTINCT seq) AS n_messages, count(DISTINCT rec_key) AS n_keys
+FROM candidates WHERE sim_gds_id NOT IN (SELECT gds_cd FROM catalog) GROUP BY sim_gds_id"""
+
+TOP_CANDIDATE_KEYS_SQL = with_parts(CANDIDATE_ITEMS) + """
+SELECT CAST(row_number() OVER (ORDER BY n_items DESC, rec_key) AS INTEGER) AS rank, rec_key, n_items, n_messages,
+       n_items / (SELECT count(*) FROM candidates) AS share
+FROM (SELECT rec_key, count(*) AS n_items, count(DISTINCT seq) AS n_messages FROM candidates GROUP BY rec_key)
+ORDER BY n_items DESC, rec_key LIMIT 20"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import cart as cart_ops
 from shopstream.operators import messages as msg_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.sql_parts import CART, with_parts
 
 
 def cart_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +29,12 @@ def cart_recent_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def republish_cart_events(spark: SparkSession, folder: str) -> DataFrame:
     return msg_ops.encode_cart_events(Inputs(spark, folder).cart())
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+CART_EXTRACT_SQL = with_parts(CART) + "\nSELECT * FROM cart"
+
+RECENT_CART_ITEMS_SQL = with_parts(CART) + """
+SELECT visitor_id, list(gds_cd ORDER BY seq DESC) AS items, max(seq) AS last_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY seq DESC) AS rn FROM cart)
+WHERE rn <= 3 GROUP BY visitor_id"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import catalog as cat_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.sql_parts import CATALOG, with_parts
 from shopstream.session import job_dir
 from shopstream.sources.sinks import replace_table
 from shopstream.sources.schemas import WAREHOUSE_TABLES
@@ -59,3 +60,18 @@ def catalog_dropped_goods(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_table(spark: SparkSession, table_name: str) -> DataFrame:
     """Read the stored catalog table by name."""
     return spark.table(table_name).select(*cat_ops.CATALOG_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+BUILD_CATALOG_SQL = with_parts(CATALOG) + "\nSELECT * FROM catalog"
+
+PRODUCT_CATEGORY_LOOKUP_SQL = with_parts(CATALOG) + "\nSELECT * FROM product_cat"
+
+CATALOG_MULTI_ROWS_SQL = with_parts(CATALOG) + """
+SELECT gds_cd, count(*) AS n_rows, count(DISTINCT catgroup3_id) AS n_categories,
+       count(DISTINCT brand_cd) AS n_brands, count(DISTINCT l1_gds_group_cd) AS n_divisions
+FROM catalog GROUP BY gds_cd HAVING count(*) > 1"""
+
+CATALOG_ROUND_TRIP_SQL = with_parts(CATALOG) + """
+SELECT count(*) AS n_rows, count(DISTINCT gds_cd) AS n_products, count(DISTINCT catgroup3_id) AS n_categories,
+       count(DISTINCT brand_cd) AS n_brands FROM catalog"""

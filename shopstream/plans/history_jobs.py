@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import history as hist_ops
 from shopstream.operators import messages as msg_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.sql_parts import CATALOG, ORDERS, SEED, with_parts
 from shopstream.sources.sinks import overwrite_partitions
 
 # Quiet gap after which a member's live order history expires.
@@ -103,3 +104,62 @@ def compact_history_log(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     log = hist_ops.merge_history(inputs.seed(), inputs.categorised_orders())
     return compact_history(inputs.seed(), log)
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+_CATEGORISED = """,
+ord_distinct AS (
+  SELECT batch_start, member_id, gds_cd, min(seq) AS first_seq, count(*) AS n_orders FROM orders GROUP BY ALL
+),
+categorised AS (
+  SELECT o.*, p.catgroup3_id FROM ord_distinct o JOIN product_cat p ON o.gds_cd = p.gds_cd
+  WHERE p.catgroup3_id IS NOT NULL
+)"""
+
+ORDERS_EXTRACT_SQL = with_parts(ORDERS) + "\nSELECT * FROM orders"
+
+ORDERS_DISTINCT_SQL = with_parts(ORDERS) + """
+SELECT batch_start, member_id, gds_cd, min(seq) AS first_seq, count(*) AS n_orders FROM orders GROUP BY ALL"""
+
+ORDERS_CATEGORISE_SQL = with_parts(ORDERS, CATALOG) + _CATEGORISED + """
+SELECT batch_start, member_id, gds_cd, catgroup3_id, first_seq FROM categorised"""
+
+ORDERS_UNKNOWN_PRODUCTS_SQL = with_parts(ORDERS, CATALOG) + """
+SELECT gds_cd, count(*) AS n_orders, count(DISTINCT member_id) AS n_members FROM orders
+WHERE gds_cd NOT IN (SELECT gds_cd FROM product_cat WHERE catgroup3_id IS NOT NULL) GROUP BY gds_cd"""
+
+MEMBER_CATEGORY_GOODS_SQL = with_parts(ORDERS, CATALOG) + _CATEGORISED + """
+SELECT member_id, catgroup3_id, list(DISTINCT gds_cd ORDER BY gds_cd) AS goods, sum(n_orders) AS n_orders
+FROM categorised GROUP BY member_id, catgroup3_id"""
+
+HISTORY_SEED_ROWS_SQL = with_parts(SEED) + "\nSELECT * FROM seed"
+
+HISTORY_RESOLVE_SQL = with_parts(SEED) + """
+SELECT m.member_id, coalesce(s.cats, '') AS catentry3_id, m.n_rows
+FROM (SELECT member_id, count(*) AS n_rows FROM member_history GROUP BY member_id) m
+LEFT JOIN (SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS cats FROM seed GROUP BY member_id) s
+  ON m.member_id = s.member_id"""
+
+HISTORY_MERGE_SQL = with_parts(ORDERS, CATALOG, SEED) + _CATEGORISED + """,
+batches AS (SELECT DISTINCT batch_start, member_id FROM categorised),
+pairs AS (
+  SELECT b.batch_start, b.member_id, s.catgroup3_id FROM batches b JOIN seed s ON b.member_id = s.member_id
+  UNION
+  SELECT b.batch_start, b.member_id, c.catgroup3_id FROM batches b JOIN categorised c
+    ON b.member_id = c.member_id AND c.batch_start <= b.batch_start
+)
+SELECT batch_start, member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentry3_id
+FROM pairs GROUP BY batch_start, member_id"""
+
+UPDATE_PURCHASE_HISTORY_SQL = with_parts(ORDERS, CATALOG, SEED) + """,
+pairs AS (
+  SELECT member_id, catgroup3_id FROM seed
+  UNION
+  SELECT o.member_id, p.catgroup3_id FROM orders o JOIN product_cat p ON o.gds_cd = p.gds_cd
+  WHERE p.catgroup3_id IS NOT NULL
+)
+SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentry3_id,
+       CAST(count(*) AS INTEGER) AS n_categories
+FROM pairs GROUP BY member_id"""
+
+COMPACT_HISTORY_LOG_SQL = UPDATE_PURCHASE_HISTORY_SQL

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import monitoring as mon_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.sql_parts import CART, CATALOG, ORDERS, with_parts
 from shopstream.sources.schemas import TOPIC_OF_TABLE
 
 
@@ -37,3 +38,75 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def union_interactions(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return mon_ops.union_interactions(inputs.orders(), inputs.cart())
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+_REJECTS = """,
+all_rejects AS (
+  SELECT 'candidates' AS topic, seq, ts, value,
+    CASE WHEN coalesce(json_type(j) <> 'OBJECT', true) THEN 'malformed'
+         WHEN coalesce(json_type(j, '$.cookieId'), 'NULL') = 'NULL' OR coalesce(json_type(j, '$.memberId'), 'NULL') = 'NULL'
+           OR coalesce(json_type(j, '$.imei'), 'NULL') = 'NULL' OR coalesce(json_type(j, '$.userType'), 'NULL') = 'NULL'
+           OR coalesce(json_type(j, '$.sublist'), 'NULL') = 'NULL' THEN 'missing_field'
+         WHEN json_type(j, '$.sublist') <> 'ARRAY' THEN 'bad_type' END AS reason
+  FROM (SELECT seq, ts, value, CASE WHEN json_valid(value) THEN value END AS j
+        FROM (SELECT DISTINCT seq, ts, value FROM candidate_msgs))
+  UNION ALL
+  SELECT 'orders', seq, ts, value,
+    CASE WHEN coalesce(json_type(j) <> 'OBJECT', true) THEN 'malformed'
+         WHEN coalesce(json_type(j, '$.memInCardNo'), 'NULL') = 'NULL'
+           OR coalesce(json_type(j, '$.generalGdsCode'), 'NULL') = 'NULL' THEN 'missing_field'
+         WHEN json_extract_string(j, '$.memInCardNo') = '' OR json_extract_string(j, '$.generalGdsCode') = ''
+           THEN 'empty_field'
+         WHEN json_extract_string(j, '$.generalGdsCode') NOT IN
+           (SELECT gds_cd FROM product_cat WHERE catgroup3_id IS NOT NULL) THEN 'unknown_product' END
+  FROM (SELECT seq, ts, value, CASE WHEN json_valid(value) THEN value END AS j
+        FROM (SELECT DISTINCT seq, ts, value FROM order_msgs))
+  UNION ALL
+  SELECT 'carts', seq, ts, value,
+    CASE WHEN coalesce(json_type(j) <> 'OBJECT', true) THEN 'malformed'
+         WHEN coalesce(json_type(j, '$.visitor_id'), 'NULL') = 'NULL'
+           OR coalesce(json_type(j, '$.general_cd'), 'NULL') = 'NULL' THEN 'missing_field' END
+  FROM (SELECT seq, ts, value, CASE WHEN json_valid(value) THEN value END AS j
+        FROM (SELECT DISTINCT seq, ts, value FROM cart_msgs))
+),
+rejects AS (SELECT topic, seq, ts, reason, value FROM all_rejects WHERE reason IS NOT NULL)"""
+
+MESSAGE_REJECTS_SQL = with_parts(CATALOG) + _REJECTS + "\nSELECT * FROM rejects"
+
+BATCH_MESSAGE_COUNTS_SQL = with_parts(CATALOG) + _REJECTS + """,
+all_msgs AS (
+  SELECT 'candidates' AS topic, seq, ts FROM candidate_msgs UNION ALL SELECT 'orders', seq, ts FROM order_msgs
+  UNION ALL SELECT 'carts', seq, ts FROM cart_msgs UNION ALL SELECT 'lines', seq, ts FROM text_lines
+)
+SELECT m.topic, m.batch_start, m.n_rows, m.n_deliveries, coalesce(r.n_rejected, 0) AS n_rejected
+FROM (SELECT topic, date_trunc('second', ts) AS batch_start, count(*) AS n_rows, count(DISTINCT seq) AS n_deliveries
+      FROM all_msgs GROUP BY ALL) m
+LEFT JOIN (SELECT topic, date_trunc('second', ts) AS batch_start, count(*) AS n_rejected FROM rejects GROUP BY ALL) r
+  ON m.topic = r.topic AND m.batch_start = r.batch_start"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (
+  SELECT 'candidates' AS topic, seq, ts FROM (SELECT DISTINCT seq, ts FROM candidate_msgs)
+  UNION ALL SELECT 'orders', seq, ts FROM (SELECT DISTINCT seq, ts FROM order_msgs)
+  UNION ALL SELECT 'carts', seq, ts FROM (SELECT DISTINCT seq, ts FROM cart_msgs)
+  UNION ALL SELECT 'lines', seq, ts FROM (SELECT DISTINCT seq, ts FROM text_lines)
+),
+p AS (
+  SELECT topic, seq, ts,
+         max(ts) OVER (PARTITION BY topic ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM d
+),
+l AS (SELECT topic, CASE WHEN prev > ts THEN (epoch_us(prev) - epoch_us(ts)) / 1000000.0 END AS late_s FROM p)
+SELECT topic, count(*) AS n_deliveries, count(late_s) AS n_late, count(*) FILTER (WHERE late_s > 10) AS n_late_over_10s,
+       coalesce(max(late_s), 0.0)::DOUBLE AS max_lateness_s
+FROM l GROUP BY topic"""
+
+UNION_INTERACTIONS_SQL = with_parts(ORDERS, CART) + """,
+ev AS (
+  SELECT member_id AS user_id, gds_cd, seq, 1 AS is_order FROM orders
+  UNION ALL SELECT visitor_id, gds_cd, seq, 0 FROM cart
+)
+SELECT user_id, gds_cd, count(*) AS n_events, sum(is_order)::BIGINT AS n_orders, sum(1 - is_order)::BIGINT AS n_carts,
+       list(seq ORDER BY seq) AS seqs
+FROM ev GROUP BY user_id, gds_cd"""

@@ -20,6 +20,7 @@ from shopstream.operators import purchase_filter as pf
 from shopstream.operators import scoring
 from shopstream.operators.monitoring import arrival_clock
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, ROUND3, SEED, with_parts
 
 
 def enriched(inputs: Inputs) -> DataFrame:
@@ -140,3 +141,51 @@ def recommend_with_live_history(spark: SparkSession, folder: str) -> DataFrame:
     rows = scoring.with_batch(enriched(inputs))
     kept = pf.exclude_purchased(rows, history, ("1",))
     return scoring.recommendation_messages(scoring.recommendation_lists(scoring.brand_scores(kept)))
+
+
+# Reference SQL (DuckDB) stating what the queries above return.
+_ENRICHED = """,
+enriched AS (
+  SELECT c.*, k.catgroup3_id, k.brand_cd, k.l1_gds_group_cd
+  FROM candidates c JOIN catalog k ON c.sim_gds_id = k.gds_cd
+),
+kept AS (
+  SELECT * FROM enriched e
+  WHERE NOT (e.user_type = '1' AND EXISTS (
+    SELECT 1 FROM seed s WHERE s.member_id = e.rec_key AND s.catgroup3_id = e.catgroup3_id))
+)"""
+
+EXCLUDE_PURCHASED_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + "\nSELECT * FROM kept"
+
+EXCLUDE_PURCHASED_SUBSTRING_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + """
+SELECT * FROM enriched e
+WHERE NOT (e.user_type = '1' AND EXISTS (
+  SELECT 1 FROM member_history h
+  WHERE h.member_id = e.rec_key AND h.catentry3_id IS NOT NULL AND contains(h.catentry3_id, e.catgroup3_id)))"""
+
+BRAND_COUNTS_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + """
+SELECT date_trunc('second', ts) AS batch_start, rec_key, catgroup3_id, brand_cd, count(*) AS brand_num
+FROM kept GROUP BY ALL"""
+
+_BEST = """,
+ranked AS (
+  SELECT *, date_trunc('second', ts) AS batch_start,
+         count(*) OVER (PARTITION BY date_trunc('second', ts), rec_key, catgroup3_id, brand_cd) AS brand_num,
+         row_number() OVER (PARTITION BY date_trunc('second', ts), rec_key, catgroup3_id, brand_cd
+                            ORDER BY score DESC, seq DESC, pos DESC, l1_gds_group_cd DESC NULLS LAST) AS rn
+  FROM kept
+),
+best AS (
+  SELECT batch_start, rec_key, catgroup3_id, brand_cd, brand_num, score AS best_score, sim_gds_id,
+         l1_gds_group_cd, l4_gds_group_cd, score * (1 + 0.012::DOUBLE * brand_num) AS x
+  FROM ranked WHERE rn = 1
+)"""
+
+BRAND_BEST_ITEM_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _BEST + """
+SELECT batch_start, rec_key, catgroup3_id, brand_cd, best_score, sim_gds_id, l1_gds_group_cd, l4_gds_group_cd
+FROM best"""
+
+BRAND_SCORES_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _BEST + f"""
+SELECT batch_start, rec_key, catgroup3_id, brand_cd, brand_num,
+       least({ROUND3}, 1.0::DOUBLE) AS user_brandcat_score, l1_gds_group_cd, l4_gds_group_cd
+FROM best"""
