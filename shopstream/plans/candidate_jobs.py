@@ -83,3 +83,23 @@ SELECT CAST(row_number() OVER (ORDER BY n_items DESC, rec_key) AS INTEGER) AS ra
        n_items / (SELECT count(*) FROM candidates) AS share
 FROM (SELECT rec_key, count(*) AS n_items, count(DISTINCT seq) AS n_messages FROM candidates GROUP BY rec_key)
 ORDER BY n_items DESC, rec_key LIMIT 20"""
+
+ENRICH_NULL_SAFE_SQL = with_parts(CANDIDATE_ITEMS, CATALOG) + """
+SELECT c.*, k.catgroup3_id, k.brand_cd, k.l1_gds_group_cd
+FROM candidates c JOIN catalog k ON c.sim_gds_id IS NOT DISTINCT FROM k.gds_cd"""
+
+CANDIDATE_BAD_ITEMS_SQL = with_parts(CANDIDATE_ITEMS) + """
+SELECT a.seq, a.rec_key, CAST(count(i.pos) AS INTEGER) AS n_items, CAST(f.first_bad AS INTEGER) AS first_bad_pos,
+       CAST(count(*) FILTER (WHERE NOT i.good) AS INTEGER) AS n_bad,
+       CAST(count(*) FILTER (WHERE i.good AND i.pos > f.first_bad) AS INTEGER) AS n_lost_good
+FROM cand_acc a JOIN cand_items i ON a.seq = i.seq JOIN cand_first_bad f ON a.seq = f.seq
+WHERE f.first_bad IS NOT NULL
+GROUP BY a.seq, a.rec_key, f.first_bad"""
+
+FIRST_VALID_ITEM_SQL = with_parts(CANDIDATE_ITEMS) + """
+SELECT seq, rec_key, sim_gds_id, score FROM candidates WHERE pos = 0"""
+
+ENRICH_BY_GROUP_CHECK_SQL = with_parts(CANDIDATE_ITEMS, CATALOG) + """
+SELECT c.seq, c.pos, c.rec_key, c.sim_gds_id, c.score, c.l4_gds_group_cd, list(DISTINCT k.catgroup3_id) AS allowed
+FROM candidates c JOIN catalog k ON c.l4_gds_group_cd = k.l4_gds_group_cd
+GROUP BY ALL"""

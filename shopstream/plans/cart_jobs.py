@@ -38,3 +38,15 @@ RECENT_CART_ITEMS_SQL = with_parts(CART) + """
 SELECT visitor_id, list(gds_cd ORDER BY seq DESC) AS items, max(seq) AS last_seq
 FROM (SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY seq DESC) AS rn FROM cart)
 WHERE rn <= 3 GROUP BY visitor_id"""
+
+REPUBLISH_CART_EVENTS_SQL = with_parts(CART) + """
+SELECT seq, visitor_id AS key, json_object('visitor_id', visitor_id, 'general_cd', gds_cd)::VARCHAR AS value FROM cart"""
+
+CART_RECENT_PER_BATCH_SQL = with_parts(CART) + """,
+active AS (SELECT DISTINCT date_trunc('second', ts) AS batch_start, visitor_id FROM cart),
+ranked AS (
+  SELECT a.batch_start, a.visitor_id, c.seq, c.gds_cd,
+         row_number() OVER (PARTITION BY a.batch_start, a.visitor_id ORDER BY c.seq DESC) AS rn
+  FROM active a JOIN cart c ON a.visitor_id = c.visitor_id AND date_trunc('second', c.ts) <= a.batch_start
+)
+SELECT batch_start, visitor_id, list(gds_cd ORDER BY seq DESC) AS items FROM ranked WHERE rn <= 3 GROUP BY ALL"""

@@ -75,3 +75,32 @@ FROM catalog GROUP BY gds_cd HAVING count(*) > 1"""
 CATALOG_ROUND_TRIP_SQL = with_parts(CATALOG) + """
 SELECT count(*) AS n_rows, count(DISTINCT gds_cd) AS n_products, count(DISTINCT catgroup3_id) AS n_categories,
        count(DISTINCT brand_cd) AS n_brands FROM catalog"""
+
+CATALOG_DROPPED_GOODS_SQL = with_parts(CATALOG) + """
+SELECT g.gds_cd,
+       CASE WHEN NOT bool_or(coalesce(g.l4_gds_group_cd IN (SELECT l4_gds_group_cd FROM goods_groups), false))
+            THEN 'no_group'
+            WHEN g.gds_cd NOT IN (SELECT gds_id FROM catentries WHERE gds_id IS NOT NULL) THEN 'no_entry'
+            ELSE 'no_category' END AS reason,
+       count(*) AS n_goods_rows
+FROM goods g WHERE g.gds_cd NOT IN (SELECT gds_cd FROM catalog)
+GROUP BY g.gds_cd"""
+
+VALIDATE_CATALOG_SOURCES_SQL = " UNION ALL ".join(
+    f"""(SELECT '{name}' AS table_name, count(*) AS n_rows, count(DISTINCT {cols[0]}) AS n_keys,
+   (SELECT count(*) FROM (SELECT {cols[0]} FROM {name} WHERE {cols[0]} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+     AS n_repeated_keys,
+   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS n_duplicate_rows,
+   CAST(coalesce(sum({' + '.join(f'CAST({c} IS NULL AS BIGINT)' for c in cols[1:])}), 0) AS BIGINT) AS n_null_cells
+  FROM {name})"""
+    for name, cols in (
+        ("goods", ("gds_cd", "gds_nm", "l4_gds_group_cd", "brand_cd")),
+        ("goods_groups", ("l4_gds_group_cd", "l4_gds_group_nm", "l1_gds_group_cd", "l1_gds_group_nm")),
+        ("catentries", ("catentry_id", "gds_id", "catentry_type")),
+        (
+            "catentry_groups",
+            ("catentry_id", "catgroup1_id", "catgroup1_name", "catgroup2_id", "catgroup2_name", "catgroup3_id", "catgroup3_name"),
+        ),
+        ("member_history", ("member_id", "catentry3_id")),
+    )
+)

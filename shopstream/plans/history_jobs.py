@@ -163,3 +163,30 @@ SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentr
 FROM pairs GROUP BY member_id"""
 
 COMPACT_HISTORY_LOG_SQL = UPDATE_PURCHASE_HISTORY_SQL
+
+MEMBER_CATEGORIES_SQL = with_parts(ORDERS, CATALOG) + _CATEGORISED + """
+SELECT batch_start, member_id, list(DISTINCT catgroup3_id ORDER BY catgroup3_id) AS categories
+FROM categorised GROUP BY batch_start, member_id"""
+
+HISTORY_EXPIRY_SQL = with_parts(ORDERS, CATALOG, SEED) + """,
+valid AS (
+  SELECT o.member_id, o.ts, p.catgroup3_id FROM orders o JOIN product_cat p ON o.gds_cd = p.gds_cd
+  WHERE p.catgroup3_id IS NOT NULL AND o.ts <= (SELECT max(ts) FROM order_msgs)
+),
+gaps AS (
+  SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY member_id ORDER BY ts)) AS gap FROM valid
+),
+sessions AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap >= 1000000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY member_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+  FROM gaps
+),
+last_session AS (
+  SELECT member_id, max(sid) AS sid, max(ts) AS last_ts FROM sessions GROUP BY member_id
+),
+live AS (
+  SELECT s.member_id, s.catgroup3_id FROM sessions s JOIN last_session l ON s.member_id = l.member_id AND s.sid = l.sid
+  WHERE epoch_us((SELECT max(ts) FROM order_msgs)) - epoch_us(l.last_ts) < 1000000000
+),
+pairs AS (SELECT member_id, catgroup3_id FROM seed UNION SELECT member_id, catgroup3_id FROM live)
+SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentry3_id FROM pairs GROUP BY member_id"""

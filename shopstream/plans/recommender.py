@@ -189,3 +189,47 @@ BRAND_SCORES_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _BES
 SELECT batch_start, rec_key, catgroup3_id, brand_cd, brand_num,
        least({ROUND3}, 1.0::DOUBLE) AS user_brandcat_score, l1_gds_group_cd, l4_gds_group_cd
 FROM best"""
+
+EXCLUDE_PURCHASED_MEMBERS_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + """
+SELECT * FROM enriched e
+WHERE NOT (e.user_type = '0' AND EXISTS (
+  SELECT 1 FROM seed s WHERE s.member_id = e.rec_key AND s.catgroup3_id = e.catgroup3_id))"""
+
+EXCLUSION_COUNTS_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + """,
+removed AS (
+  SELECT 'exact_1' AS variant, * FROM enriched e WHERE e.user_type = '1' AND EXISTS (
+    SELECT 1 FROM seed s WHERE s.member_id = e.rec_key AND s.catgroup3_id = e.catgroup3_id)
+  UNION ALL
+  SELECT 'exact_0', * FROM enriched e WHERE e.user_type = '0' AND EXISTS (
+    SELECT 1 FROM seed s WHERE s.member_id = e.rec_key AND s.catgroup3_id = e.catgroup3_id)
+  UNION ALL
+  SELECT 'substring_1', * FROM enriched e WHERE e.user_type = '1' AND EXISTS (
+    SELECT 1 FROM member_history h WHERE h.member_id = e.rec_key AND contains(h.catentry3_id, e.catgroup3_id))
+)
+SELECT v.variant, count(r.seq) AS n_removed, count(DISTINCT r.rec_key) AS n_keys, count(DISTINCT r.seq) AS n_messages
+FROM (VALUES ('exact_1'), ('exact_0'), ('substring_1')) v(variant) LEFT JOIN removed r ON r.variant = v.variant
+GROUP BY v.variant"""
+
+_SCORES = """,
+scores AS (
+  SELECT batch_start, rec_key, catgroup3_id, brand_cd, brand_num,
+         least(""" + ROUND3 + """, 1.0::DOUBLE) AS user_brandcat_score, l1_gds_group_cd, l4_gds_group_cd
+  FROM best
+)"""
+
+RECOMMENDATION_LISTS_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _BEST + _SCORES + """
+SELECT batch_start, rec_key,
+       list({'brand_id': brand_cd, 'catgroup3_id': catgroup3_id, 'user_brandcat_score': user_brandcat_score,
+             'l1_gds_group_cd': l1_gds_group_cd, 'l4_gds_group_cd': l4_gds_group_cd}
+            ORDER BY user_brandcat_score DESC, catgroup3_id ASC NULLS FIRST, brand_cd ASC NULLS FIRST) AS rec_list,
+       CAST(count(*) AS INTEGER) AS n_pairs
+FROM scores GROUP BY batch_start, rec_key"""
+
+RECOMMEND_BRAND_CATEGORIES_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _BEST + _SCORES + """
+SELECT batch_start, rec_key AS key,
+       json_object('recKey', rec_key, 'recLists',
+         to_json(list(json_object('brand_id', brand_cd, 'catgroup3_id', catgroup3_id,
+                                  'user_brandcat_score', CAST(user_brandcat_score AS VARCHAR),
+                                  'l1_gds_group_cd', l1_gds_group_cd, 'l4_gds_group_cd', l4_gds_group_cd)
+            ORDER BY user_brandcat_score DESC, catgroup3_id ASC NULLS FIRST, brand_cd ASC NULLS FIRST)))::VARCHAR AS value
+FROM scores GROUP BY batch_start, rec_key"""

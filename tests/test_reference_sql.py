@@ -39,6 +39,20 @@ CASES = {
     "batch_message_counts": (monitoring_jobs.batch_message_counts, monitoring_jobs.BATCH_MESSAGE_COUNTS_SQL),
     "late_arrivals": (monitoring_jobs.late_arrivals, monitoring_jobs.LATE_ARRIVALS_SQL),
     "union_interactions": (monitoring_jobs.union_interactions, monitoring_jobs.UNION_INTERACTIONS_SQL),
+    "enrich_null_safe": (candidate_jobs.enrich_null_safe, candidate_jobs.ENRICH_NULL_SAFE_SQL),
+    "candidate_bad_items": (candidate_jobs.candidate_bad_items, candidate_jobs.CANDIDATE_BAD_ITEMS_SQL),
+    "first_valid_item": (candidate_jobs.first_valid_item, candidate_jobs.FIRST_VALID_ITEM_SQL),
+    "exclude_purchased_members": (recommender.exclude_purchased_members, recommender.EXCLUDE_PURCHASED_MEMBERS_SQL),
+    "exclusion_counts": (recommender.exclusion_counts, recommender.EXCLUSION_COUNTS_SQL),
+    "recommendation_lists": (recommender.recommendation_lists, recommender.RECOMMENDATION_LISTS_SQL),
+    "recommend_brand_categories": (recommender.recommend_brand_categories, recommender.RECOMMEND_BRAND_CATEGORIES_SQL),
+    "member_categories": (history_jobs.member_categories, history_jobs.MEMBER_CATEGORIES_SQL),
+    "history_expiry": (history_jobs.history_expiry, history_jobs.HISTORY_EXPIRY_SQL),
+    "republish_cart_events": (cart_jobs.republish_cart_events, cart_jobs.REPUBLISH_CART_EVENTS_SQL),
+    "cart_recent_per_batch": (cart_jobs.cart_recent_per_batch, cart_jobs.CART_RECENT_PER_BATCH_SQL),
+    "catalog_dropped_goods": (catalog_jobs.catalog_dropped_goods, catalog_jobs.CATALOG_DROPPED_GOODS_SQL),
+    "validate_catalog_sources": (catalog_jobs.validate_catalog_sources, catalog_jobs.VALIDATE_CATALOG_SOURCES_SQL),
+    "sliding_word_counts": (word_jobs.sliding_word_counts, word_jobs.SLIDING_WORD_COUNTS_SQL),
 }
 
 
