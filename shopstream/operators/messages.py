@@ -106,17 +106,19 @@ def _kept_items(items: Column, on_bad_item: str) -> Column:
 CANDIDATE_COLUMNS = ("seq", "pos", "ts", "rec_key", "user_type", "sim_gds_id", "l4_gds_group_cd", "score")
 
 
-def flatten_candidates(msgs: DataFrame, on_bad_item: str = TRUNCATE) -> DataFrame:
+def flatten_candidates(msgs: DataFrame, on_bad_item: str = TRUNCATE, dedupe: bool = True) -> DataFrame:
     """One row per usable item of each accepted candidate delivery.
 
     ``on_bad_item="truncate"`` ends the list at the first bad item;
     ``"skip"`` drops only the bad items and keeps the original positions.
+    ``dedupe=False`` leaves copies of a delivery in place, for streams that
+    remove them by ``seq`` before parsing.
     """
     parsed = parse_candidate_messages(msgs).where(F.col("reason").isNull())
     rows = parsed.select(
         "seq", "ts", "rec_key", "user_type", F.inline(_kept_items(F.col("items"), on_bad_item))
-    )
-    return rows.select(*CANDIDATE_COLUMNS).distinct()
+    ).select(*CANDIDATE_COLUMNS)
+    return rows.distinct() if dedupe else rows
 
 
 def candidate_bad_items(msgs: DataFrame) -> DataFrame:
@@ -213,14 +215,14 @@ def parse_order_messages(msgs: DataFrame) -> DataFrame:
     )
 
 
-def extract_orders(msgs: DataFrame) -> DataFrame:
+def extract_orders(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per accepted order delivery: seq, ts, batch_start, member_id, gds_cd."""
-    return (
+    rows = (
         parse_order_messages(msgs)
         .where(F.col("reason").isNull())
         .select("seq", "ts", second_of(F.col("ts")).alias("batch_start"), "member_id", "gds_cd")
-        .distinct()
     )
+    return rows.distinct() if dedupe else rows
 
 
 def parse_cart_messages(msgs: DataFrame) -> DataFrame:
@@ -243,14 +245,10 @@ def parse_cart_messages(msgs: DataFrame) -> DataFrame:
     )
 
 
-def extract_cart(msgs: DataFrame) -> DataFrame:
+def extract_cart(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per accepted cart delivery: seq, ts, visitor_id, gds_cd."""
-    return (
-        parse_cart_messages(msgs)
-        .where(F.col("reason").isNull())
-        .select("seq", "ts", "visitor_id", "gds_cd")
-        .distinct()
-    )
+    rows = parse_cart_messages(msgs).where(F.col("reason").isNull()).select("seq", "ts", "visitor_id", "gds_cd")
+    return rows.distinct() if dedupe else rows
 
 
 def encode_cart_events(cart: DataFrame) -> DataFrame:
@@ -303,11 +301,12 @@ def message_rejects(
     order_msgs: DataFrame,
     cart_msgs: DataFrame,
     product_categories: DataFrame,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Every unusable delivery of the three topics with its first reason."""
-    return (
+    rows = (
         candidate_rejects(candidate_msgs)
         .unionByName(order_rejects(order_msgs, product_categories))
         .unionByName(cart_rejects(cart_msgs))
-        .distinct()
     )
+    return rows.distinct() if dedupe else rows

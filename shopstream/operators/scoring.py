@@ -76,7 +76,11 @@ def brand_best_item(rows: DataFrame) -> DataFrame:
 
 def brand_scores(rows: DataFrame, boost: float = DEFAULT_BOOST) -> DataFrame:
     """min(1, round3(best_score * (1 + boost * brand_num))) per group."""
-    g = brand_groups(rows)
+    return score_groups(brand_groups(rows), boost)
+
+
+def score_groups(g: DataFrame, boost: float = DEFAULT_BOOST) -> DataFrame:
+    """Scores from per-group counts and best rows (the output of ``brand_groups``)."""
     return g.select(
         *GROUP_COLUMNS,
         "brand_num",

@@ -24,7 +24,8 @@ def total_counts(word_rows: DataFrame) -> DataFrame:
     return word_rows.groupBy("word").agg(F.count("*").alias("count"), F.countDistinct("seq").alias("n_lines"))
 
 
-def _seconds(text: str) -> int:
+def window_seconds(text: str) -> int:
+    """Seconds in a duration such as \"10 minutes\" or \"2 seconds\"."""
     value, unit = text.split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
     return int(value) * scale
@@ -38,7 +39,7 @@ def sliding_counts(word_rows: DataFrame, length: str = "10 minutes", slide: str
     instead of rows shrinks the window expansion by the rows per pane, and the
     pane counts combine before both shuffles.
     """
-    length_s, slide_s = _seconds(length), _seconds(slide)
+    length_s, slide_s = window_seconds(length), window_seconds(slide)
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     per_window = length_s // slide_s

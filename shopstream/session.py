@@ -28,7 +28,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def local_session(app_name: str = "shopstream", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs.
 
-    Sets ``spark.checkpoint.dir`` only where the environment leaves it unset.
+    Uses the environment's ``spark.checkpoint.dir`` and sets a local one only
+    where none is configured.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -42,16 +43,14 @@ def local_session(app_name: str = "shopstream", cores: int = 8, shuffle_partitio
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if not _configured_checkpoint_dir(spark):
-        local_dir = os.path.join("/tmp", f"shopstream-checkpoints-{uuid.uuid4().hex[:8]}")
-        spark.conf.set("spark.checkpoint.dir", local_dir)
-        spark.sparkContext.setCheckpointDir(local_dir)
+        spark.sparkContext.setCheckpointDir(os.path.join("/tmp", f"shopstream-checkpoints-{uuid.uuid4().hex[:8]}"))
     return configure(spark)
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = spark.conf.get("spark.checkpoint.dir", None)
     return value or None
 
 
@@ -63,7 +62,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     value = _configured_checkpoint_dir(spark)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        rdd_dir = spark.sparkContext.getCheckpointDir()
+        if not rdd_dir:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = rdd_dir.rstrip("/").rsplit("/", 1)[0]
     return value.rstrip("/")
 
 
