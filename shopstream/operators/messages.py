@@ -13,12 +13,16 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstream.functions.json_text import array_items, is_array_text, is_object, parse_object
 from shopstream.functions.scores import score_value
 from shopstream.functions.timeparts import second_of
 from shopstream.sources import schemas
 
+# Fields read from each candidate item, as text.
+ITEM_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in ("simGdsId", "l4GdsGroupDd", "score")])
+
 CANDIDATE_FIELDS = ("cookieId", "memberId", "imei", "userType", "sublist")
 ORDER_FIELDS = ("memInCardNo", "generalGdsCode")
 CART_FIELDS = ("visitor_id", "general_cd")
@@ -66,21 +70,30 @@ def parse_candidate_messages(msgs: DataFrame) -> DataFrame:
         .when(~is_array_text(F.col("j.sublist")), F.lit(BAD_TYPE))
     )
 
-    def item(text: Column, i: Column) -> Column:
-        it = parse_object(text, schemas.CANDIDATE_ITEM)
-        score = score_value(it["score"])
-        good = (
-            is_object(it)
-            & it["simGdsId"].isNotNull()
-            & it["l4GdsGroupDd"].isNotNull()
-            & score.isNotNull()
-        )
+    sub = F.col("j.sublist")
+    # Fast path: the whole list in one parse. It yields null when some item is
+    # not an object; only those rare lists are parsed item by item.
+    whole = F.from_json(sub, T.ArrayType(ITEM_FIELDS))
+    per_item = F.transform(
+        array_items(sub),
+        lambda text: F.when(
+            is_object(parse_object(text, schemas.CANDIDATE_ITEM)),
+            parse_object(text, schemas.CANDIDATE_ITEM).dropFields("_corrupt"),
+        ),
+    )
+    raw_items = F.coalesce(whole, per_item)
+    with_score = F.transform(
+        raw_items, lambda x, i: F.struct(i.cast("int").alias("pos"), x.alias("it"), score_value(x["score"]).alias("score"))
+    )
+
+    def item(y: Column) -> Column:
+        good = y["it"].isNotNull() & y["it"]["simGdsId"].isNotNull() & y["it"]["l4GdsGroupDd"].isNotNull() & y["score"].isNotNull()
         return F.struct(
-            i.cast("int").alias("pos"),
+            y["pos"].alias("pos"),
             F.coalesce(good, F.lit(False)).alias("good"),
-            it["simGdsId"].alias("sim_gds_id"),
-            it["l4GdsGroupDd"].alias("l4_gds_group_cd"),
-            score.alias("score"),
+            y["it"]["simGdsId"].alias("sim_gds_id"),
+            y["it"]["l4GdsGroupDd"].alias("l4_gds_group_cd"),
+            y["score"].alias("score"),
         )
 
     return parsed.select(
@@ -90,7 +103,7 @@ def parse_candidate_messages(msgs: DataFrame) -> DataFrame:
         reason.alias("reason"),
         user_key(F.col("j.userType"), F.col("j.cookieId"), F.col("j.memberId"), F.col("j.imei")).alias("rec_key"),
         F.col("j.userType").alias("user_type"),
-        F.when(reason.isNull(), F.transform(array_items(F.col("j.sublist")), item)).alias("items"),
+        F.when(reason.isNull(), F.transform(with_score, item)).alias("items"),
     )
 
 
@@ -114,11 +127,16 @@ def flatten_candidates(msgs: DataFrame, on_bad_item: str = TRUNCATE, dedupe: boo
     ``dedupe=False`` leaves copies of a delivery in place, for streams that
     remove them by ``seq`` before parsing.
     """
-    parsed = parse_candidate_messages(msgs).where(F.col("reason").isNull())
-    rows = parsed.select(
+    # Rejected messages carry no item list, so they explode to nothing; no
+    # filter is needed (a pushed-down filter would re-parse the JSON).
+    parsed = parse_candidate_messages(msgs).select("seq", "ts", "rec_key", "user_type", "items")
+    if dedupe:
+        # One row per delivery before exploding: the shuffle moves messages,
+        # not items, and copies are exact so any one of them may stay.
+        parsed = parsed.dropDuplicates(["seq"])
+    return parsed.select(
         "seq", "ts", "rec_key", "user_type", F.inline(_kept_items(F.col("items"), on_bad_item))
     ).select(*CANDIDATE_COLUMNS)
-    return rows.distinct() if dedupe else rows
 
 
 def candidate_bad_items(msgs: DataFrame) -> DataFrame:
