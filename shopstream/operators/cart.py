@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -56,30 +57,58 @@ RECENT_PER_BATCH = T.StructType(
 
 
 def _fold_recent(n: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["batch_start", "seq"])
-        visitor = pdf["visitor_id"].iloc[0]
+    """One ordered pass over a partition sorted by (visitor, second, seq).
+
+    Keeps the visitor's newest items so far and emits them each time the
+    (visitor, second) key changes; rows of a key may span Arrow batches.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = None
         recent: list[tuple[int, str]] = []
-        out_b, out_items = [], []
-        for b, part in pdf.groupby("batch_start", sort=True):
-            recent = sorted(recent + list(zip(part["seq"].tolist(), part["gds_cd"].tolist())), reverse=True)[:n]
-            out_b.append(b)
+        out_b: list = []
+        out_v: list = []
+        out_items: list = []
+
+        def emit() -> None:
+            nonlocal recent
+            recent = sorted(recent, reverse=True)[:n]
+            out_b.append(key[1])
+            out_v.append(key[0])
             out_items.append([g for _, g in recent])
-        return pd.DataFrame({"batch_start": out_b, "visitor_id": visitor, "items": out_items})
 
-    return fold
+        for pdf in batches:
+            rows = zip(pdf["visitor_id"].tolist(), pdf["batch_start"].tolist(), pdf["seq"].tolist(), pdf["gds_cd"].tolist())
+            for visitor, second, seq, gds in rows:
+                if key is not None and (visitor, second) != key:
+                    emit()
+                    if visitor != key[0]:
+                        recent = []
+                key = (visitor, second)
+                recent.append((seq, gds))
+            if out_b:
+                yield pd.DataFrame({"batch_start": out_b, "visitor_id": out_v, "items": out_items})
+                out_b, out_v, out_items = [], [], []
+        if key is not None:
+            emit()
+            yield pd.DataFrame({"batch_start": out_b, "visitor_id": out_v, "items": out_items})
+
+    return run
 
 
 def recent_items_per_batch(cart: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
     """Per (batch_start, visitor) with events: the last ``n`` items up to that second.
 
-    Each (visitor, second) is first cut to its own newest ``n`` rows, which is
-    all a later second can need from it. The per-visitor fold then runs over
-    at most ``n`` rows per active second, in one ordered pass (Arrow batches
-    into pandas), instead of a growing window frame.
+    Each (visitor, second) is first cut to its own newest ``n`` rows (a partial
+    window-group limit before the shuffle), which is all a later second can
+    need from it. The running fold then makes one ordered pass per partition,
+    sorted by visitor and second, instead of a growing window frame or a
+    Python call per visitor. A visitor's input is bounded by its active
+    seconds times ``n``.
     """
     tops = _per_second_top(cart, n)
-    return tops.groupBy("visitor_id").applyInPandas(_fold_recent(n), RECENT_PER_BATCH)
+    ordered = tops.repartition("visitor_id").sortWithinPartitions("visitor_id", "batch_start", "seq")
+    return ordered.mapInPandas(_fold_recent(n), RECENT_PER_BATCH)
 
 
 def item_categories(recent: DataFrame, product_categories: DataFrame) -> DataFrame:

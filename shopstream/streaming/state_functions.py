@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 # executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-S, L, D, I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
+S, L = T.StringType(), T.LongType()
 
 # --- recent cart items --------------------------------------------------------
 
@@ -45,67 +45,6 @@ def recent_items_update(n: int):
     return update
 
 
-# --- brand-category pairs per shopper and second ------------------------------
-
-PAIR_FIELDS = (
-    ("catgroup3_id", S),
-    ("brand_cd", S),
-    ("brand_num", L),
-    ("best_score", D),
-    ("seq", L),
-    ("pos", I),
-    ("l1_gds_group_cd", S),
-    ("sim_gds_id", S),
-    ("l4_gds_group_cd", S),
-)
-PAIR_STATE = T.StructType([T.StructField(name, T.ArrayType(t)) for name, t in PAIR_FIELDS])
-PAIR_OUTPUT = T.StructType(
-    [T.StructField("batch_ms", L), T.StructField("rec_key", S)] + [T.StructField(n, t) for n, t in PAIR_FIELDS]
-)
-_NAMES = [n for n, _ in PAIR_FIELDS]
-
-
-def _merge_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per (category, brand): summed count and the best row.
-
-    Best: highest score, then larger seq, pos and l1 group (null lowest).
-    """
-    rows = rows.assign(_l1_known=rows["l1_gds_group_cd"].notna(), _l1=rows["l1_gds_group_cd"].fillna(""))
-    rows = rows.sort_values(["best_score", "seq", "pos", "_l1_known", "_l1"], kind="mergesort")
-    keys = ["catgroup3_id", "brand_cd"]
-    grouped = rows.groupby(keys, dropna=False, sort=False)
-    best = grouped.tail(1).set_index(keys)
-    best["brand_num"] = grouped["brand_num"].sum()
-    return best.reset_index()[_NAMES]
-
-
-def pair_update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold new enriched rows of one (second, shopper) into its pair aggregates.
-
-    The state lives until the watermark passes the end of the second, after
-    which no row of that second can arrive.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    parts = []
-    for pdf in chunks:
-        parts.append(
-            pdf.rename(columns={"score": "best_score"}).assign(brand_num=1)[_NAMES]
-        )
-    if state.exists:
-        parts.append(pd.DataFrame(dict(zip(_NAMES, (list(v) for v in state.get)))))
-    merged = _merge_pairs(pd.concat(parts, ignore_index=True))
-    state.update(tuple(_as_list(merged[n]) for n in _NAMES))
-    state.setTimeoutTimestamp(int(key[0]) + 1000)
-    yield merged.assign(batch_ms=int(key[0]), rec_key=key[1])[["batch_ms", "rec_key"] + _NAMES]
-
-
-def _as_list(col: pd.Series) -> list:
-    return [None if (v is None or (isinstance(v, float) and pd.isna(v) and col.dtype == object)) else v
-            for v in col.tolist()]
-
-
 # --- member sessions for expiring history ------------------------------------
 
 SESSION_STATE = T.StructType(
