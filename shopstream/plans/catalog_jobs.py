@@ -19,7 +19,7 @@ def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_catalog(spark: SparkSession, folder: str, table_name: str, location: str) -> DataFrame:
     """Build the catalog and replace the stored catalog table in one step."""
-    return replace_table(spark, build_catalog(spark, folder), table_name, location)
+    return replace_table(spark, build_catalog(spark, folder), table_name, location, sort_within=["gds_cd"])
 
 
 def catalog_round_trip(spark: SparkSession, folder: str) -> DataFrame:

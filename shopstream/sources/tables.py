@@ -28,6 +28,20 @@ def read_messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.MESSAGE_ENVELOPE).parquet(table_path(folder, name))
 
 
+def register_tables(spark: SparkSession, folder: str, names=None, cache: bool = False) -> list[str]:
+    """Expose tables of ``folder`` to SQL as temporary views under their names.
+
+    ``cache`` keeps small dimension tables in memory for repeated lookups.
+    """
+    names = list(names) if names is not None else list(schemas.WAREHOUSE_TABLES) + list(schemas.MESSAGE_TABLES)
+    for name in names:
+        df = read_table(spark, folder, name) if name in schemas.WAREHOUSE_TABLES else read_messages(spark, folder, name)
+        if cache:
+            df = df.cache()
+        df.createOrReplaceTempView(name)
+    return names
+
+
 def read_message_stream(
     spark: SparkSession,
     folder: str,
