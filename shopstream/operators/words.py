@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.timeparts import second_of
@@ -31,30 +31,60 @@ def window_seconds(text: str) -> int:
     return int(value) * scale
 
 
-def sliding_counts(word_rows: DataFrame, length: str = "10 minutes", slide: str = "2 seconds") -> DataFrame:
+def sliding_counts(
+    word_rows: DataFrame,
+    length: str = "10 minutes",
+    slide: str = "2 seconds",
+    block_windows: int = 1800,
+) -> DataFrame:
     """Counts per (window, word) over epoch-aligned windows ``[start, start+length)``.
 
-    Rows are first counted per slide-wide pane; each pane count is then added
-    to the ``length/slide`` windows that contain the pane. Copying pane counts
-    instead of rows shrinks the window expansion by the rows per pane, and the
-    pane counts combine before both shuffles.
+    Rows are first counted per slide-wide pane. A pane ``p`` with ``n`` rows
+    belongs to the ``length/slide`` windows starting at ``p-W+1 .. p``, so it
+    adds ``+n`` at the first of them and ``-n`` after the last; a running sum
+    of these changes, in window order, is each window's count. Windows are cut
+    into blocks of ``block_windows``: a pane's changes go to the one or two
+    blocks it touches, and the running sum is taken per (word, block), so a
+    word present in every pane still spreads over many tasks. Only windows
+    with a positive count are generated, each once.
     """
     length_s, slide_s = window_seconds(length), window_seconds(slide)
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     per_window = length_s // slide_s
+    if block_windows < per_window:
+        raise ValueError("block_windows must be at least length/slide")
     slide_us = slide_s * 1_000_000
+    B = F.lit(block_windows)
     panes = word_rows.groupBy(
-        F.floor(F.unix_micros("ts") / F.lit(slide_us)).alias("pane"), "word"
+        F.floor(F.unix_micros("ts") / F.lit(slide_us)).alias("p"), "word"
     ).agg(F.count("*").alias("n"))
-    spread = panes.select(
-        F.explode(F.sequence(F.col("pane") - F.lit(per_window - 1), F.col("pane"))).alias("k"), "word", "n"
+    first = F.col("p") - F.lit(per_window - 1)
+    blocks = panes.select(
+        "p", "word", "n", F.explode(F.sequence(F.floor(first / B), F.floor(F.col("p") / B))).alias("b")
     )
-    counts = spread.groupBy("k", "word").agg(F.sum("n").alias("count"))
-    start = F.timestamp_micros(F.col("k") * F.lit(slide_us))
-    return counts.select(
-        start.alias("window_start"),
-        (start + F.expr(f"INTERVAL {length_s} SECONDS")).alias("window_end"),
+    start = F.greatest(first, F.col("b") * B)
+    end = F.least(F.col("p"), F.col("b") * B + B - F.lit(1))
+    changes = blocks.select(
+        "word",
+        "b",
+        F.inline(F.array(F.struct(start.alias("k"), F.col("n").alias("d")), F.struct((end + 1).alias("k"), (-F.col("n")).alias("d")))),
+    )
+    per_position = changes.repartition("word", "b").groupBy("word", "b", "k").agg(F.sum("d").alias("d"))
+    w = Window.partitionBy("word", "b").orderBy("k")
+    segments = per_position.select(
+        "word",
+        "k",
+        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("count"),
+        F.lead("k").over(w).alias("next_k"),
+    ).where((F.col("count") > 0) & F.col("next_k").isNotNull())
+    windows = segments.select(
+        "word", "count", F.explode(F.sequence(F.col("k"), F.col("next_k") - 1)).alias("k")
+    )
+    start_ts = F.timestamp_micros(F.col("k") * F.lit(slide_us))
+    return windows.select(
+        start_ts.alias("window_start"),
+        (start_ts + F.expr(f"INTERVAL {length_s} SECONDS")).alias("window_end"),
         "word",
         F.col("count").cast("long").alias("count"),
     )
