@@ -17,15 +17,23 @@ def strip_blanks(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
+def parse_decimal(stripped: Column) -> Column:
+    """Double of text already stripped of blanks, or null unless it is a decimal number."""
+    return F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
+
+
+def finite(value: Column) -> Column:
+    """The value when it is finite, else null (a decimal too large for a double)."""
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def score_value(text: Column) -> Column:
     """The score as a double, or null unless it is a finite decimal number.
 
     Surrounding white space is ignored; a value too large for a double is
     rejected as not finite.
     """
-    stripped = strip_blanks(text)
-    value = F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return finite(parse_decimal(strip_blanks(text)))
 
 
 def round_significant(x: Column, digits: int = 3) -> Column:

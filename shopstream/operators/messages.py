@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.functions.json_text import array_items, is_array_text, is_object, parse_object
-from shopstream.functions.scores import score_value
+from shopstream.functions.scores import finite, parse_decimal, strip_blanks
 from shopstream.functions.timeparts import second_of
 from shopstream.sources import schemas
 
@@ -62,28 +62,55 @@ def parse_candidate_messages(msgs: DataFrame) -> DataFrame:
     score) in message order. An item is good when it is an object with
     simGdsId, l4GdsGroupDd and a finite decimal score.
     """
-    j = parse_object(F.col("value"), schemas.CANDIDATE_MESSAGE)
-    parsed = msgs.select("seq", "ts", "value", j.alias("j"))
-    reason = (
-        F.when(~is_object(F.col("j")), F.lit(MALFORMED))
-        .when(_any_null(F.col("j"), CANDIDATE_FIELDS), F.lit(MISSING_FIELD))
-        .when(~is_array_text(F.col("j.sublist")), F.lit(BAD_TYPE))
-    )
-
-    sub = F.col("j.sublist")
-    # Fast path: the whole list in one parse. It yields null when some item is
-    # not an object; only those rare lists are parsed item by item.
-    whole = F.from_json(sub, T.ArrayType(ITEM_FIELDS))
+    # Fast path: one parse with the item list typed as objects. It fails for
+    # the rare message whose list holds a non-object item (or is no list, or
+    # is not JSON); only those are parsed again with the list as text and
+    # then item by item.
+    typed = parse_object(F.col("value"), schemas.CANDIDATE_MESSAGE_TYPED)
+    text = parse_object(F.col("value"), schemas.CANDIDATE_MESSAGE)
+    sub = text["sublist"]
     per_item = F.transform(
         array_items(sub),
-        lambda text: F.when(
-            is_object(parse_object(text, schemas.CANDIDATE_ITEM)),
-            parse_object(text, schemas.CANDIDATE_ITEM).dropFields("_corrupt"),
+        lambda t: F.when(
+            is_object(parse_object(t, schemas.CANDIDATE_ITEM)),
+            parse_object(t, schemas.CANDIDATE_ITEM).dropFields("_corrupt"),
+        ),
+    )
+    j = F.when(
+        is_object(typed),
+        F.struct(
+            *[typed[f].alias(f) for f in CANDIDATE_FIELDS[:4]],
+            F.lit(True).alias("is_object"),
+            typed["sublist"].isNotNull().alias("has_sublist"),
+            F.lit(True).alias("is_array"),
+            typed["sublist"].alias("raw_items"),
         ),
+    ).otherwise(
+        F.struct(
+            *[text[f].alias(f) for f in CANDIDATE_FIELDS[:4]],
+            is_object(text).alias("is_object"),
+            sub.isNotNull().alias("has_sublist"),
+            F.coalesce(is_array_text(sub), F.lit(False)).alias("is_array"),
+            F.coalesce(F.from_json(sub, T.ArrayType(ITEM_FIELDS)), per_item).alias("raw_items"),
+        )
+    )
+    parsed = msgs.select("seq", "ts", "value", j.alias("j"))
+    reason = (
+        F.when(~F.col("j.is_object"), F.lit(MALFORMED))
+        .when(_any_null(F.col("j"), CANDIDATE_FIELDS[:4]) | ~F.col("j.has_sublist"), F.lit(MISSING_FIELD))
+        .when(~F.col("j.is_array"), F.lit(BAD_TYPE))
+    )
+    raw_items = F.col("j.raw_items")
+    # Staged so that each step runs once per item (lambdas get no common
+    # subexpression elimination): strip, then parse, then the finite check.
+    stripped = F.transform(
+        raw_items, lambda x, i: F.struct(i.cast("int").alias("pos"), x.alias("it"), strip_blanks(x["score"]).alias("s"))
+    )
+    parsed_scores = F.transform(
+        stripped, lambda y: F.struct(y["pos"].alias("pos"), y["it"].alias("it"), parse_decimal(y["s"]).alias("v"))
     )
-    raw_items = F.coalesce(whole, per_item)
     with_score = F.transform(
-        raw_items, lambda x, i: F.struct(i.cast("int").alias("pos"), x.alias("it"), score_value(x["score"]).alias("score"))
+        parsed_scores, lambda y: F.struct(y["pos"].alias("pos"), y["it"].alias("it"), finite(y["v"]).alias("score"))
     )
 
     def item(y: Column) -> Column:

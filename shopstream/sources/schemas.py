@@ -68,6 +68,18 @@ CANDIDATE_MESSAGE = T.StructType(
         T.StructField("_corrupt", S),
     ]
 )
+# The same message with its item list typed as objects: one parse when every
+# item is an object, which is the common case.
+CANDIDATE_MESSAGE_TYPED = T.StructType(
+    [T.StructField(c, S) for c in ("cookieId", "memberId", "imei", "userType")]
+    + [
+        T.StructField(
+            "sublist",
+            T.ArrayType(T.StructType([T.StructField(f, S) for f in ("simGdsId", "l4GdsGroupDd", "score")])),
+        ),
+        T.StructField("_corrupt", S),
+    ]
+)
 CANDIDATE_ITEM = T.StructType(
     [
         T.StructField("simGdsId", S),
