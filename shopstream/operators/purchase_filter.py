@@ -70,19 +70,43 @@ def exclude_purchased_substring(
     return enriched.join(h, cond, how)
 
 
-def exclusion_counts(removed_by_variant: dict[str, DataFrame]) -> DataFrame:
-    """Rows, keys and deliveries each filter variant removes.
+def exclusion_flags(enriched: DataFrame, seed_pairs: DataFrame, member_history: DataFrame) -> DataFrame:
+    """Enriched rows with two flags: ``bought`` (an exact seed pair) and
+    ``bought_text`` (the category occurs in one of the member's raw lists).
 
-    Each value holds the rows a variant removes (the same join as the filter
-    with ``how="left_semi"``): a row is either kept or removed, so these are
-    exactly the enriched rows minus the variant's output, repeats included.
+    Both lookups are left joins on tables with one row per key, so no row is
+    multiplied; the per-member raw lists are a member's few warehouse rows.
     """
-    out = None
-    for name, removed in removed_by_variant.items():
-        stats = removed.agg(
-            F.count("*").alias("n_removed"),
-            F.countDistinct("rec_key").alias("n_keys"),
-            F.countDistinct("seq").alias("n_messages"),
-        ).select(F.lit(name).alias("variant"), "n_removed", "n_keys", "n_messages")
-        out = stats if out is None else out.unionByName(stats)
-    return out
+    pairs = seed_pairs.select(F.col("member_id").alias("p_member"), F.col("catgroup3_id").alias("p_cat"), F.lit(True).alias("bought"))
+    lists = (
+        member_history.where(F.col("catentry3_id").isNotNull())
+        .groupBy(F.col("member_id").alias("h_member"))
+        .agg(F.collect_list("catentry3_id").alias("h_lists"))
+    )
+    flagged = enriched.join(
+        pairs, (enriched["rec_key"] == pairs["p_member"]) & (enriched["catgroup3_id"] == pairs["p_cat"]), "left"
+    ).join(lists, F.col("rec_key") == F.col("h_member"), "left")
+    text_hit = F.exists(F.col("h_lists"), lambda raw: raw.contains(F.col("catgroup3_id")))
+    return flagged.select(
+        *enriched.columns,
+        F.coalesce(F.col("bought"), F.lit(False)).alias("bought"),
+        F.coalesce(text_hit, F.lit(False)).alias("bought_text"),
+    )
+
+
+def exclusion_counts(flagged: DataFrame, variants: dict[str, tuple[tuple[str, ...], str]]) -> DataFrame:
+    """Rows, keys and deliveries each variant removes, from one pass over
+    ``exclusion_flags`` rows. ``variants`` maps a name to (gated types, match)."""
+    aggs = []
+    for name, (types, match) in variants.items():
+        hit = F.col("user_type").isin(*types) & F.col("bought" if match == EXACT else "bought_text")
+        aggs += [
+            F.count(F.when(hit, 1)).alias(f"{name}__n_removed"),
+            F.countDistinct(F.when(hit, F.col("rec_key"))).alias(f"{name}__n_keys"),
+            F.countDistinct(F.when(hit, F.col("seq"))).alias(f"{name}__n_messages"),
+        ]
+    wide = flagged.agg(*aggs)
+    stack = ", ".join(
+        f"'{name}', `{name}__n_removed`, `{name}__n_keys`, `{name}__n_messages`" for name in variants
+    )
+    return wide.selectExpr(f"stack({len(variants)}, {stack}) AS (variant, n_removed, n_keys, n_messages)")

@@ -70,12 +70,10 @@ def exclude_purchased_substring(spark: SparkSession, folder: str) -> DataFrame:
 def exclusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, shopper keys and deliveries removed by each purchase-filter variant."""
     inputs = Inputs(spark, folder)
+    flagged = pf.exclusion_flags(enriched(inputs), inputs.seed(), inputs.table("member_history"))
     return pf.exclusion_counts(
-        {
-            "exact_1": filtered(inputs, ("1",), pf.EXACT, "left_semi"),
-            "exact_0": filtered(inputs, ("0",), pf.EXACT, "left_semi"),
-            "substring_1": filtered(inputs, ("1",), pf.SUBSTRING, "left_semi"),
-        }
+        flagged,
+        {"exact_1": (("1",), pf.EXACT), "exact_0": (("0",), pf.EXACT), "substring_1": (("1",), pf.SUBSTRING)},
     )
 
 
