@@ -317,21 +317,29 @@ def candidate_rejects(msgs: DataFrame) -> DataFrame:
     )
 
 
-def order_rejects(msgs: DataFrame, product_categories: DataFrame) -> DataFrame:
-    """Order rejects, including lines whose product has no catalog category.
+def order_reasons(msgs: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """Every order row with its reject reason (null when usable), including
+    lines whose product has no catalog category.
 
-    ``product_categories`` is one row per product (gds_cd, catgroup3_id).
+    ``product_categories`` is one row per product (gds_cd, catgroup3_id), so
+    the lookup never multiplies rows.
     """
     parsed = parse_order_messages(msgs)
     known = product_categories.where(F.col("catgroup3_id").isNotNull()).select(
-        F.col("gds_cd").alias("known_gds_cd")
+        F.col("gds_cd").alias("known_gds_cd"), F.lit(True).alias("known")
     )
-    usable = parsed.where(F.col("reason").isNull())
-    unknown = usable.join(known, usable["gds_cd"] == known["known_gds_cd"], "left_anti").select(
-        "seq", "ts", F.lit(UNKNOWN_PRODUCT).alias("reason"), "value"
+    looked_up = parsed.join(known, parsed["gds_cd"] == known["known_gds_cd"], "left")
+    reason = F.coalesce(F.col("reason"), F.when(F.col("known").isNull(), F.lit(UNKNOWN_PRODUCT)))
+    return looked_up.select("seq", "ts", "value", reason.alias("reason"), "member_id", "gds_cd")
+
+
+def order_rejects(msgs: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """Order rejects, including lines whose product has no catalog category."""
+    return (
+        order_reasons(msgs, product_categories)
+        .where(F.col("reason").isNotNull())
+        .select(F.lit("orders").alias("topic"), "seq", "ts", "reason", "value")
     )
-    bad = parsed.where(F.col("reason").isNotNull()).select("seq", "ts", "reason", "value")
-    return bad.unionByName(unknown).select(F.lit("orders").alias("topic"), "seq", "ts", "reason", "value")
 
 
 def cart_rejects(msgs: DataFrame) -> DataFrame:

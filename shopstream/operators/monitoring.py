@@ -11,18 +11,18 @@ from shopstream.functions.timeparts import second_of
 LATENESS_BLOCKS = 4096
 
 
-def batch_counts(topic: str, msgs: DataFrame, rejects: DataFrame | None) -> DataFrame:
-    """Rows, deliveries and rejects per one-second batch of one topic."""
-    per_second = msgs.groupBy(second_of(F.col("ts")).alias("batch_start")).agg(
-        F.count("*").alias("n_rows"), F.countDistinct("seq").alias("n_deliveries")
+def batch_counts(topic: str, rows: DataFrame) -> DataFrame:
+    """Rows, deliveries and rejected deliveries per one-second batch of one topic.
+
+    ``rows`` are the topic's rows with a ``reason`` column (null when usable,
+    absent for topics that reject nothing), so each topic is read once.
+    """
+    rejected = F.when(F.col("reason").isNotNull(), F.col("seq")) if "reason" in rows.columns else F.lit(None)
+    out = rows.groupBy(second_of(F.col("ts")).alias("batch_start")).agg(
+        F.count("*").alias("n_rows"),
+        F.countDistinct("seq").alias("n_deliveries"),
+        F.countDistinct(rejected).alias("n_rejected"),
     )
-    if rejects is None:
-        out = per_second.withColumn("n_rejected", F.lit(0).cast("long"))
-    else:
-        rej = rejects.groupBy(second_of(F.col("ts")).alias("r_batch")).agg(F.count("*").alias("n_rejected"))
-        out = per_second.join(rej, per_second["batch_start"] == rej["r_batch"], "left").select(
-            "batch_start", "n_rows", "n_deliveries", F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected")
-        )
     return out.select(F.lit(topic).alias("topic"), "batch_start", "n_rows", "n_deliveries", "n_rejected")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import history as hist_ops
-from shopstream.operators import messages as msg_ops
 from shopstream.plans.inputs import Inputs
 from shopstream.plans.sql_parts import CATALOG, ORDERS, SEED, with_parts
 from shopstream.sources.sinks import overwrite_partitions

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shopstream.operators import messages as msg_ops
 from shopstream.operators import monitoring as mon_ops
 from shopstream.plans.inputs import Inputs
 from shopstream.plans.sql_parts import CART, CATALOG, ORDERS, with_parts
@@ -16,13 +16,17 @@ def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, deliveries and rejects per topic and second, one read per topic."""
     inputs = Inputs(spark, folder)
-    rejects = inputs.rejects()
-    out = None
-    for table, topic in TOPIC_OF_TABLE.items():
-        rej = None if topic == "lines" else rejects.where(F.col("topic") == topic)
-        part = mon_ops.batch_counts(topic, inputs.messages(table), rej)
-        out = part if out is None else out.unionByName(part)
+    parts = [
+        mon_ops.batch_counts("candidates", msg_ops.parse_candidate_messages(inputs.messages("candidate_msgs"))),
+        mon_ops.batch_counts("orders", msg_ops.order_reasons(inputs.messages("order_msgs"), inputs.product_categories())),
+        mon_ops.batch_counts("carts", msg_ops.parse_cart_messages(inputs.messages("cart_msgs"))),
+        mon_ops.batch_counts("lines", inputs.messages("text_lines")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
