@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import cart as cart_ops
 from shopstream.operators import messages as msg_ops
 from shopstream.plans.inputs import Inputs
-from shopstream.plans.sql_parts import CART, with_parts
+from shopstream.plans.sql_parts import CART, CATALOG, with_parts
 
 
 def cart_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +50,12 @@ ranked AS (
   FROM active a JOIN cart c ON a.visitor_id = c.visitor_id AND date_trunc('second', c.ts) <= a.batch_start
 )
 SELECT batch_start, visitor_id, list(gds_cd ORDER BY seq DESC) AS items FROM ranked WHERE rn <= 3 GROUP BY ALL"""
+
+CART_RECENT_CATEGORIES_SQL = with_parts(CART, CATALOG) + """,
+recent AS (
+  SELECT visitor_id, seq, gds_cd, row_number() OVER (PARTITION BY visitor_id ORDER BY seq DESC) AS rn FROM cart
+)
+SELECT r.visitor_id, list(r.gds_cd ORDER BY r.rn) AS items, list(p.catgroup3_id ORDER BY r.rn) AS categories,
+       CAST(count(p.catgroup3_id) AS INTEGER) AS n_known
+FROM recent r LEFT JOIN product_cat p ON r.gds_cd = p.gds_cd
+WHERE r.rn <= 3 GROUP BY r.visitor_id"""

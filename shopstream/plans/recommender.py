@@ -20,7 +20,7 @@ from shopstream.operators import purchase_filter as pf
 from shopstream.operators import scoring
 from shopstream.operators.monitoring import arrival_clock
 from shopstream.plans.inputs import Inputs
-from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, ROUND3, SEED, with_parts
+from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, ORDERS, ROUND3, SEED, with_parts
 
 
 def enriched(inputs: Inputs) -> DataFrame:
@@ -166,12 +166,13 @@ SELECT date_trunc('second', ts) AS batch_start, rec_key, catgroup3_id, brand_cd,
 FROM kept GROUP BY ALL"""
 
 _BEST = """,
+scoped AS (SELECT *, date_trunc('second', ts) AS batch_start FROM kept),""" + """
 ranked AS (
-  SELECT *, date_trunc('second', ts) AS batch_start,
-         count(*) OVER (PARTITION BY date_trunc('second', ts), rec_key, catgroup3_id, brand_cd) AS brand_num,
-         row_number() OVER (PARTITION BY date_trunc('second', ts), rec_key, catgroup3_id, brand_cd
+  SELECT *,
+         count(*) OVER (PARTITION BY batch_start, rec_key, catgroup3_id, brand_cd) AS brand_num,
+         row_number() OVER (PARTITION BY batch_start, rec_key, catgroup3_id, brand_cd
                             ORDER BY score DESC, seq DESC, pos DESC, l1_gds_group_cd DESC NULLS LAST) AS rn
-  FROM kept
+  FROM scoped
 ),
 best AS (
   SELECT batch_start, rec_key, catgroup3_id, brand_cd, brand_num, score AS best_score, sim_gds_id,
@@ -223,7 +224,7 @@ SELECT batch_start, rec_key,
        CAST(count(*) AS INTEGER) AS n_pairs
 FROM scores GROUP BY batch_start, rec_key"""
 
-RECOMMEND_BRAND_CATEGORIES_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _BEST + _SCORES + """
+_MESSAGES = """
 SELECT batch_start, rec_key AS key,
        json_object('recKey', rec_key, 'recLists',
          to_json(list(json_object('brand_id', brand_cd, 'catgroup3_id', catgroup3_id,
@@ -231,3 +232,64 @@ SELECT batch_start, rec_key AS key,
                                   'l1_gds_group_cd', l1_gds_group_cd, 'l4_gds_group_cd', l4_gds_group_cd)
             ORDER BY user_brandcat_score DESC, catgroup3_id ASC NULLS FIRST, brand_cd ASC NULLS FIRST)))::VARCHAR AS value
 FROM scores GROUP BY batch_start, rec_key"""
+
+RECOMMEND_BRAND_CATEGORIES_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _BEST + _SCORES + _MESSAGES
+
+_MEMBERS_KEPT = """,
+kept_members AS (
+  SELECT * FROM enriched e
+  WHERE NOT (e.user_type = '0' AND EXISTS (
+    SELECT 1 FROM seed s WHERE s.member_id = e.rec_key AND s.catgroup3_id = e.catgroup3_id))
+)"""
+
+RECOMMEND_BRAND_CATEGORIES_MEMBERS_SQL = (
+    with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _MEMBERS_KEPT
+    + _BEST.replace("FROM kept)", "FROM kept_members)") + _SCORES + _MESSAGES
+)
+
+_SUBSTRING_KEPT = """,
+kept_text AS (
+  SELECT * FROM enriched e
+  WHERE NOT (e.user_type = '1' AND EXISTS (
+    SELECT 1 FROM member_history h
+    WHERE h.member_id = e.rec_key AND h.catentry3_id IS NOT NULL AND contains(h.catentry3_id, e.catgroup3_id)))
+)"""
+
+RECOMMEND_BRAND_CATEGORIES_SUBSTRING_SQL = (
+    with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _SUBSTRING_KEPT
+    + _BEST.replace("FROM kept)", "FROM kept_text)") + _SCORES + _MESSAGES
+)
+
+_LIVE_KEPT = """,
+ord_distinct AS (SELECT DISTINCT batch_start, member_id, gds_cd FROM orders),
+ordered_pairs AS (
+  SELECT o.member_id, p.catgroup3_id, min(o.batch_start) AS first_batch
+  FROM ord_distinct o JOIN product_cat p ON o.gds_cd = p.gds_cd WHERE p.catgroup3_id IS NOT NULL GROUP BY ALL
+),
+kept_live AS (
+  SELECT * FROM enriched e
+  WHERE NOT (e.user_type = '1' AND (
+    EXISTS (SELECT 1 FROM seed s WHERE s.member_id = e.rec_key AND s.catgroup3_id = e.catgroup3_id)
+    OR EXISTS (SELECT 1 FROM ordered_pairs o WHERE o.member_id = e.rec_key AND o.catgroup3_id = e.catgroup3_id
+               AND o.first_batch < date_trunc('second', e.ts))))
+)"""
+
+RECOMMEND_WITH_LIVE_HISTORY_SQL = (
+    with_parts(CANDIDATE_ITEMS, CATALOG, SEED, ORDERS) + _ENRICHED + _LIVE_KEPT
+    + _BEST.replace("FROM kept)", "FROM kept_live)") + _SCORES + _MESSAGES
+)
+
+_ARRIVAL = """,
+deliveries AS (SELECT DISTINCT seq, ts FROM candidate_msgs),
+arrival AS (
+  SELECT seq, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS arrival_ts FROM deliveries
+)"""
+
+RECOMMEND_PER_ARRIVAL_BATCH_SQL = (
+    with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _ARRIVAL
+    + _BEST.replace(
+        "scoped AS (SELECT *, date_trunc('second', ts) AS batch_start FROM kept),",
+        "scoped AS (SELECT k.*, date_trunc('second', a.arrival_ts) AS batch_start FROM kept k JOIN arrival a ON k.seq = a.seq),",
+    )
+    + _SCORES + _MESSAGES
+)

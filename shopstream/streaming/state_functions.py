@@ -7,6 +7,7 @@ and a redelivered message may reach it twice; each function merges by
 
 from __future__ import annotations
 
+import heapq
 import sys
 from collections.abc import Iterator
 
@@ -32,13 +33,15 @@ def recent_items_update(n: int):
     """Keep a visitor's newest ``n`` (seq, product) pairs; emit the visitor."""
 
     def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = [pdf[["seq", "gds_cd"]] for pdf in chunks]
+        latest: dict[int, str] = {}
         if state.exists:
             seqs, items = state.get
-            parts.append(pd.DataFrame({"seq": list(seqs), "gds_cd": list(items)}))
-        merged = pd.concat(parts, ignore_index=True).drop_duplicates("seq").nlargest(n, "seq")
-        seqs = [int(s) for s in merged["seq"]]
-        items = list(merged["gds_cd"])
+            latest.update(zip((int(x) for x in seqs), items))
+        for pdf in chunks:
+            latest.update(zip(pdf["seq"].tolist(), pdf["gds_cd"].tolist()))
+        top = heapq.nlargest(n, latest.items())
+        seqs = [q for q, _ in top]
+        items = [g for _, g in top]
         state.update((seqs, items))
         yield pd.DataFrame({"visitor_id": [key[0]], "items": [items], "last_seq": [seqs[0]]})
 

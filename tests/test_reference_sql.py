@@ -53,6 +53,13 @@ CASES = {
     "catalog_dropped_goods": (catalog_jobs.catalog_dropped_goods, catalog_jobs.CATALOG_DROPPED_GOODS_SQL),
     "validate_catalog_sources": (catalog_jobs.validate_catalog_sources, catalog_jobs.VALIDATE_CATALOG_SOURCES_SQL),
     "sliding_word_counts": (word_jobs.sliding_word_counts, word_jobs.SLIDING_WORD_COUNTS_SQL),
+    "recommend_brand_categories_members": (
+        recommender.recommend_brand_categories_members, recommender.RECOMMEND_BRAND_CATEGORIES_MEMBERS_SQL),
+    "recommend_brand_categories_substring": (
+        recommender.recommend_brand_categories_substring, recommender.RECOMMEND_BRAND_CATEGORIES_SUBSTRING_SQL),
+    "recommend_with_live_history": (recommender.recommend_with_live_history, recommender.RECOMMEND_WITH_LIVE_HISTORY_SQL),
+    "recommend_per_arrival_batch": (recommender.recommend_per_arrival_batch, recommender.RECOMMEND_PER_ARRIVAL_BATCH_SQL),
+    "cart_recent_categories": (cart_jobs.cart_recent_categories, cart_jobs.CART_RECENT_CATEGORIES_SQL),
 }
 
 
@@ -62,3 +69,18 @@ def test_matches_reference_sql(spark, data_dir, folder_name, name):
     folder = f"{data_dir}/{folder_name}"
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+def test_enrich_by_group_picks_a_category_of_the_group(spark, data_dir, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    allowed = {
+        (r[0], r[1]): (r[2], r[3], r[4], r[5], set(r[6]))
+        for r in duck(folder).execute(candidate_jobs.ENRICH_BY_GROUP_CHECK_SQL).fetchall()
+    }
+    got = {(r.seq, r.pos): r for r in candidate_jobs.enrich_by_group(spark, folder).collect()}
+    assert set(got) == set(allowed)
+    for key, r in got.items():
+        rec_key, sim, score, l4, cats = allowed[key]
+        assert (r.rec_key, r.sim_gds_id, r.l4_gds_group_cd) == (rec_key, sim, l4)
+        assert r.catgroup3_id in cats
