@@ -62,6 +62,8 @@ STREAMS = {
     "stream_word_counts_tumbling": (catchup.stream_word_counts_tumbling, word_jobs.word_counts_tumbling),
     "stream_sliding_word_counts": (catchup.stream_sliding_word_counts, word_jobs.sliding_word_counts),
     "stream_message_rejects": (catchup.stream_message_rejects, monitoring_jobs.message_rejects),
+    "stream_recommend_with_live_history": (
+        catchup.stream_recommend_with_live_history, recommender.recommend_with_live_history),
 }
 
 
