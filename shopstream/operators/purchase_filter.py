@@ -1,10 +1,13 @@
 """Leaving out candidate rows in a category the shopper already bought.
 
 Only rows of the gated user types are tested; other rows, rows with a null
-category and shoppers without history pass unchanged. The filter is one
-``left_anti`` join whose keys include the category, so a shopper key that
-carries a large share of the traffic is spread over its categories; adaptive
-execution splits a skewed partition that remains.
+category and shoppers without history pass unchanged. Rows are split by
+gate first: ungated rows go straight to the output without joining or
+shuffling, and only gated rows meet the history in a ``left_anti`` join. The
+exact rule joins on (shopper, category), so a shopper key with a large share
+of the traffic is spread over its categories; adaptive execution splits a
+skewed partition that remains. Both branches read the same upstream shuffle
+output, which Spark reuses.
 """
 
 from __future__ import annotations
@@ -26,10 +29,14 @@ def exclude_purchased(
     history_pairs: DataFrame,
     gated_types: Sequence[str] = DEFAULT_GATED_TYPES,
     how: str = "left_anti",
+    split_by_gate: bool = True,
 ) -> DataFrame:
     """Drop gated rows whose (rec_key, catgroup3_id) is a bought pair.
 
     ``how="left_semi"`` returns the removed rows instead of the kept ones.
+    ``split_by_gate=False`` keeps one join over all rows (with the gate in its
+    condition), for streaming plans where a self-union would duplicate the
+    upstream state.
 
     ``history_pairs`` holds (member_id, catgroup3_id); it may also carry
     ``first_batch``, the second from which the pair counts (null: always), in
@@ -37,14 +44,21 @@ def exclude_purchased(
     """
     cols = ["member_id", "catgroup3_id"] + (["first_batch"] if "first_batch" in history_pairs.columns else [])
     h = history_pairs.select(*cols).withColumnRenamed("catgroup3_id", "h_cat")
-    cond = (
-        (enriched["rec_key"] == h["member_id"])
-        & (enriched["catgroup3_id"] == h["h_cat"])
-        & enriched["user_type"].isin(*gated_types)
-    )
+    cond = (enriched["rec_key"] == h["member_id"]) & (enriched["catgroup3_id"] == h["h_cat"])
     if "first_batch" in cols:
         cond = cond & (h["first_batch"].isNull() | (h["first_batch"] < enriched["batch_start"]))
-    return enriched.join(h, cond, how)
+    if not split_by_gate:
+        return enriched.join(h, cond & enriched["user_type"].isin(*gated_types), how)
+    return _gated_join(enriched, h, cond, gated_types, how)
+
+
+def _gated_join(enriched: DataFrame, history: DataFrame, cond, gated_types: Sequence[str], how: str) -> DataFrame:
+    """Join only the gated rows; ungated rows pass (anti) or drop out (semi)."""
+    gated = F.coalesce(F.col("user_type").isin(*gated_types), F.lit(False))
+    tested = enriched.where(gated).join(history, cond, how)
+    if how == "left_semi":
+        return tested
+    return enriched.where(~gated).unionByName(tested)
 
 
 def exclude_purchased_substring(
@@ -62,12 +76,8 @@ def exclude_purchased_substring(
     h = member_history.where(F.col("catentry3_id").isNotNull()).select(
         "member_id", F.col("catentry3_id").alias("h_list")
     )
-    cond = (
-        (enriched["rec_key"] == h["member_id"])
-        & enriched["user_type"].isin(*gated_types)
-        & F.col("h_list").contains(enriched["catgroup3_id"])
-    )
-    return enriched.join(h, cond, how)
+    cond = (enriched["rec_key"] == h["member_id"]) & F.col("h_list").contains(enriched["catgroup3_id"])
+    return _gated_join(enriched, h, cond, gated_types, how)
 
 
 def exclusion_flags(enriched: DataFrame, seed_pairs: DataFrame, member_history: DataFrame) -> DataFrame:
