@@ -14,6 +14,7 @@ DEFAULT_BOOST = 0.012
 
 
 def strip_blanks(text: Column) -> Column:
+    """Text without leading and trailing white space."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 

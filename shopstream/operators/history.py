@@ -26,6 +26,7 @@ def seed_pairs(member_history: DataFrame) -> DataFrame:
 
 
 def join_sorted(values: Column) -> Column:
+    """Values sorted ascending as text and joined with commas."""
     return F.array_join(F.array_sort(values), ",")
 
 

@@ -311,6 +311,7 @@ REJECT_COLUMNS = ("topic", "seq", "ts", "reason", "value")
 
 
 def candidate_rejects(msgs: DataFrame) -> DataFrame:
+    """Candidate deliveries that cannot be used, with their reason."""
     parsed = parse_candidate_messages(msgs)
     return parsed.where(F.col("reason").isNotNull()).select(
         F.lit("candidates").alias("topic"), "seq", "ts", "reason", "value"
@@ -343,6 +344,7 @@ def order_rejects(msgs: DataFrame, product_categories: DataFrame) -> DataFrame:
 
 
 def cart_rejects(msgs: DataFrame) -> DataFrame:
+    """Cart deliveries that cannot be used, with their reason."""
     parsed = parse_cart_messages(msgs)
     return parsed.where(F.col("reason").isNotNull()).select(
         F.lit("carts").alias("topic"), "seq", "ts", "reason", "value"

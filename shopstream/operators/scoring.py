@@ -67,10 +67,12 @@ def brand_groups(rows: DataFrame) -> DataFrame:
 
 
 def brand_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (batch_start, rec_key, catgroup3_id, brand_cd); null keys form their own groups."""
     return with_batch(rows).groupBy(*GROUP_COLUMNS).agg(F.count("*").alias("brand_num"))
 
 
 def brand_best_item(rows: DataFrame) -> DataFrame:
+    """The best row of each (batch_start, rec_key, catgroup3_id, brand_cd) group."""
     return brand_groups(rows).drop("brand_num")
 
 

@@ -15,12 +15,14 @@ def words(lines: DataFrame) -> DataFrame:
 
 
 def tumbling_counts(word_rows: DataFrame) -> DataFrame:
+    """Occurrences per (second of ts, word)."""
     return word_rows.groupBy(second_of(F.col("ts")).alias("batch_start"), "word").agg(
         F.count("*").alias("count")
     )
 
 
 def total_counts(word_rows: DataFrame) -> DataFrame:
+    """Occurrences per word and the number of distinct lines holding it."""
     return word_rows.groupBy("word").agg(F.count("*").alias("count"), F.countDistinct("seq").alias("n_lines"))
 
 

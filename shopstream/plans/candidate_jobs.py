@@ -21,37 +21,46 @@ def candidates_flatten_skip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_bad_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted deliveries whose item list holds a bad item: where, how many,
+    and how many good items truncation loses."""
     return msg_ops.candidate_bad_items(Inputs(spark, folder).messages("candidate_msgs"))
 
 
 def first_valid_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The head item of every accepted delivery that keeps at least one item."""
     return msg_ops.first_valid_item(Inputs(spark, folder).messages("candidate_msgs"))
 
 
 def candidate_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic mix by user type: deliveries, distinct shopper keys and kept items."""
     return msg_ops.candidate_type_counts(Inputs(spark, folder).messages("candidate_msgs"))
 
 
 def top_candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 shopper keys carrying the most candidate items, exposing skew such as a shared device."""
     return msg_ops.top_candidate_keys(Inputs(spark, folder).candidates(), 20)
 
 
 def candidates_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate items with category, brand and division from each catalog row of their product."""
     inputs = Inputs(spark, folder)
     return enrich_ops.enrich_candidates(inputs.candidates(), inputs.catalog())
 
 
 def enrich_null_safe(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate enrichment where a null product id matches a null catalog id."""
     inputs = Inputs(spark, folder)
     return enrich_ops.enrich_candidates(inputs.candidates(), inputs.catalog(), null_safe=True)
 
 
 def enrich_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """One category per candidate item, reached through its level-4 merchandise group."""
     inputs = Inputs(spark, folder)
     return enrich_ops.enrich_by_group(inputs.candidates(), inputs.catalog())
 
 
 def candidates_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate products missing from the catalog, with the items, deliveries and shoppers they lose."""
     inputs = Inputs(spark, folder)
     return enrich_ops.unmatched_products(inputs.candidates(), inputs.catalog())
 

@@ -11,23 +11,28 @@ from shopstream.plans.sql_parts import CART, CATALOG, with_parts
 
 
 def cart_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per accepted cart delivery: visitor and product."""
     return Inputs(spark, folder).cart()
 
 
 def recent_cart_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visitor's last three cart products, newest first, over all cart input."""
     return cart_ops.recent_items(Inputs(spark, folder).cart())
 
 
 def cart_recent_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """For every second with cart events, each active visitor's last three products up to that second."""
     return cart_ops.recent_items_per_batch(Inputs(spark, folder).cart())
 
 
 def cart_recent_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog category of each visitor's last three cart products, in item order."""
     inputs = Inputs(spark, folder)
     return cart_ops.item_categories(cart_ops.recent_items(inputs.cart()), inputs.product_categories())
 
 
 def republish_cart_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted cart events as clean keyed JSON messages, to re-drive the cart job from stored data."""
     return msg_ops.encode_cart_events(Inputs(spark, folder).cart())
 
 

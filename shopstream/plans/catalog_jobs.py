@@ -29,10 +29,12 @@ def catalog_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_category_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """One category per catalog product (the largest as text), for order and cart lookups."""
     return Inputs(spark, folder).product_categories()
 
 
 def catalog_multi_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Products the catalog holds more than once, with how far their rows disagree."""
     return cat_ops.catalog_multi_rows(Inputs(spark, folder).catalog())
 
 
@@ -47,6 +49,7 @@ def validate_catalog_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_dropped_goods(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of goods that never reach the catalog, with the first missing link."""
     inputs = Inputs(spark, folder)
     return cat_ops.dropped_goods(
         inputs.table("goods"),

@@ -15,14 +15,17 @@ DEFAULT_TTL_SECONDS = 1000.0
 
 
 def orders_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per accepted order delivery: member card, product and second."""
     return Inputs(spark, folder).orders()
 
 
 def orders_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (second, member, product) order pairs with the first seq and the order count."""
     return hist_ops.distinct_orders(Inputs(spark, folder).orders())
 
 
 def orders_categorise(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ordered products per second with their one catalog category; unknown products drop out."""
     return Inputs(spark, folder).categorised_orders().select(
         "batch_start", "member_id", "gds_cd", "catgroup3_id", "first_seq"
     )
@@ -42,18 +45,22 @@ def orders_unknown_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct categories each member bought in each second."""
     return hist_ops.member_categories(Inputs(spark, folder).categorised_orders())
 
 
 def member_category_goods(spark: SparkSession, folder: str) -> DataFrame:
+    """The products each member bought per category over all orders, with the order count."""
     return hist_ops.member_category_goods(Inputs(spark, folder).categorised_orders())
 
 
 def history_seed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse purchase history as distinct (member, category) rows."""
     return Inputs(spark, folder).seed()
 
 
 def history_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean, sorted category list per warehouse member, merging repeated member rows."""
     return hist_ops.resolve_history(Inputs(spark, folder).table("member_history"))
 
 

@@ -12,6 +12,7 @@ from shopstream.sources.schemas import TOPIC_OF_TABLE
 
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unusable delivery of the candidate, order and cart topics with its first reason."""
     return Inputs(spark, folder).rejects()
 
 
@@ -31,6 +32,7 @@ def batch_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, how many deliveries arrive after later-stamped ones and by how much."""
     inputs = Inputs(spark, folder)
     out = None
     for table, topic in TOPIC_OF_TABLE.items():
@@ -40,6 +42,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and cart events as one interaction list, grouped by shopper and product."""
     inputs = Inputs(spark, folder)
     return mon_ops.union_interactions(inputs.orders(), inputs.cart())
 

@@ -24,6 +24,7 @@ from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, ORDERS, ROUND3,
 
 
 def enriched(inputs: Inputs) -> DataFrame:
+    """Flattened candidate items joined to the catalog."""
     return enrich_ops.enrich_candidates(inputs.candidates(), inputs.catalog())
 
 
@@ -56,14 +57,17 @@ def recommend(
 
 
 def exclude_purchased(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows minus type "1" rows in a category the shopper bought (exact match)."""
     return filtered(Inputs(spark, folder), ("1",), pf.EXACT)
 
 
 def exclude_purchased_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows minus type "0" (member) rows in a category the member bought."""
     return filtered(Inputs(spark, folder), ("0",), pf.EXACT)
 
 
 def exclude_purchased_substring(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows minus type "1" rows whose category occurs as text in the raw history list."""
     return filtered(Inputs(spark, folder), ("1",), pf.SUBSTRING)
 
 
@@ -78,18 +82,22 @@ def exclusion_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Surviving rows per shopper, second, category and brand: the frequency that boosts a score."""
     return scoring.brand_counts(filtered(Inputs(spark, folder)))
 
 
 def brand_best_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-scoring surviving row per shopper, second, category and brand."""
     return scoring.brand_best_item(filtered(Inputs(spark, folder)))
 
 
 def brand_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted, rounded and capped score per shopper, second, category and brand."""
     return scoring.brand_scores(filtered(Inputs(spark, folder)))
 
 
 def recommendation_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shopper's scored pairs per second as one ordered list."""
     return scoring.recommendation_lists(scoring.brand_scores(filtered(Inputs(spark, folder))))
 
 
@@ -99,10 +107,12 @@ def recommend_brand_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_brand_categories_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole recommender with the purchase filter on members (user type "0")."""
     return recommend(spark, folder, ("0",), pf.EXACT)
 
 
 def recommend_brand_categories_substring(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole recommender with the literal text-containment purchase filter."""
     return recommend(spark, folder, ("1",), pf.SUBSTRING)
 
 

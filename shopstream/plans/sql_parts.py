@@ -122,4 +122,5 @@ ROUND3 = r"""(CASE
 
 
 def with_parts(*parts: str) -> str:
+    """A WITH clause made of the given fragments."""
     return "WITH " + ",".join(p.strip("\n") for p in parts)

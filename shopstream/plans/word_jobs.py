@@ -15,14 +15,17 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sliding_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over 10-minute windows sliding every 2 seconds, on the lines' own timestamps."""
     return word_ops.sliding_counts(word_ops.words(lines(spark, folder)), "10 minutes", "2 seconds")
 
 
 def word_counts_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per one-second batch."""
     return word_ops.tumbling_counts(word_ops.words(lines(spark, folder)))
 
 
 def word_counts_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over all lines, with the number of lines holding each word."""
     return word_ops.total_counts(word_ops.words(lines(spark, folder)))
 
 

@@ -15,6 +15,7 @@ from shopstream.sources import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
