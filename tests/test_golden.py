@@ -242,3 +242,34 @@ def test_union_interactions(spark):
     carts = spark.createDataFrame([(1, "u", "g"), (2, "v", "g")], "seq long, visitor_id string, gds_cd string")
     got = {(r.user_id, r.gds_cd): (r.n_events, r.n_orders, r.n_carts, r.seqs) for r in mon_ops.union_interactions(orders, carts).collect()}
     assert got == {("u", "g"): (3, 2, 1, [1, 1, 5]), ("v", "g"): (1, 0, 1, [2])}
+
+
+# --- properties over the stored tables ----------------------------------------------------
+
+def test_merging_a_batch_twice_changes_nothing(spark, data_dir):
+    from shopstream.plans.inputs import Inputs
+
+    inputs = Inputs(spark, f"{data_dir}/odd")
+    seed, categorised = inputs.seed(), inputs.categorised_orders()
+    once = {tuple(r) for r in hist_ops.merge_history(seed, categorised).collect()}
+    twice = {tuple(r) for r in hist_ops.merge_history(seed, categorised.unionByName(categorised)).collect()}
+    assert once == twice
+
+
+def test_history_lists_only_grow(spark, data_dir):
+    from shopstream.plans.inputs import Inputs
+
+    inputs = Inputs(spark, f"{data_dir}/odd")
+    rows = sorted(hist_ops.merge_history(inputs.seed(), inputs.categorised_orders()).collect())
+    last: dict[str, set] = {}
+    for r in rows:
+        cats = set(r.catentry3_id.split(","))
+        assert last.get(r.member_id, set()) <= cats
+        last[r.member_id] = cats
+
+
+def test_no_score_exceeds_one(spark, data_dir):
+    from shopstream.plans import recommender
+
+    top = recommender.brand_scores(spark, f"{data_dir}/sf0.01").agg(F.max("user_brandcat_score")).first()[0]
+    assert top <= 1.0
