@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import history as hist_ops
 from shopstream.plans.inputs import Inputs
 from shopstream.plans.sql_parts import CATALOG, ORDERS, SEED, with_parts
-from shopstream.sources.sinks import overwrite_partitions
+from shopstream.sources.sinks import overwrite_partitions, replace_table
 
 # Quiet gap after which a member's live order history expires.
 DEFAULT_TTL_SECONDS = 1000.0
@@ -105,6 +105,44 @@ def compact_history(seed: DataFrame, log: DataFrame) -> DataFrame:
     return hist_ops.update_history(seed, log_pairs)
 
 
+def publish_purchase_history(spark: SparkSession, folder: str, table_name: str, location: str) -> DataFrame:
+    """Write every member's history as a new version of ``table_name`` and
+    switch readers to it in one step (member_id, catentry3_id, n_categories).
+
+    The table has the warehouse history's shape, so it can serve as the seed
+    of later runs and be read by the recommender.
+    """
+    return replace_table(
+        spark, update_purchase_history(spark, folder), table_name, location, sort_within=["member_id"]
+    )
+
+
+def compact_log(
+    spark: SparkSession,
+    seed: DataFrame,
+    log_path: str,
+    upto_batch: int,
+    table_name: str,
+    location: str,
+) -> DataFrame:
+    """Fold the seed and the log batches up to ``upto_batch`` into a new seed table.
+
+    The new seed replaces ``table_name`` in one step; log batches after
+    ``upto_batch`` keep applying on top of it (see ``history_after_compaction``),
+    so readers never see a gap or a double count.
+    """
+    log = spark.read.parquet(log_path).where(F.col("batch_id") <= upto_batch)
+    folded = hist_ops.update_history(hist_ops.seed_pairs(seed), log.select("member_id", "catgroup3_id"))
+    return replace_table(spark, folded, table_name, location, sort_within=["member_id"])
+
+
+def history_after_compaction(spark: SparkSession, seed_table: str, log_path: str, after_batch: int) -> DataFrame:
+    """The history as readers see it: the compacted seed plus later log batches."""
+    seed = hist_ops.seed_pairs(spark.table(seed_table).select("member_id", "catentry3_id"))
+    later = spark.read.parquet(log_path).where(F.col("batch_id") > after_batch)
+    return hist_ops.update_history(seed, later.select("member_id", "catgroup3_id"))
+
+
 def compact_history_log(spark: SparkSession, folder: str) -> DataFrame:
     """Compaction over the log the batch merge writes: equals the full update."""
     inputs = Inputs(spark, folder)

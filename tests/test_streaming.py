@@ -107,3 +107,25 @@ def test_archive_lines(spark, data_dir):
             f"{r['value'] if r['value'] is not None else 'null'})" for r in table}
     assert {k: v for k, v in rows.items() if k[0] == "carts"} == want
     assert len(rows) == len(set(rows))
+
+
+def test_compaction_then_later_log_batches(spark, data_dir, tmp_path):
+    from shopstream.operators import history as hist_ops
+    from shopstream.plans.history_jobs import compact_log, history_after_compaction
+    from shopstream.plans.inputs import Inputs
+
+    src = f"{data_dir}/odd"
+    folder = tempfile.mkdtemp(prefix="stream-compact-")
+    for t in WAREHOUSE:
+        shutil.copy(f"{src}/{t}.parquet", f"{folder}/{t}.parquet")
+    _split_source(src, folder, PARTS)
+    settings = StreamSettings(max_files_per_trigger=1)
+    full = bag(catchup.stream_purchase_history(spark, folder, settings))
+    log = f"{catchup.job_root(spark, 'purchase_history', folder)}/log"
+    batches = sorted(r.batch_id for r in spark.read.parquet(log).select("batch_id").distinct().collect())
+    middle = batches[len(batches) // 2]
+    seed = Inputs(spark, folder).table("member_history")
+    compact_log(spark, seed, log, middle, "compacted_seed_test", str(tmp_path))
+    after = history_after_compaction(spark, "compacted_seed_test", log, middle)
+    assert bag(after) == full
+    assert hist_ops.seed_pairs(spark.table("compacted_seed_test")).count() > 0
