@@ -121,3 +121,75 @@ def test_flatten_matches_plain_python(spark, msgs):
 
 def test_generated_messages_yield_rows():
     assert RESULT_SIZES and max(RESULT_SIZES) > 10 and sum(RESULT_SIZES) > 50
+
+
+@st.composite
+def order_or_cart(draw, fields):
+    if draw(st.integers(0, 9)) == 0:
+        return draw(st.sampled_from(['{"memInCardNo": "m1",', "[]", "7", "", None, '"text"']))
+    msg = {"omsOrderId": "o1"}
+    for name in fields:
+        v = draw(field(st.one_of(st.sampled_from(["m1", "g1", "g2", "", " g1", "gX", "error"]), st.sampled_from([7, 0]))))
+        if v is not MISSING:
+            msg[name] = v
+    return msg
+
+
+def expected_reasons(rows, fields, known=None):
+    out = {}
+    for seq, _, _, value in rows:
+        try:
+            msg = json.loads(value) if isinstance(value, str) else None
+        except ValueError:
+            msg = None
+        if not isinstance(msg, dict):
+            out[seq] = ("malformed", None)
+        elif any(msg.get(f) is None for f in fields):
+            out[seq] = ("missing_field", None)
+        elif known is not None and any(text_of(msg[f]) == "" for f in fields):
+            out[seq] = ("empty_field", None)
+        elif known is not None and text_of(msg[fields[1]]) not in known:
+            out[seq] = ("unknown_product", None)
+        else:
+            out[seq] = (None, tuple(text_of(msg[f]) for f in fields))
+    return out
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(order_or_cart(("memInCardNo", "generalGdsCode")), min_size=20, max_size=40),
+    st.lists(order_or_cart(("visitor_id", "general_cd")), min_size=20, max_size=40),
+)
+def test_orders_and_carts_match_plain_python(spark, orders, carts):
+    known = {"g1", "7"}
+    products = spark.createDataFrame([("g1", "10"), ("7", "11"), ("g2", None)], "gds_cd string, catgroup3_id string")
+    o_rows = [(i + 1, 0, None, json.dumps(m) if isinstance(m, dict) else m) for i, m in enumerate(orders)]
+    c_rows = [(i + 1, 0, None, json.dumps(m) if isinstance(m, dict) else m) for i, m in enumerate(carts)]
+    o_want = expected_reasons(o_rows, ("memInCardNo", "generalGdsCode"), known)
+    c_want = expected_reasons(c_rows, ("visitor_id", "general_cd"))
+    o_msgs, c_msgs = messages(spark, o_rows + o_rows[:3]), messages(spark, c_rows + c_rows[:3])
+
+    rejects = msg_ops.message_rejects(messages(spark, []), o_msgs, c_msgs, products).collect()
+    got_reasons = {(r.topic, r.seq): r.reason for r in rejects}
+    want_reasons = {("orders", s): r for s, (r, _) in o_want.items() if r} | {("carts", s): r for s, (r, _) in c_want.items() if r}
+    assert got_reasons == want_reasons
+
+    # accepted orders include unknown products; only parse failures and empty fields are excluded
+    got_orders = {(r.seq, r.member_id, r.gds_cd) for r in msg_ops.extract_orders(o_msgs).collect()}
+    want_orders = {
+        (s, *v) for s, (r, v) in expected_reasons(o_rows, ("memInCardNo", "generalGdsCode"), set(
+            text_of(json.loads(x)["generalGdsCode"]) for _, _, _, x in o_rows
+            if isinstance(x, str) and x.startswith("{") and _json_ok(x) and json.loads(x).get("generalGdsCode") is not None
+        )).items() if r is None
+    }
+    assert got_orders == want_orders
+    got_cart = {(r.seq, r.visitor_id, r.gds_cd) for r in msg_ops.extract_cart(c_msgs).collect()}
+    assert got_cart == {(s, *v) for s, (r, v) in c_want.items() if r is None}
+
+
+def _json_ok(text):
+    try:
+        json.loads(text)
+        return True
+    except ValueError:
+        return False
