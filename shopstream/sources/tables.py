@@ -7,8 +7,6 @@ name: ``<folder>/<name>.parquet`` (a file or a folder of part files).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.sources import schemas
@@ -60,11 +58,30 @@ def read_message_stream(
     reader = spark.readStream.schema(schemas.MESSAGE_ENVELOPE).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    if is_file(spark, path):
+        parent, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).load(parent)
     return reader.load(path)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any file system Spark can read."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can read."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 def kafka_message_stream(
     spark: SparkSession,
     bootstrap_servers: str,
