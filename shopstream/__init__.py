@@ -10,4 +10,4 @@ serves a batch backfill over stored topics and a checkpointed Structured
 Streaming job (see ``shopstream.streaming``).
 """
 
-__all__ = ["session"]
+__all__ = ["functions", "operators", "plans", "session", "sources", "streaming"]
