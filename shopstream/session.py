@@ -36,6 +36,7 @@ def local_session(app_name: str = "shopstream", cores: int = 8, shuffle_partitio
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("SHOPSTREAM_DRIVER_MEMORY", "8g"))
     )
     for key, value in JOB_SETTINGS.items():
