@@ -273,3 +273,29 @@ def test_no_score_exceeds_one(spark, data_dir):
 
     top = recommender.brand_scores(spark, f"{data_dir}/sf0.01").agg(F.max("user_brandcat_score")).first()[0]
     assert top <= 1.0
+
+
+def test_arrival_scope_puts_a_late_row_in_its_arrival_batch(spark, tmp_path):
+    from shopstream.plans import recommender
+    from shopstream.sources import schemas
+
+    # made-up tables: two messages of one shopper; the second arrives later but is stamped 10 s earlier
+    folder = str(tmp_path)
+    msgs = messages(spark, [
+        (1, 20, None, candidate("3", [item("g1", "0.2000", "R1")], cookie="u")),
+        (2, 10, None, candidate("3", [item("g4", "0.1000", "R4")], cookie="u")),
+    ])
+    msgs.write.parquet(f"{folder}/candidate_msgs.parquet")
+    cat = catalog(spark, CATALOG_ROWS)
+    spark.createDataFrame([(g, "n", l4, b) for g, l4, _, b, _ in CATALOG_ROWS], schemas.GOODS).write.parquet(f"{folder}/goods.parquet")
+    spark.createDataFrame([(l4, "n", l1, "d") for _, l4, l1, _, _ in CATALOG_ROWS], schemas.GOODS_GROUPS).write.parquet(f"{folder}/goods_groups.parquet")
+    spark.createDataFrame([(f"e{g}", g, "Item") for g, *_ in CATALOG_ROWS], schemas.CATENTRIES).write.parquet(f"{folder}/catentries.parquet")
+    spark.createDataFrame([(f"e{g}", "1", "a", "2", "b", c, "name") for g, *_, c in CATALOG_ROWS], schemas.CATENTRY_GROUPS).write.parquet(f"{folder}/catentry_groups.parquet")
+    table(spark, "member_history", [("x", "1")]).write.parquet(f"{folder}/member_history.parquet")
+    assert cat.count() == 5
+    by_arrival = recommender.recommend_per_arrival_batch(spark, folder).collect()
+    assert [(r.batch_start, [e["catgroup3_id"] for e in json.loads(r.value)["recLists"]]) for r in by_arrival] == [
+        (at(20), ["10", "1"])
+    ]
+    by_own_second = recommender.recommend_brand_categories(spark, folder).collect()
+    assert sorted(r.batch_start for r in by_own_second) == [at(10), at(20)]
