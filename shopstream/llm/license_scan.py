@@ -23,7 +23,7 @@ from shopstream.llm.storage import read
 
 WINDOW = 8
 BANDS = 16
-MIN_CONTAINED = 0.8
+MIN_CONTAINED = 0.9
 MAX_NOTICE_WORDS = 20_000  # in all notices together, about 5 MB to broadcast
 
 # Licences by SPDX identifier, and the notices by which texts name them.
@@ -43,11 +43,19 @@ NOTICES = (
 )
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of the text's runs of three words, in order."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")), " ")
-    hashes = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-    return F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+def with_shingles(texts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``texts`` and ``shingles``, the hashes of the text's runs of three words in order.
+
+    Words and hashes are columns of their own: inside a lambda, their expressions would be computed for every element.
+    So don't filter on them, or explode them other than by ``explode_outer``: a filter is pushed down with its expressions.
+    """
+    words = F.split(F.trim(F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ")), " ")
+    hashes = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    return (
+        texts.select(*columns, words.alias("words"))
+        .select(*columns, hashes.alias("hashes"))
+        .select(*columns, F.expr("slice(hashes, 1, greatest(size(hashes) - 2, 0))").alias("shingles"))
+    )
 
 
 def _orders() -> Column:
@@ -68,24 +76,20 @@ def scan(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, min_cont
     """
     if sum(len(text.split()) for _, text in notices) > MAX_NOTICE_WORDS:
         raise ValueError(f"the notices have more than {MAX_NOTICE_WORDS} words")
-    known = (
-        docs.sparkSession.createDataFrame([(n, *notice) for n, notice in enumerate(notices)], "notice int, license string, text string")
-        .select("notice", "license", F.array_distinct(shingles(F.col("text"))).alias("notice_shingles"))
-        .where(F.size("notice_shingles") > 0)
-    )
+    rows = docs.sparkSession.createDataFrame([(n, *notice) for n, notice in enumerate(notices)], "notice int, license string, text string")
+    known = with_shingles(rows, "notice", "license").withColumn("notice_shingles", F.array_distinct("shingles"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("notice_shingles") - WINDOW + 1, F.lit(1)))
     bands = (
-        known.withColumn("start", F.explode(starts))
-        .withColumn("band", F.explode(smallest(F.slice("notice_shingles", F.col("start"), WINDOW))))
+        known.withColumn("start", F.explode_outer(starts))
+        .withColumn("band", F.explode_outer(smallest(F.slice("notice_shingles", F.col("start"), WINDOW))))
         .select("band", "notice", "license", "notice_shingles")
         .distinct()
     )
     windows = (
-        docs.select("doc_id", shingles(F.col("text")).alias("hashes"))
-        .where(F.size("hashes") > 0)
-        .select("doc_id", "hashes", F.explode(F.sequence(F.lit(1), F.size("hashes"), F.lit(WINDOW // 2))).alias("start"))
-        .select("doc_id", F.slice("hashes", F.col("start"), WINDOW).alias("window"))
-        .select("doc_id", "window", F.explode(smallest(F.col("window"))).alias("band"))
+        with_shingles(docs, "doc_id")
+        .select("doc_id", "shingles", F.explode_outer(F.sequence(F.lit(1), F.greatest(F.size("shingles"), F.lit(1)), F.lit(WINDOW // 2))).alias("start"))
+        .select("doc_id", F.slice("shingles", F.col("start"), WINDOW).alias("window"))
+        .select("doc_id", "window", F.explode_outer(smallest(F.col("window"))).alias("band"))
     )
     return (
         windows.join(F.broadcast(bands), "band")
