@@ -178,7 +178,7 @@ def digests(docs: DataFrame) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``n_chars``, if there, counted anew.
 
-    White space stays as it is around the words that are kept. A document of which nothing is left keeps an empty text.
+    White space stays as it is in front of the words that are kept. A document of which nothing is left keeps an empty text.
     """
     schema = docs.schema
     counted = "n_chars" in schema.names and isinstance(schema["n_chars"].dataType, T.IntegralType)
@@ -188,8 +188,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         data = words.data.tobytes()
         for n in np.flatnonzero(words.per_text(removed)).tolist():
             a, b = words.word_at[n], words.word_at[n + 1]
-            bounds = np.append(words.starts[a:b], words.text_at[n + 1]).tolist()
-            texts[n] = b"".join(data[bounds[w] : bounds[w + 1]] for w in np.flatnonzero(~removed[a:b]).tolist()).decode().rstrip()
+            bounds = np.append(words.text_at[n], words.ends[a:b]).tolist()
+            left = b"".join(data[bounds[w] : bounds[w + 1]] for w in np.flatnonzero(~removed[a:b]).tolist()).decode()
+            texts[n] = left.lstrip() if removed[a] else left
         columns = {name: part.column(name) for name in schema.names}
         columns["text"] = pa.array(texts, columns["text"].type)
         if counted:
