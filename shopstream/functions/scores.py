@@ -56,13 +56,15 @@ def boosted_score(best: Column, count: Column, boost: float = DEFAULT_BOOST) ->
 def decimal_text(x: Column) -> Column:
     """Shortest plain decimal text that reads back as the double.
 
-    Spark prints doubles below 1e-3 or from 1e7 in scientific form; those are
-    rewritten exactly through a decimal, keeping at least one fractional digit.
+    Spark prints doubles below 1e-3 or from 1e7 in scientific form; the point
+    is then moved within the digits, keeping at least one fractional digit.
     """
     shortest = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(shortest.cast("decimal(38,18)").cast("string"), r"0+$", ""),
-        r"\.$",
-        ".0",
-    )
-    return F.when(shortest.contains("E"), plain).otherwise(shortest)
+    form = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign, exponent = F.regexp_extract(shortest, form, 1), F.coalesce(F.regexp_extract(shortest, form, 4).try_cast("int"), F.lit(0))
+    digits = F.concat(F.regexp_extract(shortest, form, 2), F.regexp_replace(F.regexp_extract(shortest, form, 3), "0+$", ""))
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0")
+    fraction = F.substring(whole, exponent + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(shortest.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(shortest)

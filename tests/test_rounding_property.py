@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shopstream.functions.scores import boosted_score
+from shopstream.functions.scores import boosted_score, decimal_text
 
 
 def expected(best: float, count: int) -> float:
@@ -40,3 +40,10 @@ def test_rounding_on_a_grid(spark):
     got = [r.s for r in df.select(boosted_score(F.col("best"), F.col("n")).alias("s")).collect()]
     bad = [(p, g, expected(*p)) for p, g in zip(pairs, got) if g != expected(*p)]
     assert not bad, bad[:5]
+
+
+def test_decimal_text_of_very_large_and_small_doubles(spark):
+    values = [s * m * 10.0**e for s in (1, -1) for m in (1.0, 1.25, 9.87654321) for e in (-300, -25, -20, -4, 7, 8, 9, 25, 300)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", decimal_text(F.col("x")).alias("text")).collect()
+    for r in rows:
+        assert float(r.text) == r.x and "E" not in r.text and "." in r.text
