@@ -8,7 +8,7 @@ come from one aggregation, combined before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,26 +35,35 @@ def with_batch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch_start", second_of(F.col("ts")))
 
 
-def brand_groups(rows: DataFrame) -> DataFrame:
-    """Per (batch_start, rec_key, catgroup3_id, brand_cd): count and best row.
+def _ranked_row() -> Column:
+    """A row as a struct whose maximum is the best row.
 
     The best row has the highest score; ties go to the larger seq, then pos,
-    then l1 group (null lowest). ``max`` over a struct compares field by field.
+    then l1 group (null lowest). ``max`` compares field by field.
     """
-    best = F.max(
-        F.struct(
-            F.col("score").alias("best_score"),
-            F.col("seq"),
-            F.col("pos"),
-            F.col("l1_gds_group_cd"),
-            F.col("sim_gds_id"),
-            F.col("l4_gds_group_cd"),
-        )
+    return F.struct(
+        F.col("score").alias("best_score"), "seq", "pos", "l1_gds_group_cd", "sim_gds_id", "l4_gds_group_cd"
     )
+
+
+def brand_parts(rows: DataFrame) -> DataFrame:
+    """Count and best row per (batch_start, rec_key, catgroup3_id, brand_cd) and user type.
+
+    Parts of several batches can be merged, and as the user type is kept, bought
+    categories can still be left out of them.
+    """
     return (
         with_batch(rows)
-        .groupBy(*GROUP_COLUMNS)
-        .agg(F.count("*").alias("brand_num"), best.alias("best"))
+        .groupBy(*GROUP_COLUMNS, "user_type")
+        .agg(F.count("*").alias("n"), F.max(_ranked_row()).alias("part_best"))
+    )
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """Count and best row per (batch_start, rec_key, catgroup3_id, brand_cd) over all ``parts``."""
+    return (
+        parts.groupBy(*GROUP_COLUMNS)
+        .agg(F.sum("n").alias("brand_num"), F.max("part_best").alias("best"))
         .select(
             *GROUP_COLUMNS,
             "brand_num",
@@ -66,6 +75,11 @@ def brand_groups(rows: DataFrame) -> DataFrame:
     )
 
 
+def brand_groups(rows: DataFrame) -> DataFrame:
+    """Count and best row of ``rows`` per (batch_start, rec_key, catgroup3_id, brand_cd)."""
+    return merge_parts(with_batch(rows).select(*GROUP_COLUMNS, F.lit(1).alias("n"), _ranked_row().alias("part_best")))
+
+
 def brand_counts(rows: DataFrame) -> DataFrame:
     """Rows per (batch_start, rec_key, catgroup3_id, brand_cd); null keys form their own groups."""
     return with_batch(rows).groupBy(*GROUP_COLUMNS).agg(F.count("*").alias("brand_num"))

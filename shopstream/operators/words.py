@@ -33,15 +33,26 @@ def window_seconds(text: str) -> int:
     return int(value) * scale
 
 
-def sliding_counts(
-    word_rows: DataFrame,
+def pane_counts(word_rows: DataFrame, slide: str = "2 seconds") -> DataFrame:
+    """Occurrences ``n`` per (pane ``p``, word); a pane is one slide wide and numbered from the epoch."""
+    pane = F.floor(F.unix_micros("ts") / F.lit(window_seconds(slide) * 1_000_000))
+    return word_rows.groupBy(pane.alias("p"), "word").agg(F.count("*").alias("n"))
+
+
+def sliding_counts(word_rows: DataFrame, length: str = "10 minutes", slide: str = "2 seconds") -> DataFrame:
+    """Counts per (window, word) over epoch-aligned windows ``[start, start+length)``."""
+    return window_counts(pane_counts(word_rows, slide), length, slide)
+
+
+def window_counts(
+    panes: DataFrame,
     length: str = "10 minutes",
     slide: str = "2 seconds",
     block_windows: int = 1800,
 ) -> DataFrame:
-    """Counts per (window, word) over epoch-aligned windows ``[start, start+length)``.
+    """Counts per (window, word) from the counts of slide-wide panes, one row per (p, word).
 
-    Rows are first counted per slide-wide pane. A pane ``p`` with ``n`` rows
+    A pane ``p`` with ``n`` rows
     belongs to the ``length/slide`` windows starting at ``p-W+1 .. p``, so it
     adds ``+n`` at the first of them and ``-n`` after the last; a running sum
     of these changes, in window order, is each window's count. Windows are cut
@@ -58,9 +69,6 @@ def sliding_counts(
         raise ValueError("block_windows must be at least length/slide")
     slide_us = slide_s * 1_000_000
     B = F.lit(block_windows)
-    panes = word_rows.groupBy(
-        F.floor(F.unix_micros("ts") / F.lit(slide_us)).alias("p"), "word"
-    ).agg(F.count("*").alias("n"))
     first = F.col("p") - F.lit(per_window - 1)
     blocks = panes.select(
         "p", "word", "n", F.explode(F.sequence(F.floor(first / B), F.floor(F.col("p") / B))).alias("b")

@@ -82,12 +82,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Spark can read."""
-    p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
-
-
 def kafka_message_stream(
     spark: SparkSession,
     bootstrap_servers: str,

@@ -67,11 +67,10 @@ SESSION_OUTPUT = T.StructType(
 )
 
 
-def session_update(ttl_us: int, retain_us: int):
+def session_update(ttl_us: int):
     """Keep a member's order sessions (runs of orders less than ``ttl`` apart)
     and emit its last session. Orders may arrive out of time order; sessions
-    are re-merged on each update. Sessions ending more than ``retain_us``
-    before the member's newest order are dropped once a later session exists.
+    are re-merged on each update.
     """
 
     def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -90,10 +89,8 @@ def session_update(ttl_us: int, retain_us: int):
                 last[2] |= c
             else:
                 sessions.append([s, e, set(c)])
-        newest = sessions[-1][1]
-        kept = [x for i, x in enumerate(sessions) if i == len(sessions) - 1 or x[1] >= newest - retain_us]
-        state.update(([x[0] for x in kept], [x[1] for x in kept], [sorted(x[2]) for x in kept]))
-        last = kept[-1]
+        state.update(([x[0] for x in sessions], [x[1] for x in sessions], [sorted(x[2]) for x in sessions]))
+        last = sessions[-1]
         yield pd.DataFrame(
             {
                 "member_id": [key[0]],

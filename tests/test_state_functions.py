@@ -40,7 +40,7 @@ def test_recent_items_merges_copies_and_batches():
 
 def test_sessions_merge_out_of_order_orders():
     ttl = 1000 * 10**6
-    update = sf.session_update(ttl, 4 * 3600 * 10**6)
+    update = sf.session_update(ttl)
     state = FakeState()
     s = 10**6
     out = run(update, ("m",), [pd.DataFrame({"t": [0, 1500 * s], "catgroup3_id": ["10", "30"]})], state)
@@ -50,10 +50,10 @@ def test_sessions_merge_out_of_order_orders():
     assert (out.session_start_us[0], out.last_order_us[0], out.categories[0]) == (0, 1500 * s, ["1", "10", "30"])
 
 
-def test_sessions_drop_old_closed_sessions():
-    s = 10**6
-    update = sf.session_update(1000 * s, 3600 * s)
+def test_late_order_joins_old_sessions_under_a_long_ttl():
+    hour = 3600 * 10**6
+    update = sf.session_update(4 * hour)
     state = FakeState()
-    run(update, ("m",), [pd.DataFrame({"t": [0, 10_000 * s], "catgroup3_id": ["1", "2"]})], state)
-    starts, ends, cats = state.value
-    assert starts == [10_000 * s] and cats == [["2"]]
+    run(update, ("m",), [pd.DataFrame({"t": [0, 7 * hour], "catgroup3_id": ["1", "2"]})], state)
+    out = run(update, ("m",), [pd.DataFrame({"t": [int(3.5 * hour)], "catgroup3_id": ["3"]})], state)
+    assert (out.session_start_us[0], out.categories[0]) == (0, ["1", "2", "3"])

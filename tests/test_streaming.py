@@ -2,10 +2,12 @@
 jobs over the same messages end."""
 
 import collections
+import datetime as dt
 import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -22,8 +24,11 @@ PARTS = 4
 
 
 def _split_source(src: str, dst: str, upto: int) -> None:
-    """Write each message table as PARTS files in arrival (seq) order, with the
-    first rows of part 0 redelivered again in part 2; keep parts < upto."""
+    """Write each message table as PARTS files in arrival (seq) order; keep parts < upto.
+
+    Made up for the test: times in parts 1 and 2 are moved five hours on, so that the rows of
+    part 3 arrive five hours late, as do the first rows of part 0, which part 2 delivers again.
+    """
     for t in MESSAGE_TABLES:
         table = pq.read_table(f"{src}/{t}.parquet")
         table = table.take(pc.sort_indices(table, sort_keys=[("seq", "ascending")]))
@@ -32,14 +37,15 @@ def _split_source(src: str, dst: str, upto: int) -> None:
         os.makedirs(out, exist_ok=True)
         for i in range(min(upto, PARTS)):
             part = table.slice(i * n // PARTS, (i + 1) * n // PARTS - i * n // PARTS)
+            if i in (1, 2):
+                later = pc.add(part["ts"], pa.scalar(dt.timedelta(hours=5), pa.duration("us")))
+                part = part.set_column(part.schema.get_field_index("ts"), part.schema.field("ts"), later)
             if i == 2:
-                import pyarrow as pa
-
                 part = pa.concat_tables([part, table.slice(0, 5)])
             pq.write_table(part, f"{out}/part-{i:05d}.parquet")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def source(data_dir):
     src = f"{data_dir}/odd"
     dst = tempfile.mkdtemp(prefix="stream-src-")
@@ -72,8 +78,7 @@ def test_stream_resumes_and_matches_batch(spark, source, name):
     src, folder = source
     stream_job, batch_job = STREAMS[name]
     settings = StreamSettings(max_files_per_trigger=1)
-    if name != "stream_sliding_word_counts":
-        stream_job(spark, folder, settings)  # first half, then stop
+    stream_job(spark, folder, settings)  # first half, then stop
     # a restart after the rest of the messages have landed
     _split_source(src, folder, PARTS)
     got = stream_job(spark, folder, settings)
@@ -101,12 +106,13 @@ def test_replayed_batch_publishes_identical_messages(spark, data_dir):
 def test_archive_lines(spark, data_dir):
     folder = f"{data_dir}/odd"
     got = catchup.stream_archive_messages(spark, folder, StreamSettings())
-    rows = {(r.topic, r.seq): r.line for r in got.collect()}
+    lines = got.collect()
+    rows = {(r.topic, r.seq): r.line for r in lines}
     table = pq.read_table(f"{folder}/cart_msgs.parquet").to_pylist()
     want = {("carts", r["seq"]): f"({r['key'] if r['key'] is not None else 'null'},"
             f"{r['value'] if r['value'] is not None else 'null'})" for r in table}
     assert {k: v for k, v in rows.items() if k[0] == "carts"} == want
-    assert len(rows) == len(set(rows))
+    assert len(lines) == len(rows)
 
 
 def test_compaction_then_later_log_batches(spark, data_dir, tmp_path):
