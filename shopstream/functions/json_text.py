@@ -1,9 +1,9 @@
 """Column expressions for reading JSON message text.
 
 Payload fields are read as text with ``from_json``; a JSON number becomes its
-text and an extra field is ignored. A declared ``_corrupt`` field receives the
-input when the text is not a JSON object (cut off, an array, a bare value), so
-a malformed message is told apart from one whose fields are merely missing.
+text and an extra field is ignored. ``from_json`` stops after the first value,
+so a text is parsed as the only item of a list that a closing field follows:
+text after the object, a second object or a cut-off end then break the whole.
 """
 
 from __future__ import annotations
@@ -16,21 +16,24 @@ from pyspark.sql import types as T
 PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON object text into ``schema`` (which declares ``_corrupt``)."""
-    return F.from_json(text, schema, PARSE_OPTIONS)
+def parse_text(text: Column, fields: T.StructType) -> Column:
+    """JSON text parsed as ``fields``, for ``only_object`` and ``fits``."""
+    whole = T.StructType(
+        [T.StructField("items", T.ArrayType(fields)), T.StructField("end", T.StringType()), T.StructField("_corrupt", T.StringType())]
+    )
+    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"end":1}')), whole, PARSE_OPTIONS)
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the parsed text was a JSON object."""
-    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+def only_object(parsed: Column) -> Column:
+    """The parsed object, or null unless the text is one JSON object and nothing else."""
+    return F.when((F.size(parsed["items"]) == 1) & parsed["end"].isNotNull(), F.get(parsed["items"], 0))
 
 
-def is_array_text(text: Column) -> Column:
-    """True when a field read as text holds a JSON array."""
-    return F.startswith(F.ltrim(text), F.lit("["))
+def fits(parsed: Column) -> Column:
+    """False when the text is no JSON or a field has another type than asked for (it is null then)."""
+    return parsed["_corrupt"].isNull()
 
 
-def array_items(text: Column) -> Column:
-    """The items of a JSON array field as JSON texts (objects re-serialised)."""
-    return F.from_json(text, T.ArrayType(T.StringType()))
+def has_type(value: Column, name: str) -> Column:
+    """Whether a variant holds a JSON value of type ``name`` (``ARRAY``, ``OBJECT``, ``VOID`` for null)."""
+    return F.coalesce(F.startswith(F.schema_of_variant(value), F.lit(name)), F.lit(False))

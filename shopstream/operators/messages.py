@@ -13,16 +13,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shopstream.functions.json_text import array_items, is_array_text, is_object, parse_object
+from shopstream.functions.json_text import fits, has_type, only_object, parse_text
 from shopstream.functions.scores import finite, parse_decimal, strip_blanks
 from shopstream.functions.timeparts import second_of
 from shopstream.sources import schemas
 
-# Fields read from each candidate item, as text.
-ITEM_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in ("simGdsId", "l4GdsGroupDd", "score")])
-
 CANDIDATE_FIELDS = ("cookieId", "memberId", "imei", "userType", "sublist")
 ORDER_FIELDS = ("memInCardNo", "generalGdsCode")
 CART_FIELDS = ("visitor_id", "general_cd")
@@ -62,37 +58,29 @@ def parse_candidate_messages(msgs: DataFrame) -> DataFrame:
     score) in message order. An item is good when it is an object with
     simGdsId, l4GdsGroupDd and a finite decimal score.
     """
-    # Fast path: one parse with the item list typed as objects. It fails for
-    # the rare message whose list holds a non-object item (or is no list, or
-    # is not JSON); only those are parsed again with the list as text and
-    # then item by item.
-    typed = parse_object(F.col("value"), schemas.CANDIDATE_MESSAGE_TYPED)
-    text = parse_object(F.col("value"), schemas.CANDIDATE_MESSAGE)
-    sub = text["sublist"]
-    per_item = F.transform(
-        array_items(sub),
-        lambda t: F.when(
-            is_object(parse_object(t, schemas.CANDIDATE_ITEM)),
-            parse_object(t, schemas.CANDIDATE_ITEM).dropFields("_corrupt"),
-        ),
+    # One parse with the item list typed as objects fits nearly every message.
+    # Only where it does not (an item that is no object, or no list at all) is
+    # the list parsed again, keeping the JSON type of each part.
+    msgs = msgs.select("seq", "ts", "value", parse_text(F.col("value"), schemas.CANDIDATE_MESSAGE).alias("typed"))
+    typed = F.col("typed")
+    msg = only_object(typed)
+    sub = only_object(parse_text(F.col("value"), schemas.CANDIDATE_SUBLIST))["sublist"]
+    items = F.transform(
+        F.try_variant_get(sub, "$", "array<variant>"),
+        lambda v: F.when(has_type(v, "OBJECT"), F.try_variant_get(v, "$", schemas.CANDIDATE_ITEM.simpleString())),
     )
-    j = F.when(
-        is_object(typed),
-        F.struct(
-            *[typed[f].alias(f) for f in CANDIDATE_FIELDS[:4]],
-            F.lit(True).alias("is_object"),
-            typed["sublist"].isNotNull().alias("has_sublist"),
-            F.lit(True).alias("is_array"),
-            typed["sublist"].alias("raw_items"),
-        ),
-    ).otherwise(
-        F.struct(
-            *[text[f].alias(f) for f in CANDIDATE_FIELDS[:4]],
-            is_object(text).alias("is_object"),
-            sub.isNotNull().alias("has_sublist"),
-            F.coalesce(is_array_text(sub), F.lit(False)).alias("is_array"),
-            F.coalesce(F.from_json(sub, T.ArrayType(ITEM_FIELDS)), per_item).alias("raw_items"),
+
+    def fields(has_sublist: Column, is_array: Column, raw_items: Column) -> Column:
+        return F.struct(
+            *[msg[f].alias(f) for f in CANDIDATE_FIELDS[:4]],
+            msg.isNotNull().alias("is_object"),
+            has_sublist.alias("has_sublist"),
+            is_array.alias("is_array"),
+            raw_items.alias("raw_items"),
         )
+
+    j = F.when(fits(typed), fields(msg["sublist"].isNotNull(), F.lit(True), msg["sublist"])).otherwise(
+        fields(sub.isNotNull() & ~has_type(sub, "VOID"), has_type(sub, "ARRAY"), items)
     )
     parsed = msgs.select("seq", "ts", "value", j.alias("j"))
     reason = (
@@ -243,10 +231,10 @@ def parse_order_messages(msgs: DataFrame) -> DataFrame:
     ``reason`` is malformed, missing_field or empty_field, or null when the
     line is usable. Unknown products are judged against the catalog later.
     """
-    j = parse_object(F.col("value"), schemas.ORDER_MESSAGE)
-    parsed = msgs.select("seq", "ts", "value", j.alias("j"))
+    parsed = msgs.select("seq", "ts", "value", parse_text(F.col("value"), schemas.ORDER_MESSAGE).alias("parsed"))
+    parsed = parsed.select("seq", "ts", "value", only_object(F.col("parsed")).alias("j"))
     reason = (
-        F.when(~is_object(F.col("j")), F.lit(MALFORMED))
+        F.when(F.col("j").isNull(), F.lit(MALFORMED))
         .when(_any_null(F.col("j"), ORDER_FIELDS), F.lit(MISSING_FIELD))
         .when((F.col("j.memInCardNo") == "") | (F.col("j.generalGdsCode") == ""), F.lit(EMPTY_FIELD))
     )
@@ -275,9 +263,9 @@ def parse_cart_messages(msgs: DataFrame) -> DataFrame:
 
     A visitor called "error" is an ordinary visitor; empty text is accepted.
     """
-    j = parse_object(F.col("value"), schemas.CART_MESSAGE)
-    parsed = msgs.select("seq", "ts", "value", j.alias("j"))
-    reason = F.when(~is_object(F.col("j")), F.lit(MALFORMED)).when(
+    parsed = msgs.select("seq", "ts", "value", parse_text(F.col("value"), schemas.CART_MESSAGE).alias("parsed"))
+    parsed = parsed.select("seq", "ts", "value", only_object(F.col("parsed")).alias("j"))
+    reason = F.when(F.col("j").isNull(), F.lit(MALFORMED)).when(
         _any_null(F.col("j"), CART_FIELDS), F.lit(MISSING_FIELD)
     )
     return parsed.select(

@@ -107,16 +107,13 @@ def exclusion_flags(enriched: DataFrame, seed_pairs: DataFrame, member_history:
 def exclusion_counts(flagged: DataFrame, variants: dict[str, tuple[tuple[str, ...], str]]) -> DataFrame:
     """Rows, keys and deliveries each variant removes, from one pass over
     ``exclusion_flags`` rows. ``variants`` maps a name to (gated types, match)."""
-    aggs = []
-    for name, (types, match) in variants.items():
-        hit = F.col("user_type").isin(*types) & F.col("bought" if match == EXACT else "bought_text")
-        aggs += [
-            F.count(F.when(hit, 1)).alias(f"{name}__n_removed"),
-            F.countDistinct(F.when(hit, F.col("rec_key"))).alias(f"{name}__n_keys"),
-            F.countDistinct(F.when(hit, F.col("seq"))).alias(f"{name}__n_messages"),
-        ]
-    wide = flagged.agg(*aggs)
-    stack = ", ".join(
-        f"'{name}', `{name}__n_removed`, `{name}__n_keys`, `{name}__n_messages`" for name in variants
+    hits = [
+        F.when(F.col("user_type").isin(*types) & F.col("bought" if match == EXACT else "bought_text"), F.lit(name))
+        for name, (types, match) in variants.items()
+    ]
+    removed = flagged.where("bought OR bought_text").select("rec_key", "seq", F.explode(F.array_compact(F.array(*hits))).alias("variant"))
+    counts = removed.groupBy("variant").agg(
+        F.count("*").alias("n_removed"), F.countDistinct("rec_key").alias("n_keys"), F.countDistinct("seq").alias("n_messages")
     )
-    return wide.selectExpr(f"stack({len(variants)}, {stack}) AS (variant, n_removed, n_keys, n_messages)")
+    names = flagged.sparkSession.createDataFrame([(name,) for name in variants], "variant string")
+    return names.join(counts, "variant", "left").na.fill(0)

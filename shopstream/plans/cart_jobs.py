@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import cart as cart_ops
 from shopstream.operators import messages as msg_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.outputs import stored
 from shopstream.plans.sql_parts import CART, CATALOG, with_parts
 
 
@@ -16,8 +17,13 @@ def cart_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_cart_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Each visitor's last three cart products, newest first, over all cart input."""
-    return cart_ops.recent_items(Inputs(spark, folder).cart())
+    """Each visitor's last three cart products, newest first, over all cart input.
+
+    Stores them as a snapshot, and the unusable cart messages with their reason.
+    """
+    inputs = Inputs(spark, folder)
+    stored(msg_ops.cart_rejects(inputs.messages("cart_msgs")).distinct(), "cart_rejects")
+    return stored(cart_ops.recent_items(inputs.cart()), "recent_cart_items")
 
 
 def cart_recent_per_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +39,7 @@ def cart_recent_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def republish_cart_events(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted cart events as clean keyed JSON messages, to re-drive the cart job from stored data."""
-    return msg_ops.encode_cart_events(Inputs(spark, folder).cart())
+    return stored(msg_ops.encode_cart_events(Inputs(spark, folder).cart()), "cart_events")
 
 
 # Reference SQL (DuckDB) stating what the queries above return.

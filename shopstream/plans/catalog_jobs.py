@@ -13,19 +13,18 @@ from shopstream.sources.schemas import WAREHOUSE_TABLES
 
 
 def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog rows (gds_cd, l4 group, l1 division, brand, category) from four tables."""
-    return Inputs(spark, folder).catalog()
+    """Catalog rows (gds_cd, l4 group, l1 division, brand, category) from four tables, as stored."""
+    return publish_catalog(spark, folder, "shopstream_catalog", job_dir(spark, "tables"))
 
 
 def publish_catalog(spark: SparkSession, folder: str, table_name: str, location: str) -> DataFrame:
     """Build the catalog and replace the stored catalog table in one step."""
-    return replace_table(spark, build_catalog(spark, folder), table_name, location, sort_within=["gds_cd"])
+    return replace_table(spark, Inputs(spark, folder).catalog(), table_name, location, sort_within=["gds_cd"])
 
 
 def catalog_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Store the catalog as a table, read it back and report its size."""
-    stored = publish_catalog(spark, folder, "shopstream_catalog", job_dir(spark, "tables"))
-    return cat_ops.catalog_summary(stored)
+    return cat_ops.catalog_summary(build_catalog(spark, folder))
 
 
 def product_category_lookup(spark: SparkSession, folder: str) -> DataFrame:

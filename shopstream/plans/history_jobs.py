@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import history as hist_ops
+from shopstream.operators import messages as msg_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.outputs import stored
 from shopstream.plans.sql_parts import CATALOG, ORDERS, SEED, with_parts
 from shopstream.sources.sinks import overwrite_partitions, replace_table
 
@@ -65,9 +67,9 @@ def history_resolve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """History log rows per (batch_start, member) that ordered."""
+    """History log rows per (batch_start, member) that ordered, as stored in the history log."""
     inputs = Inputs(spark, folder)
-    return hist_ops.merge_history(inputs.seed(), inputs.categorised_orders())
+    return stored(hist_ops.merge_history(inputs.seed(), inputs.categorised_orders()), "history_log")
 
 
 def write_history_log(log_rows: DataFrame, path: str) -> None:
@@ -91,9 +93,13 @@ def history_expiry(spark: SparkSession, folder: str, ttl_seconds: float = DEFAUL
 
 
 def update_purchase_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every member's history: seed plus the categories of all valid orders."""
+    """Every member's history: seed plus the categories of all valid orders.
+
+    Stores the history table and the unusable orders with their reason.
+    """
     inputs = Inputs(spark, folder)
-    return hist_ops.update_history(inputs.seed(), inputs.categorised_orders())
+    stored(msg_ops.order_rejects(inputs.messages("order_msgs"), inputs.product_categories()).distinct(), "order_rejects")
+    return stored(hist_ops.update_history(inputs.seed(), inputs.categorised_orders()), "purchase_history")
 
 
 def compact_history(seed: DataFrame, log: DataFrame) -> DataFrame:

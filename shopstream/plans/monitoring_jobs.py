@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import messages as msg_ops
 from shopstream.operators import monitoring as mon_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.outputs import stored
 from shopstream.plans.sql_parts import CART, CATALOG, ORDERS, with_parts
 from shopstream.sources.schemas import TOPIC_OF_TABLE
 
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every unusable delivery of the candidate, order and cart topics with its first reason."""
-    return Inputs(spark, folder).rejects()
+    return stored(Inputs(spark, folder).rejects(), "message_rejects")
 
 
 def batch_message_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from shopstream.functions.scores import DEFAULT_BOOST
 from shopstream.operators import enrich as enrich_ops
 from shopstream.operators import history as hist_ops
+from shopstream.operators import messages as msg_ops
 from shopstream.operators import purchase_filter as pf
 from shopstream.operators import scoring
 from shopstream.operators.monitoring import arrival_clock
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.outputs import stored
 from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, ORDERS, ROUND3, SEED, with_parts
 
 
@@ -51,9 +53,16 @@ def recommend(
     boost: float = DEFAULT_BOOST,
 ) -> DataFrame:
     """Recommendation messages (batch_start, key, value) over the stored topics."""
-    rows = filtered(Inputs(spark, folder), gated_types, match)
+    inputs = Inputs(spark, folder)
+    return publish(inputs, filtered(inputs, gated_types, match), boost)
+
+
+def publish(inputs: Inputs, rows: DataFrame, boost: float = DEFAULT_BOOST) -> DataFrame:
+    """Score ``rows`` and store the messages keyed by shopper, and the unusable candidate
+    messages with their reason; returns the stored recommendation messages."""
+    stored(msg_ops.candidate_rejects(inputs.messages("candidate_msgs")).distinct(), "candidate_rejects")
     lists = scoring.recommendation_lists(scoring.brand_scores(rows, boost))
-    return scoring.recommendation_messages(lists)
+    return stored(scoring.recommendation_messages(lists), "recommendations")
 
 
 def exclude_purchased(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,10 +154,11 @@ def recommend_with_live_history(spark: SparkSession, folder: str) -> DataFrame:
     seconds after ``b``; orders of the same second do not count yet.
     """
     inputs = Inputs(spark, folder)
-    history = hist_ops.first_order_batches(inputs.seed(), inputs.categorised_orders())
+    orders = stored(inputs.categorised_orders(), "order_log")
+    history = hist_ops.first_order_batches(inputs.seed(), orders)
     rows = scoring.with_batch(enriched(inputs))
     kept = pf.exclude_purchased(rows, history, ("1",))
-    return scoring.recommendation_messages(scoring.recommendation_lists(scoring.brand_scores(kept)))
+    return publish(inputs, kept)
 
 
 # Reference SQL (DuckDB) stating what the queries above return.

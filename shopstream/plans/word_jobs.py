@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import words as word_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.outputs import stored
 from shopstream.plans.sql_parts import WORDS, with_parts
 
 
@@ -16,7 +17,7 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over 10-minute windows sliding every 2 seconds, on the lines' own timestamps."""
-    return word_ops.sliding_counts(word_ops.words(lines(spark, folder)), "10 minutes", "2 seconds")
+    return stored(word_ops.sliding_counts(word_ops.words(lines(spark, folder)), "10 minutes", "2 seconds"), "sliding_word_counts")
 
 
 def word_counts_tumbling(spark: SparkSession, folder: str) -> DataFrame:

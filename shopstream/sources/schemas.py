@@ -56,49 +56,22 @@ TOPIC_OF_TABLE = {
 }
 
 # JSON payloads. Every leaf is read as text: a JSON number becomes its text.
-# The candidate item list is read as an array of JSON texts so that one item
-# that is not an object does not void the whole list.
+CANDIDATE_ITEM = T.StructType([T.StructField(f, S) for f in ("simGdsId", "l4GdsGroupDd", "score")])
 CANDIDATE_MESSAGE = T.StructType(
-    [
-        T.StructField("cookieId", S),
-        T.StructField("memberId", S),
-        T.StructField("imei", S),
-        T.StructField("userType", S),
-        T.StructField("sublist", S),
-        T.StructField("_corrupt", S),
-    ]
-)
-# The same message with its item list typed as objects: one parse when every
-# item is an object, which is the common case.
-CANDIDATE_MESSAGE_TYPED = T.StructType(
     [T.StructField(c, S) for c in ("cookieId", "memberId", "imei", "userType")]
-    + [
-        T.StructField(
-            "sublist",
-            T.ArrayType(T.StructType([T.StructField(f, S) for f in ("simGdsId", "l4GdsGroupDd", "score")])),
-        ),
-        T.StructField("_corrupt", S),
-    ]
-)
-CANDIDATE_ITEM = T.StructType(
-    [
-        T.StructField("simGdsId", S),
-        T.StructField("l4GdsGroupDd", S),
-        T.StructField("score", S),
-        T.StructField("_corrupt", S),
-    ]
+    + [T.StructField("sublist", T.ArrayType(CANDIDATE_ITEM))]
 )
+# The item list alone, with the JSON types of its parts.
+CANDIDATE_SUBLIST = T.StructType([T.StructField("sublist", T.VariantType())])
 ORDER_MESSAGE = T.StructType(
     [
         T.StructField("memInCardNo", S),
         T.StructField("generalGdsCode", S),
-        T.StructField("_corrupt", S),
     ]
 )
 CART_MESSAGE = T.StructType(
     [
         T.StructField("visitor_id", S),
         T.StructField("general_cd", S),
-        T.StructField("_corrupt", S),
     ]
 )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopstream.plans import candidate_jobs, cart_jobs, catalog_jobs, history_jobs, monitoring_jobs, recommender, word_jobs
+from shopstream.plans import candidate_jobs, cart_jobs, catalog_jobs, history_jobs, monitoring_jobs, outputs, recommender, word_jobs
 
 JOBS = {
     name: getattr(module, name)
@@ -39,7 +39,9 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_plan_has_no_pairing_or_row_udf(spark, data_dir, name):
+def test_plan_has_no_pairing_or_row_udf(spark, data_dir, name, monkeypatch):
+    for module in (outputs, catalog_jobs):  # look at the plan that is stored, not at a read of the table
+        monkeypatch.setattr(module, "replace_table", lambda spark, rows, *args, **kwargs: rows)
     text = plan_text(JOBS[name](spark, f"{data_dir}/sf0.001"))
     for op in FORBIDDEN:
         assert op not in text, f"{name} plans {op}"
