@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstream.llm.storage import partitions, read
+from shopstream.llm.storage import free_name, partitions, read
 from shopstream.llm.word_hashes import Words, text_slices
 
 WORDS = 20
@@ -137,14 +137,15 @@ def spans(docs: DataFrame) -> DataFrame:
 
 def _with_removed(docs: DataFrame, change: Callable[[pa.RecordBatch, Words, np.ndarray], pa.RecordBatch], schema) -> DataFrame:
     """``change`` applied to slices of ``docs`` with their words and whether each is to be removed."""
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_key": F.xxhash64("text")})
-    found = spans(keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), F.col("text").cast("string").alias("text")))
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
+    id_, key, listed = (free_name(docs, name) for name in ("id", "key", "spans"))
+    keyed = docs.withColumns({id_: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), key: F.xxhash64("text")})
+    found = spans(keyed.select(F.col(id_).alias("doc_id"), F.col(key).alias("text_key"), F.col("text").cast("string").alias("text")))
+    found = found.withColumnsRenamed({"doc_id": id_, "text_key": key, "spans": listed})
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             words = Words(part.column("text"))
-            lists = part.column("_spans")
+            lists = part.column(listed)
             flat = lists.flatten()
             text = np.repeat(np.arange(len(lists)), np.diff(np.concatenate([[0], np.cumsum([len(x) if x.is_valid else 0 for x in lists])])).astype(int))
             start, size = (flat.field(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in (0, 1))
@@ -154,7 +155,7 @@ def _with_removed(docs: DataFrame, change: Callable[[pa.RecordBatch, Words, np.n
             np.add.at(change_at, start + size + WORDS - 1, -1)
             yield change(part, words, np.cumsum(change_at[:-1]) > 0)
 
-    return keyed.join(found, ["_id", "_key"], "left").select(*docs.columns, "_spans").mapInArrow(run, schema)
+    return keyed.join(found, [id_, key], "left").select(*docs.columns, listed).mapInArrow(run, schema)
 
 
 def digests(docs: DataFrame) -> DataFrame:

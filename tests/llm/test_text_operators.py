@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.llm import license_scan, ngram_join, packing, personal_data, piece_encoding, quality_rules, repeated_passages
 
@@ -54,6 +55,16 @@ def test_empty_tables(empty):
         assert result.collect() == []
 
 
+def test_columns_with_names_used_inside_stay(docs):
+    names = ("id", "_id", "key", "spans", "component", "set_key", "class_id", "_later", "task", "ids")
+    wide = docs.select("*", *(F.concat(F.lit(name), F.col("kept")).alias(name) for name in names))
+    for stage in (quality_rules.keep_good, ngram_join.first_of_each_class, repeated_passages.without_repeats, personal_data.mask):
+        result = stage(wide)
+        assert result.columns == wide.columns
+        assert all(r[name] == (r.kept and name + r.kept) for r in result.collect() for name in names)
+    assert packing.pack(wide, packing.tokenizer_ranks()).count() == packing.pack(docs, packing.tokenizer_ranks()).count()
+
+
 def test_quality_counts(docs, rows):
     def expected(text):
         text = text or ""
