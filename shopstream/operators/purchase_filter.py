@@ -1,13 +1,12 @@
 """Leaving out candidate rows in a category the shopper already bought.
 
 Only rows of the gated user types are tested; other rows, rows with a null
-category and shoppers without history pass unchanged. Rows are split by
-gate first: ungated rows go straight to the output without joining or
-shuffling, and only gated rows meet the history in a ``left_anti`` join. The
-exact rule joins on (shopper, category), so a shopper key with a large share
-of the traffic is spread over its categories; adaptive execution splits a
-skewed partition that remains. Both branches read the same upstream shuffle
-output, which Spark reuses.
+category and shoppers without history pass unchanged. The exact rule is one
+join on (shopper, category) with the gate in its condition, so rows are
+enriched once and a shopper key with a large share of the traffic is spread
+over its categories. The text rule can join on the shopper alone; there, rows
+of other user types go straight to the output, so that a shared device doesn't
+gather in one task.
 """
 
 from __future__ import annotations
@@ -29,14 +28,10 @@ def exclude_purchased(
     history_pairs: DataFrame,
     gated_types: Sequence[str] = DEFAULT_GATED_TYPES,
     how: str = "left_anti",
-    split_by_gate: bool = True,
 ) -> DataFrame:
     """Drop gated rows whose (rec_key, catgroup3_id) is a bought pair.
 
     ``how="left_semi"`` returns the removed rows instead of the kept ones.
-    ``split_by_gate=False`` keeps one join over all rows (with the gate in its
-    condition), for streaming plans where a self-union would duplicate the
-    upstream state.
 
     ``history_pairs`` holds (member_id, catgroup3_id); it may also carry
     ``first_batch``, the second from which the pair counts (null: always), in
@@ -47,9 +42,7 @@ def exclude_purchased(
     cond = (enriched["rec_key"] == h["member_id"]) & (enriched["catgroup3_id"] == h["h_cat"])
     if "first_batch" in cols:
         cond = cond & (h["first_batch"].isNull() | (h["first_batch"] < enriched["batch_start"]))
-    if not split_by_gate:
-        return enriched.join(h, cond & enriched["user_type"].isin(*gated_types), how)
-    return _gated_join(enriched, h, cond, gated_types, how)
+    return enriched.join(h, cond & enriched["user_type"].isin(*gated_types), how)
 
 
 def _gated_join(enriched: DataFrame, history: DataFrame, cond, gated_types: Sequence[str], how: str) -> DataFrame:
