@@ -1,14 +1,15 @@
 """SentencePiece encoding with merge-dropout that a seed fixes, and decoding.
 
 A word is encoded by an agenda of merges: of all neighbours that form a piece, the
-best-scored pair is joined first, as in the library. With dropout, a merge on the agenda
-is skipped when the keyed hash of (seed, variant, word, place, piece) falls below the
-rate, so the same word comes out in varied pieces. The same seed gives the same pieces
-on every run and machine. A document has one of ``VARIANTS`` variants, by its id.
+best-scored pair is joined first, as in the library. With dropout, each merge whose turn
+comes is skipped at the given rate. Which ones follows from a hash of (seed, document,
+place of the word), so every occurrence of a word is cut anew, and the same seed gives the
+same pieces on every run and machine.
 
-The new words of many documents are encoded side by side in numpy, and their ids are
-kept for the next time; the cache is bounded. Long runs without a space go through a heap
-instead, in n log n steps.
+What follows from a word and its skipped merges doesn't depend on the hash and is kept in a
+tree: from a node, the number of merges until the next skip leads to another node. New
+nodes are worked out side by side in numpy; the tree is bounded. Long runs without a space
+go through a heap instead, in n log n steps.
 
 Decoding joins the pieces and gives the text back, whatever was skipped. This needs a
 model that keeps text as it is and spells unknown characters in bytes.
@@ -18,9 +19,9 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.llm.storage import read
-from shopstream.llm.word_hashes import text_slices
+from shopstream.llm.word_hashes import BASE, mix, text_slices
 from shopstream.llm.word_ids import WordIds
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
-VARIANTS = 2
 CACHED_WORDS = 500_000
+CACHED_NUMBERS = 24_000_000  # of four bytes, in the tree
 SPACE = "▁"  # stands for a space in pieces
+SWAPPED = str.maketrans(" ▁", "▁ ")  # the sign itself is in no piece, nor is a space
 SHORT = 40  # characters of a word that is encoded side by side with others
+FARTHEST = 3 * SHORT + 1  # more merges than come up in a short word
+STEP = np.uint64(0xD1342543DE82EF95)
 NEVER = np.int32(2**31 - 1)
 
 
@@ -81,101 +85,56 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ranks[at], NEVER)
 
+    def side_by_side(self, words: list[str], size: int, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of words of at most ``size`` known characters, how many each has, and how many merges came up.
 
-class Encoder:
-    """Encodes words, their white space in front, under one key."""
-
-    def __init__(self, model: PieceModel, key: int, dropout: float):
-        self.model, self.key, self.below = model, key, int(dropout * 2**32)
-
-    def encode(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as little-endian 32-bit numbers."""
-        out: list[bytes] = [b""] * len(words)
-        by_size: dict[int, list[int]] = {}
-        for n, word in enumerate(words):
-            by_size.setdefault((len(word) + 3) // 4 * 4, []).append(n)
-        for size, group in by_size.items():
-            for at in range(0, len(group), 10_000):
-                part = group[at : at + 10_000]
-                chosen = [words[n].replace(" ", SPACE) for n in part]
-                for n, ids in zip(part, self.side_by_side(chosen, size) if size <= SHORT else map(self.one, chosen)):
-                    out[n] = ids
-        for n, word in enumerate(words):
-            if SPACE in word:  # the sign itself is spelled in bytes
-                sign = np.array([self.model.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
-                out[n] = sign.join(self.one(part.replace(" ", SPACE)) if part else b"" for part in word.split(SPACE))
-        return out
-
-    def word_key(self, word: str) -> int:
-        return crc32(word.encode(), self.key)
-
-    def side_by_side(self, words: list[str], size: int) -> list[bytes]:
-        """Words of at most ``size`` characters, one merge of each at a time.
-
+        One merge of each word at a time. ``skips`` tells for each word and turn whether the merge is skipped.
         Flat arrays with a row of ``size`` places a word: ``ids`` has the piece that begins at a
         place, else -1; ``agenda`` the rank of its merge with the piece after it.
         """
-        model, end = self.model, len(words) * size  # one place more, for what lies outside
+        end = len(words) * size  # one place more, for what lies outside
         chars = np.array(words, f"<U{size}").view(np.uint32)
-        ids = np.append(np.where(chars > 0, model.char_ids[chars], -1), -1)
-        spelled = set(np.flatnonzero((ids[:-1] < 0) & (chars > 0)) // size) | {n for n, word in enumerate(words) if "\0" in word}
-        keys = np.fromiter(map(self.word_key, words), np.uint64, len(words))
+        ids = np.append(np.where(chars > 0, self.char_ids[chars], -1), -1)
         after, before = np.arange(1, end + 2), np.arange(-1, end)
         after[size - 1 :: size] = before[::size] = end
         after[end] = end
-        agenda = np.append(model.ranks(ids[:-1], ids[after[:-1]]), NEVER)
+        agenda = np.append(self.ranks(ids[:-1], ids[after[:-1]]), NEVER)
         table = agenda[:-1].reshape(len(words), size)
-        rows = np.arange(len(words))
+        rows, merges, turn = np.arange(len(words)), np.zeros(len(words), np.int64), 0
         while len(rows):
-            place = table[rows].argmin(1)
-            left = rows * size + place
+            left = rows * size + table[rows].argmin(1)
             rank = agenda[left]
             live = rank != NEVER
-            rows, place, left, rank = rows[live], place[live], left[live], rank[live]
+            rows, left, rank = rows[live], left[live], rank[live]
+            if not len(rows):
+                break
+            merges[rows] += 1
             agenda[left] = NEVER
-            if self.below:
-                joined = ~self.skips(keys[rows], place.astype(np.uint64), rank.astype(np.uint64))
-                left, rank = left[joined], rank[joined]
+            joined = ~skips[rows, turn]
+            left, rank, turn = left[joined], rank[joined], turn + 1
             right = after[left]
             third, first = after[right], before[left]
-            ids[left], ids[right], agenda[right] = model.id_of_rank[rank], -1, NEVER
+            ids[left], ids[right], agenda[right] = self.id_of_rank[rank], -1, NEVER
             after[left], before[third] = third, left
-            agenda[left] = model.ranks(ids[left], ids[third])
-            agenda[first] = model.ranks(ids[first], ids[left])
+            agenda[left] = self.ranks(ids[left], ids[third])
+            agenda[first] = self.ranks(ids[first], ids[left])
         ids = ids[:-1].reshape(len(words), size)
-        ends = 4 * np.cumsum((ids >= 0).sum(1))
-        flat = ids[ids >= 0].astype("<i4").tobytes()
-        out = [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-        for n in spelled:
-            out[n] = self.one(words[n])
-        return out
+        return ids[ids >= 0], (ids >= 0).sum(1), merges
 
-    def skips(self, key, place, rank):
-        """Whether the keyed hash drops a merge; for numpy arrays."""
-        x = (key + (place << np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + rank
-        x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        return x >> np.uint64(32) < np.uint64(self.below)
-
-    def skips_one(self, key: int, place: int, rank: int) -> bool:
-        """The same for single numbers."""
-        x = ((key + (place << 32)) * 0x9E3779B97F4A7C15 + rank) & 0xFFFFFFFFFFFFFFFF
-        x = ((x ^ (x >> 29)) * 0xBF58476D1CE4E5B9) & 0xFFFFFFFFFFFFFFFF
-        return x >> 32 < self.below
-
-    def one(self, word: str) -> bytes:
-        """A word of any length, with the agenda in a heap."""
-        ranks, ids, spelled = self.model.rank, self.model.ids, self.model.byte_ids
+    def one(self, word: str, skipped: np.ndarray) -> tuple[np.ndarray, int]:
+        """Ids of a word of any length, with the agenda in a heap, and how many merges came up; ``skipped`` are turns."""
+        ranks, skips, turn = self.rank, set(skipped.tolist()), -1
         parts: list[str | None] = list(word)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda = [(ranks[pair], i, pair) for i in range(len(parts) - 1) if (pair := word[i : i + 2]) in ranks]
         heapify(agenda)
-        key = self.word_key(word)
         while agenda:
             rank, i, pair = heappop(agenda)
             j = after[i]
             if parts[i] is None or j >= len(parts) or len(parts[i]) + len(parts[j]) != len(pair):
                 continue  # one of the two was joined to another part since
-            if self.below and self.skips_one(key, i, rank):
+            turn += 1
+            if turn in skips:
                 continue
             parts[i], parts[j] = pair, None
             after[i] = k = after[j]
@@ -185,42 +144,188 @@ class Encoder:
                     heappush(agenda, (ranks[joined], i, joined))
             if (h := before[i]) >= 0 and (joined := parts[h] + pair) in ranks:
                 heappush(agenda, (ranks[joined], h, joined))
-        return np.array([n for part in parts if part is not None for n in ((ids[part],) if part in ids else [spelled[b] for b in part.encode()])], "<i4").tobytes()
+        ids = [n for part in parts if part is not None for n in ((self.ids[part],) if part in self.ids else [self.byte_ids[b] for b in part.translate(SWAPPED).encode()])]
+        return np.array(ids, np.int32), turn + 1
+
+
+class Numbers:
+    """An array of 32-bit numbers, or rows of them, that grows at its end."""
+
+    def __init__(self, *width: int):
+        self.size, self.all = 0, np.zeros((1024, *width), np.int32)
+
+    def add(self, values: np.ndarray) -> int:
+        """Where the new values begin."""
+        start, self.size = self.size, self.size + len(values)
+        if self.size > len(self.all):
+            grown = np.zeros((2 * self.size, *self.all.shape[1:]), np.int32)
+            grown[:start] = self.all[:start]
+            self.all = grown
+        self.all[start : self.size] = values
+        return start
+
+
+class Skips:
+    """Draws the merges to skip: each is skipped at the rate ``dropout``, whatever happens to the others."""
+
+    def __init__(self, seed: int, dropout: float):
+        self.seed = mix(np.array([seed * BASE % 2**64], np.uint64))
+        keep = int((1 - dropout) * 2**63)
+        lasting = [keep]  # the chance that so many merges and one more go by without a skip
+        while len(lasting) < FARTHEST:
+            lasting.append(lasting[-1] * keep >> 63)
+        self.lasting = np.array(lasting[::-1], np.uint64)
+
+    def keys(self, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """A key for each word, given by its document and place there."""
+        return mix(docs.astype(np.uint64) + self.seed) + places.astype(np.uint64) * np.uint64(BASE)
+
+    def until_next(self, keys: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """Merges that go by before the next skip, after ``turns`` earlier draws; ``FARTHEST`` if that many do."""
+        drawn = mix(keys + turns.astype(np.uint64) * STEP) >> np.uint64(1)
+        return FARTHEST - np.searchsorted(self.lasting, drawn, side="right")
+
+    def of_word(self, key: np.uint64, length: int) -> np.ndarray:
+        """All merges to skip in a word of ``length`` characters, by their turn."""
+        most = 3 * length
+        gone = self.until_next(np.full(most, key), np.arange(most))
+        ends = np.cumsum(gone + (gone < FARTHEST))
+        return ends[gone < FARTHEST] - 1
+
+
+class Segmentations:
+    """A tree of the ways to cut words into pieces; a node is a word and the merges skipped in it, its root skips none.
+
+    The columns of ``nodes`` are the word, the parent, the turn of the last skipped merge, the number of merges
+    that come up after it, where their nodes begin in ``next``, and where the pieces begin in ``ids`` and how many they are.
+    """
+
+    WORD, PARENT, SKIPPED, LEFT, NEXT, IDS, SIZE = range(7)
+
+    def __init__(self, model: PieceModel):
+        self.model, self.characters = model, {c for c in model.ids if len(c) == 1}
+        self.words: list[str] = []
+        self.widths = Numbers()  # places that a word takes side by side; 0: it is encoded alone; -1: and not kept
+        self.nodes, self.next, self.ids = Numbers(7), Numbers(), Numbers()
+
+    def full(self) -> bool:
+        return len(self.words) > CACHED_WORDS or 7 * self.nodes.size + self.next.size + self.ids.size > CACHED_NUMBERS
+
+    def roots(self, words: list[str]) -> np.ndarray:
+        """Nodes of new words, their white space in front."""
+        words = [word.translate(SWAPPED) if SPACE in word else word.replace(" ", SPACE) for word in words]
+        widths = [-1 if len(word) > SHORT else (len(word) + 3) // 4 * 4 if self.characters.issuperset(word) else 0 for word in words]
+        first = self.widths.add(np.array(widths, np.int32))
+        self.words += words
+        none = np.full(len(words), -1)
+        return self.add(np.arange(first, first + len(words)), none, none)
+
+    def add(self, words: np.ndarray, parents: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        """New nodes, each with one more merge skipped than its parent; for roots, both are -1."""
+        new = np.zeros((len(words), 7), np.int64)
+        new[:, self.WORD], new[:, self.PARENT], new[:, self.SKIPPED] = words, parents, skipped
+        widths = self.widths.all[words]
+        for width in np.unique(widths).tolist():
+            group = np.flatnonzero(widths == width)
+            for at in range(0, len(group) if width >= 0 else 0, 10_000):
+                part = group[at : at + 10_000]
+                texts = [self.words[n] for n in words[part].tolist()]
+                ids, sizes, merges = self.model.side_by_side(texts, width, self.skips(new[part], 3 * width)) if width else self.alone(texts, self.skips(new[part], FARTHEST))
+                new[part, self.IDS] = self.ids.add(ids) + np.cumsum(sizes) - sizes
+                new[part, self.SIZE], new[part, self.LEFT] = sizes, merges - skipped[part] - 1
+        left = new[:, self.LEFT]
+        new[:, self.NEXT] = self.next.add(np.full(left.sum(), -1)) + np.cumsum(left) - left
+        return np.arange(len(new)) + self.nodes.add(new)
+
+    def skips(self, nodes: np.ndarray, turns: int) -> np.ndarray:
+        """Whether each node skips the merge of each turn."""
+        out = np.zeros((len(nodes), turns), bool)
+        rows = np.arange(len(nodes))
+        while len(rows := rows[(live := nodes[:, self.SKIPPED] >= 0)]):
+            nodes = nodes[live]
+            out[rows, nodes[:, self.SKIPPED]] = True
+            nodes = self.nodes.all[nodes[:, self.PARENT]]
+        return out
+
+    def alone(self, words: list[str], skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = [self.model.one(word, np.flatnonzero(row)) for word, row in zip(words, skips)]
+        return np.concatenate([ids for ids, _ in found]), np.array([len(ids) for ids, _ in found]), np.array([merges for _, merges in found])
+
+    def cut(self, nodes: np.ndarray, keys: np.ndarray, skips: Skips) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, given by their roots and keys, one after the other, and how many each has."""
+        nodes = nodes.astype(np.int64)
+        live, turn = np.arange(len(nodes)), 0
+        while len(live):
+            gone = skips.until_next(keys[live], np.array([turn]))
+            at = self.nodes.all[nodes[live]]
+            more = gone < at[:, self.LEFT]
+            live, at, gone, turn = live[more], at[more], gone[more], turn + 1
+            following = at[:, self.NEXT] + gone
+            unknown = np.flatnonzero(self.next.all[following] < 0)
+            if len(unknown):
+                new, first = np.unique(following[unknown], return_index=True)
+                first = unknown[first]
+                self.next.all[new] = self.add(at[first, self.WORD].astype(np.int64), nodes[live[first]], at[first, self.SKIPPED] + 1 + gone[first])
+            nodes[live] = self.next.all[following]
+        at = self.nodes.all[nodes]
+        begins, sizes = at[:, self.IDS].astype(np.int64), at[:, self.SIZE].astype(np.int64)
+        for n in np.flatnonzero(self.widths.all[at[:, self.WORD]] < 0).tolist():
+            word = self.words[at[n, self.WORD]]
+            ids, _ = self.model.one(word, skips.of_word(keys[n], len(word)))
+            begins[n], sizes[n] = self.ids.add(ids), len(ids)
+        ends = np.cumsum(sizes)
+        return self.ids.all[np.arange(sizes.sum()) + np.repeat(begins - ends + sizes, sizes)], sizes
+
+
+def split_numbers(values: np.ndarray) -> list[bytes]:
+    """Each number in four bytes."""
+    joined = values.astype("<u4").tobytes()
+    return [joined[at : at + 4] for at in range(0, len(joined), 4)]
 
 
 class Codec:
-    """Encodes and decodes texts; a text's variant chooses among the words' segmentations."""
+    """Encodes and decodes texts."""
 
-    def __init__(self, model: PieceModel, seed: int = SEED, dropout: float = DROPOUT, variants: int = VARIANTS):
-        self.model = model
-        self.variants = [WordIds(Encoder(model, crc32(f"{seed}:{v}".encode()), dropout).encode, CACHED_WORDS // variants, (10, 32)) for v in range(variants)]
+    def __init__(self, model: PieceModel, seed: int = SEED, dropout: float = DROPOUT):
+        self.model, self.skips = model, Skips(seed, dropout)
+        self.start()
 
-    def encode(self, texts: pa.Array, variant: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after the other, and where each begins and the last ends. Null and empty texts have none."""
+    def start(self) -> None:
+        self.known = Segmentations(self.model)
+        self.words = WordIds(lambda words: split_numbers(self.known.roots(words)), sys.maxsize, (10, 32))
+
+    def encode(self, texts: pa.Array, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and where each begins and the last ends. Null and empty texts have none.
+
+        ``docs`` are the texts' numbers, which choose the merges to skip together with the seed.
+        """
+        if self.known.full():
+            self.start()
         texts = pc.fill_null(texts, "")
-        return self.variants[variant].encode(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
+        roots, at = self.words.encode(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
+        counts = np.diff(at)
+        keys = self.skips.keys(np.repeat(docs, counts), np.arange(len(roots)) - np.repeat(at[:-1], counts))
+        ids, sizes = self.known.cut(roots, keys, self.skips)
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[at]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a whole encoding; the space that encoding puts in front is taken off."""
         return b"".join(map(self.model.bytes.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, model: bytes, seed: int = SEED, dropout: float = DROPOUT, variants: int = VARIANTS) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, seed: int = SEED, dropout: float = DROPOUT) -> DataFrame:
     """(doc_id, n_pieces, ids) of every row of ``docs`` (doc_id, text).
 
     ``model`` is the content of the model's file. A null text has null ids, an empty one none.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(PieceModel(model), seed, dropout, variants)
+        codec = Codec(PieceModel(model), seed, dropout)
         for part in text_slices(batches, "text", 4 << 20):
-            variant = pc.fill_null(part.column("doc_id"), 0).to_numpy() % variants
-            for v in range(variants):
-                own = part.filter(pa.array(variant == v))
-                ids, at = codec.encode(own.column("text"), v)
-                missing = own.column("text").is_null().to_numpy(zero_copy_only=False)
-                lists = pa.ListArray.from_arrays(pa.array(at, pa.int32(), mask=np.append(missing, False)), pa.array(ids.view("<i4")))
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), pa.array(np.diff(at), pa.int64(), mask=missing), lists], names=["doc_id", "n_pieces", "ids"])
+            ids, at = codec.encode(part.column("text"), pc.fill_null(part.column("doc_id"), 0).to_numpy())
+            missing = part.column("text").is_null().to_numpy(zero_copy_only=False)
+            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32(), mask=np.append(missing, False)), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(at), pa.int64(), mask=missing), lists], names=["doc_id", "n_pieces", "ids"])
 
     return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "CAST(text AS STRING) AS text").mapInArrow(run, "doc_id long, n_pieces long, ids array<int>")
 
@@ -229,7 +334,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, text) of every row of ``encoded`` (doc_id, ids), the opposite of ``encode``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(PieceModel(model), variants=1)
+        codec = Codec(PieceModel(model))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

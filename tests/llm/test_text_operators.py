@@ -196,9 +196,23 @@ def test_piece_encoding(docs, rows):
 
 
 def test_words_side_by_side_equal_words_alone():
-    encoder = piece_encoding.Encoder(piece_encoding.PieceModel(_model()), 7, 0.3)
-    words = [" there", "thing", "\nnew", " ñandú", "x" * 39, " " * 5 + "deep", "😀"]
-    assert encoder.encode(words) == [encoder.one(w.replace(" ", "▁")) for w in words]
+    model = piece_encoding.PieceModel(_model())
+    words = [" there", "thing", "\nnew", " ñandú", "x" * 39, " " * 5 + "deep", "😀", " a▁b", "end\0", " internationally"]
+    for dropout in (0, 0.3, 1):
+        known, skips = piece_encoding.Segmentations(model), piece_encoding.Skips(7, dropout)
+        keys = skips.keys(np.repeat(np.arange(50), len(words)), np.tile(np.arange(len(words)), 50))
+        ids, sizes = known.cut(np.tile(known.roots(words), 50), keys, skips)
+        alone = [model.one(w.translate(piece_encoding.SWAPPED), skips.of_word(key, len(w)))[0].tolist() for w, key in zip(words * 50, keys)]
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == alone
+
+
+def test_each_occurrence_of_a_word_is_cut_anew(spark):
+    texts = spark.createDataFrame([(n, "internationally " * 200) for n in range(4)], "doc_id long, text string")
+    pieces = {r.doc_id: r.ids for r in piece_encoding.encode(texts, _model()).collect()}
+    model = piece_encoding.PieceModel(_model())
+    cuts = {n: re.findall(rb"(?: [^ ]+)", b"|".join(model.bytes[i] for i in ids).replace(b"| ", b" ")) for n, ids in pieces.items()}
+    assert all(len(cut) == 200 and len(set(cut)) > 5 for cut in cuts.values())
+    assert len({tuple(cut) for cut in cuts.values()}) == 4
 
 
 def test_license_notices(docs, spark):
