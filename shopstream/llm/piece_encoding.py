@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstream.llm.storage import read
 from shopstream.llm.word_hashes import BASE, mix, text_slices
@@ -58,7 +59,7 @@ class PieceModel:
         self.ids = {model.id_to_piece(i): i for i in plain}
         if any(re.search(rf"[^{SPACE}\n][{SPACE}\n]", piece) for piece in self.ids) or len(self.byte_ids) < 256:
             raise ValueError("the model must spell unknown characters in bytes and have spaces and newlines only at the start of pieces")
-        self.bytes = [b""] * size
+        self.bytes = np.full(size, b"", object)
         for piece, i in self.ids.items():
             self.bytes[i] = piece.replace(SPACE, " ").encode()
         for byte, i in self.byte_ids.items():
@@ -308,13 +309,13 @@ class Codec:
         ids, sizes = self.known.cut(roots, keys, self.skips)
         return ids, np.concatenate([[0], np.cumsum(sizes)])[at]
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a whole encoding; the space that encoding puts in front is taken off."""
-        return b"".join(map(self.model.bytes.__getitem__, ids))[1:].decode("utf-8", "replace")
+        return b"".join(self.model.bytes[ids].tolist())[1:].decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, model: bytes, seed: int = SEED, dropout: float = DROPOUT) -> DataFrame:
-    """(doc_id, n_pieces, ids) of every row of ``docs`` (doc_id, text).
+def encode(docs: DataFrame, model: bytes, seed: int = SEED, dropout: float = DROPOUT, keep_text: bool = False) -> DataFrame:
+    """(doc_id, n_pieces, ids) of every row of ``docs`` (doc_id, text), and ``original``, the text, if it is to be kept.
 
     ``model`` is the content of the model's file. A null text has null ids, an empty one none.
     """
@@ -325,26 +326,29 @@ def encode(docs: DataFrame, model: bytes, seed: int = SEED, dropout: float = DRO
             ids, at = codec.encode(part.column("text"), pc.fill_null(part.column("doc_id"), 0).to_numpy())
             missing = part.column("text").is_null().to_numpy(zero_copy_only=False)
             lists = pa.ListArray.from_arrays(pa.array(at, pa.int32(), mask=np.append(missing, False)), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(at), pa.int64(), mask=missing), lists], names=["doc_id", "n_pieces", "ids"])
+            columns = {"doc_id": part.column("doc_id"), "n_pieces": pa.array(np.diff(at), pa.int64(), mask=missing), "ids": lists}
+            yield pa.RecordBatch.from_pydict(columns | ({"original": part.column("text")} if keep_text else {}))
 
-    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "CAST(text AS STRING) AS text").mapInArrow(run, "doc_id long, n_pieces long, ids array<int>")
+    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "CAST(text AS STRING) AS text").mapInArrow(run, "doc_id long, n_pieces long, ids array<int>" + ", original string" * keep_text)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, text) of every row of ``encoded`` (doc_id, ids), the opposite of ``encode``."""
+    """Every row of ``encoded`` with the ``text`` that its ``ids`` stand for, the opposite of ``encode``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(PieceModel(model))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [None if ids is None else codec.decode(ids) for ids in part.column("ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+                texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
 
 def documents_encoded(spark: SparkSession, folder: str) -> DataFrame:
-    """Pieces of every document, with a tenth of the merges skipped."""
+    """Pieces of every document, with a tenth of the merges skipped, and whether decoding them gave the text back unchanged."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as f:
-        return encode(read(spark, folder, "documents"), f.read())
+        model = f.read()
+    decoded = decode(encode(read(spark, folder, "documents"), model, keep_text=True), model)
+    return decoded.selectExpr("doc_id", "n_pieces", "ids", "text <=> original AS unchanged")

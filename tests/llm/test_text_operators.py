@@ -215,6 +215,12 @@ def test_each_occurrence_of_a_word_is_cut_anew(spark):
     assert len({tuple(cut) for cut in cuts.values()}) == 4
 
 
+def test_encoded_documents_are_decoded_again(docs, rows, spark, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = piece_encoding.documents_encoded(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and all(r.unchanged for r in found)
+
+
 def test_license_notices(docs, spark):
     assert [(r.doc_id, r.license) for r in license_scan.scan(docs).collect()] == [(16, "MIT")]
     filler = "some other words stand around it here and there "
