@@ -30,6 +30,7 @@ BREAK = "\0"  # a forced new line within running text
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())  # hold no tags
 UNSEEN = frozenset("head script style title template noscript iframe noembed noframes object svg math audio video canvas datalist".split())
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())  # anything else ends an open head
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())  # with a blank line before and after
 BLOCKS = APART | frozenset("html body address article aside center dd details dialog dir div dt fieldset figcaption footer form header hgroup legend li main menu nav search section summary tr td th caption thead tbody tfoot".split())
 
@@ -179,6 +180,8 @@ def text_of(html: str) -> str:
                 close_to(found)
 
     def add_text(start: int, end: int) -> None:
+        if stack[-1].tag == "head" and html[start:end].strip(" \t\n\r\f"):
+            close_to(len(stack) - 1)
         top = stack[-1]
         if start < end and not top.unseen:
             text = html[start:end].replace(BREAK, "")
@@ -202,6 +205,8 @@ def text_of(html: str) -> str:
                     depth -= 1
                 close_to(depth)
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            close_to(len(stack) - 1)
         if tag in IMPLIED_ENDS:
             close_nearest(*IMPLIED_ENDS[tag])
         if tag in BLOCKS or tag == "hr":

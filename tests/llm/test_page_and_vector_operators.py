@@ -14,6 +14,11 @@ def test_layout():
     assert html_text.text_of(page) == "Head & line\n\nOne two\nthree\n\nFour\n\n- a\n- b\n  3. x\n  4. y\n\nName       Size\nlong name  1\n\n a  b\n   c\n\ntail"
 
 
+def test_head_ends_where_it_is_left_open():
+    for rest in ("<p>Hello", "Hello", "<br>Hello", "<meta name=a><script>no</script>\n<b>Hello</b>", "<body>Hello"):
+        assert html_text.text_of(f"<html><head><title>T</title>{rest}").strip() == "Hello"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 5000 + "deep"), (4, "a < b <3 <"), (5, "</p></td><td>x</table>"), (None, "<p>y"), (1, None)]
     got = html_text.extract(spark.createDataFrame(rows, "page_id long, html string")).collect()
