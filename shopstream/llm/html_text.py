@@ -12,7 +12,7 @@ Pages are rendered one by one without a shuffle, in time linear in their length.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -29,7 +29,8 @@ BREAK = "\0"  # a forced new line within running text
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())  # hold no tags
-UNSEEN = frozenset("head script style title template noscript iframe noembed noframes object svg math audio video canvas datalist".split())
+UNSEEN = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas datalist".split())
+UNSEEN_IN_GRAPHICS = frozenset("desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())  # in svg and math
 IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())  # anything else ends an open head
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())  # with a blank line before and after
 BLOCKS = APART | frozenset("html body address article aside center dd details dialog dir div dt fieldset figcaption footer form header hgroup legend li main menu nav search section summary tr td th caption thead tbody tfoot".split())
@@ -45,6 +46,15 @@ IMPLIED_ENDS = {
     "option": (frozenset(("option",)), frozenset(("select",))),
     "body": (frozenset(("head",)), frozenset()),
 }
+# The start of a part of a table ends all that is open within the nearest of these, and goes there.
+PLACES = {
+    **dict.fromkeys(CELLS, ROW_GROUPS | {"tr", "table", "template"}),
+    "tr": ROW_GROUPS | {"table", "template"},
+    **dict.fromkeys(ROW_GROUPS | {"caption"}, frozenset(("table", "template"))),
+}
+# An end tag has no effect on what is open outside of the nearest of these.
+LIMITS = dict.fromkeys(PLACES, frozenset(("table", "template"))) | {"table": frozenset(("template",))} | dict.fromkeys(UNSEEN, frozenset())
+OTHER_LIMITS = CELLS | {"table", "caption", "template"}
 CLOSED_P = (frozenset(("p",)), frozenset(("td", "th", "table", "button", "caption")))
 
 
@@ -127,6 +137,7 @@ def ended(element: Element, parent: Element) -> None:
     if element.unseen:
         return
     if tag == "tr":
+        parent.parts.extend(part for part in parts if not isinstance(part, list))  # goes in front of the table
         parent.parts.append([cell for part in parts if isinstance(part, list) for cell in part])
     elif tag in CELLS:
         parent.parts.append([(laid_out(parts), min(1000, max(1, number(element.attributes.get("colspan"), 1))))])
@@ -152,6 +163,8 @@ def ended(element: Element, parent: Element) -> None:
         parent.parts.append(([line and f"    {line}" for line in laid_out(parts)], tag in APART))
     elif tag in BLOCKS:
         parent.parts.append((laid_out(parts), tag in APART and not (tag in ("ul", "ol") and parent.tag == "li")))
+    elif tag == "text":  # a label in a drawing
+        parent.parts.extend([" ", *parts, " "])
     else:
         parent.parts.extend(parts)
 
@@ -159,17 +172,21 @@ def ended(element: Element, parent: Element) -> None:
 def text_of(html: str) -> str:
     """The visible text of a page."""
     root = Element("", {}, None)
-    stack, opened = [root], Counter()
+    stack = [root]
+    opened: defaultdict[str, list[int]] = defaultdict(list)  # where elements of a tag are in the stack
 
     def close_to(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
-            opened[element.tag] -= 1
+            opened[element.tag].pop()
             ended(element, stack[-1])
 
+    def nearest(tags: frozenset[str]) -> int:
+        return max((opened[t][-1] for t in tags if opened[t]), default=0)
+
     def close_nearest(tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the outermost element of ``tags`` that is open within the nearest of ``within``."""
-        if any(opened[t] > 0 for t in tags):
+        if any(opened[t] for t in tags):
             found = None
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag in within:
@@ -199,16 +216,15 @@ def text_of(html: str) -> str:
         if ends:
             if tag == "br":
                 stack[-1].parts.append(BREAK)
-            elif opened[tag] > 0:
-                depth = len(stack) - 1
-                while stack[depth].tag != tag:
-                    depth -= 1
-                close_to(depth)
+            elif opened[tag] and opened[tag][-1] > nearest(LIMITS.get(tag, OTHER_LIMITS) - {tag}):
+                close_to(opened[tag][-1])
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
             close_to(len(stack) - 1)
         if tag in IMPLIED_ENDS:
             close_nearest(*IMPLIED_ENDS[tag])
+        if tag in PLACES and (depth := nearest(PLACES[tag])):
+            close_to(depth + 1)
         if tag in BLOCKS or tag == "hr":
             close_nearest(*CLOSED_P)
         if tag in VOID:
@@ -218,8 +234,13 @@ def text_of(html: str) -> str:
                 stack[-1].parts.append(([], False))
             continue
         own = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes.strip(" /") else {}
+        in_graphics = opened["svg"] or opened["math"]
+        if in_graphics and attributes.endswith("/"):
+            continue
+        opened[tag].append(len(stack))
         stack.append(Element(tag, own, stack[-1]))
-        opened[tag] += 1
+        if in_graphics and tag in UNSEEN_IN_GRAPHICS:
+            stack[-1].unseen = True
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.I).search(html, at)
             stop = end.start() if end else len(html)

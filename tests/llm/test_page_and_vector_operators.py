@@ -19,6 +19,15 @@ def test_head_ends_where_it_is_left_open():
         assert html_text.text_of(f"<html><head><title>T</title>{rest}").strip() == "Hello"
 
 
+def test_all_content_of_rows_and_drawings_is_kept():
+    assert html_text.text_of("<table><tr><form><td>text</td></form></tr></table>") == "text"
+    page = "<div><table><tr>first<td>a<td>b</tr><tr><div>second<td>long</td></div><td>d</tr></table></div>"
+    assert html_text.text_of(page) == "first\nsecond\na     b\nlong  d"
+    assert html_text.text_of("<table><tr><template><td>no</td></template><td>yes</table>") == "yes"
+    assert html_text.text_of("<noscript><table><tr><td>no</noscript>yes") == "yes"
+    assert html_text.text_of("<svg><title>no</title><defs/><text>A</text><text>B</text><desc>no</desc></svg> <math><mi>x</mi><mo>=</mo><mn>1</mn></math>") == "A B x=1"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 5000 + "deep"), (4, "a < b <3 <"), (5, "</p></td><td>x</table>"), (None, "<p>y"), (1, None)]
     got = html_text.extract(spark.createDataFrame(rows, "page_id long, html string")).collect()
