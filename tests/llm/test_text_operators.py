@@ -227,3 +227,16 @@ def test_license_notices(docs, spark):
     texts = [(n, filler * (n % 5) + " x" * (n % 7) + f" {text} " + filler) for n, (_, text) in enumerate(license_scan.NOTICES)]
     found = {(r.doc_id, r.license) for r in license_scan.scan(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert found == {(n, name) for n, (name, _) in enumerate(license_scan.NOTICES)}
+
+
+def test_headers_and_whole_texts_of_licences(spark):
+    conditions = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    end = "in the documentation and/or other materials provided with the distribution."
+    disclaimer = " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    header = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {}"
+    texts = {
+        header.format("", 3): "GPL-3.0", header.format("", 2) + " of the License": "GPL-2.0", header.format("Lesser ", 2.1): "LGPL-2.1", "Licensed under the MIT License": "MIT",
+        conditions + end + disclaimer: "BSD-2-Clause", conditions + end + " 3. Neither the name of the holder may be used." + disclaimer: "BSD-3-Clause", conditions: "BSD-2-Clause OR BSD-3-Clause",
+    }
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts.values()))
