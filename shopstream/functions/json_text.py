@@ -2,8 +2,9 @@
 
 Payload fields are read as text with ``from_json``; a JSON number becomes its
 text and an extra field is ignored. ``from_json`` stops after the first value,
-so a text is parsed as the only item of a list that a closing field follows:
-text after the object, a second object or a cut-off end then break the whole.
+so a text is parsed as the only item between two marks that hold its hash:
+text after the object, a second object, a cut-off end or brackets that close
+the list from inside then part the text from one of the marks.
 """
 
 from __future__ import annotations
@@ -12,21 +13,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Strict JSON: single quotes are not string delimiters.
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+# Strict JSON: single quotes are not string delimiters, and NaN is no number.
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def parse_text(text: Column, fields: T.StructType) -> Column:
     """JSON text parsed as ``fields``, for ``only_object`` and ``fits``."""
-    whole = T.StructType(
-        [T.StructField("items", T.ArrayType(fields)), T.StructField("end", T.StringType()), T.StructField("_corrupt", T.StringType())]
-    )
-    return F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"end":1}')), whole, PARSE_OPTIONS)
+    item = T.StructType([*fields.fields, T.StructField("_mark", T.StringType())])
+    whole = T.StructType([T.StructField("items", T.ArrayType(item)), T.StructField("_corrupt", T.StringType())])
+    mark = F.concat(F.lit('{"_mark":"'), _mark(text), F.lit('"}'))
+    return F.from_json(F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}")), whole, PARSE_OPTIONS)
 
 
-def only_object(parsed: Column) -> Column:
-    """The parsed object, or null unless the text is one JSON object and nothing else."""
-    return F.when((F.size(parsed["items"]) == 1) & parsed["end"].isNotNull(), F.get(parsed["items"], 0))
+def only_object(parsed: Column, text: Column) -> Column:
+    """The parsed object, or null unless ``text`` is one JSON object and nothing else."""
+    items = parsed["items"]
+    whole = (F.size(items) == 3) & (F.get(items, 0)["_mark"] == _mark(text)) & (F.get(items, 2)["_mark"] == _mark(text))
+    return F.when(whole, F.get(items, 1))
 
 
 def fits(parsed: Column) -> Column:

@@ -1,24 +1,19 @@
-"""Recent cart items per visitor and their catalog categories.
+"""Recent cart items per visitor, their catalog categories, and the products that go with them.
 
 "Recent" is arrival order (``seq``), newest first, repeats kept.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Functions of this module run in Python workers: ship them by value, so
-# executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shopstream.functions.timeparts import second_of
+from shopstream.operators.running import running_largest
+from shopstream.operators.scoring import best_row
 
 RECENT_ITEMS = 3
+SIMILAR_PRODUCTS = 7
 
 
 def recent_items(cart: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
@@ -37,78 +32,74 @@ def recent_items(cart: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
     return grouped.select("visitor_id", F.transform("recent", lambda r: r["gds_cd"]).alias("items"), "last_seq")
 
 
-def _per_second_top(cart: DataFrame, n: int) -> DataFrame:
+def recent_items_per_batch(cart: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
+    """Per (batch_start, visitor) with events: the last ``n`` items up to that second.
+
+    Each (visitor, second) is first cut to its own newest ``n`` rows, all that a later
+    second can need from it. An hour of one visitor is the most that a task holds at once.
+    """
     w = Window.partitionBy("visitor_id", "batch_start").orderBy(F.desc("seq"))
-    return (
-        cart.withColumn("batch_start", F.date_trunc("second", "ts"))
-        .withColumn("rn", F.row_number().over(w))
-        .where(F.col("rn") <= n)
-        .select("visitor_id", "batch_start", "seq", "gds_cd")
-    )
+    cart = cart.withColumn("batch_start", second_of(F.col("ts")))
+    tops = cart.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= n)
+    hour = F.floor(F.unix_seconds("batch_start") / 3600)
+    recent = running_largest(tops, "visitor_id", "batch_start", hour, F.struct("seq", "gds_cd"), n)
+    return recent.select("batch_start", "visitor_id", F.col("largest.gds_cd").alias("items"))
 
 
-RECENT_PER_BATCH = T.StructType(
-    [
-        T.StructField("batch_start", T.TimestampType()),
-        T.StructField("visitor_id", T.StringType()),
-        T.StructField("items", T.ArrayType(T.StringType())),
-    ]
-)
+def cart_lists(cart: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
+    """visitor_id, seq, items: at every cart event, the visitor's last ``n`` products in order of arrival."""
+    block = F.shiftright("seq", 16)
+    lists = running_largest(cart, "visitor_id", "seq", block, F.struct("seq", "gds_cd"), n)
+    return lists.select("visitor_id", "seq", F.col("largest.gds_cd").alias("items"))
 
 
-def _fold_recent(n: int):
-    """One ordered pass over a partition sorted by (visitor, second, seq).
+def similar_products(lists: DataFrame, n: int = SIMILAR_PRODUCTS) -> DataFrame:
+    """The ``n`` products that share most lists with each product, by the share of the lists that hold either.
 
-    Keeps the visitor's newest items so far and emits them each time the
-    (visitor, second) key changes; rows of a key may span Arrow batches.
+    gds_cd, rank, sim_gds_id, n_together, score. Ties in the score go to more shared lists, then the smaller id.
+    Lists are counted by product pair before anything is shuffled, so neither a busy visitor nor a popular
+    product gathers its lists in one task.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
-        recent: list[tuple[int, str]] = []
-        out_b: list = []
-        out_v: list = []
-        out_items: list = []
-
-        def emit() -> None:
-            nonlocal recent
-            recent = sorted(recent, reverse=True)[:n]
-            out_b.append(key[1])
-            out_v.append(key[0])
-            out_items.append([g for _, g in recent])
-
-        for pdf in batches:
-            rows = zip(pdf["visitor_id"].tolist(), pdf["batch_start"].tolist(), pdf["seq"].tolist(), pdf["gds_cd"].tolist())
-            for visitor, second, seq, gds in rows:
-                if key is not None and (visitor, second) != key:
-                    emit()
-                    if visitor != key[0]:
-                        recent = []
-                key = (visitor, second)
-                recent.append((seq, gds))
-            if out_b:
-                yield pd.DataFrame({"batch_start": out_b, "visitor_id": out_v, "items": out_items})
-                out_b, out_v, out_items = [], [], []
-        if key is not None:
-            emit()
-            yield pd.DataFrame({"batch_start": out_b, "visitor_id": out_v, "items": out_items})
-
-    return run
+    items = F.array_sort(F.array_distinct("items"))
+    pairs = "flatten(transform(items, (a, i) -> transform(slice(items, i + 1, size(items)), b -> struct(a AS a, b AS b))))"
+    counts = lists.select(items.alias("items")).select(F.inline(F.expr(pairs))).groupBy("a", "b").agg(F.count("*").alias("n"))
+    single = counts.where(F.col("a") == F.col("b"))
+    together = (
+        counts.where(F.col("a") != F.col("b"))
+        .join(single.select("a", F.col("n").alias("n_a")), "a")
+        .join(single.select("b", F.col("n").alias("n_b")), "b")
+        .withColumn("score", F.col("n") / (F.col("n_a") + F.col("n_b") - F.col("n")))
+    )
+    both = F.array(*[F.struct(F.col(x).alias("gds_cd"), F.col(y).alias("sim_gds_id")) for x, y in ("ab", "ba")])
+    order = Window.partitionBy("gds_cd").orderBy(F.desc("score"), F.desc("n_together"), "sim_gds_id")
+    directed = together.select(F.inline(both), F.col("n").alias("n_together"), "score")
+    return directed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        "gds_cd", "rank", "sim_gds_id", "n_together", "score"
+    )
 
 
-def recent_items_per_batch(cart: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
-    """Per (batch_start, visitor) with events: the last ``n`` items up to that second.
+def product_parts(similar: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What one of ``products`` (gds_cd) in a cart adds to each brand-category pair: gds_cd, catgroup3_id, brand_cd, n, part_best.
 
-    Each (visitor, second) is first cut to its own newest ``n`` rows (a partial
-    window-group limit before the shuffle), which is all a later second can
-    need from it. The running fold then makes one ordered pass per partition,
-    sorted by visitor and second, instead of a growing window frame or a
-    Python call per visitor. A visitor's input is bounded by its active
-    seconds times ``n``.
+    The product itself counts with a score of 1 and its similar products with theirs, once for every catalog row.
     """
-    tops = _per_second_top(cart, n)
-    ordered = tops.repartition("visitor_id").sortWithinPartitions("visitor_id", "batch_start", "seq")
-    return ordered.mapInPandas(_fold_recent(n), RECENT_PER_BATCH)
+    candidates = products.select("gds_cd", F.col("gds_cd").alias("sim_gds_id"), F.lit(1.0).alias("score")).unionByName(
+        similar.select("gds_cd", "sim_gds_id", "score")
+    )
+    rows = catalog.withColumnRenamed("gds_cd", "cat_gds_cd")
+    # Ties between catalog rows go to the merchandise groups.
+    best = best_row(F.lit(0), F.lit(0), F.lit(""))
+    return (
+        candidates.join(rows, F.col("sim_gds_id") == F.col("cat_gds_cd"))
+        .groupBy("gds_cd", "catgroup3_id", "brand_cd")
+        .agg(F.count("*").alias("n"), F.max(best).alias("part_best"))
+    )
+
+
+def cart_parts(recent: DataFrame, parts: DataFrame) -> DataFrame:
+    """Counts and best rows that each visitor's recent items add to brand-category pairs, for ``scoring.merge_parts``."""
+    items = recent.select(F.col("visitor_id").alias("rec_key"), F.explode("items").alias("gds_cd"))
+    return items.join(parts, "gds_cd").withColumn("batch_start", F.lit(None).cast("timestamp"))
 
 
 def item_categories(recent: DataFrame, product_categories: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstream.operators.running import running_union
+
 
 def split_categories(text: Column) -> Column:
     """Comma-separated category ids without empty items, kept byte for byte."""
@@ -92,18 +94,19 @@ def merge_history(seed: DataFrame, categorised: DataFrame) -> DataFrame:
 
     The list is the seed plus every category ordered in a batch up to and
     including this one, so rows only grow and re-merging a batch changes
-    nothing.
+    nothing. A category is carried from the batch that first adds it, hour by
+    hour, so a member with very many orders spreads over tasks.
     """
-    firsts = first_order_batches(seed, categorised)
-    batches = categorised.select(F.col("batch_start"), F.col("member_id").alias("b_member")).distinct()
-    joined = batches.join(
-        firsts,
-        (batches["b_member"] == firsts["member_id"])
-        & (firsts["first_batch"].isNull() | (firsts["first_batch"] <= batches["batch_start"])),
-        "inner",
+    new = (
+        first_order_batches(seed, categorised)
+        .groupBy("member_id", F.col("first_batch").alias("batch_start"))
+        .agg(F.collect_list("catgroup3_id").alias("new"))
     )
-    return joined.groupBy("batch_start", "member_id").agg(
-        join_sorted(F.collect_list("catgroup3_id")).alias("catentry3_id")
+    ordered = categorised.select("member_id", "batch_start").distinct().join(new, ["member_id", "batch_start"], "left")
+    rows = ordered.unionByName(new.where(F.col("batch_start").isNull()))
+    hour = F.floor(F.unix_seconds("batch_start") / 3600)
+    return running_union(rows, "member_id", "batch_start", hour, "new").select(
+        "batch_start", "member_id", join_sorted(F.col("so_far")).alias("catentry3_id")
     )
 
 

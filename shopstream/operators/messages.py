@@ -53,8 +53,8 @@ def user_key(user_type: Column, cookie_id: Column, member_id: Column, imei: Colu
 def parse_candidate_messages(msgs: DataFrame) -> DataFrame:
     """Parse candidate messages; one row per input row.
 
-    Columns: seq, ts, value, reason (null when accepted), rec_key, user_type
-    and items, an array of structs (pos, good, sim_gds_id, l4_gds_group_cd,
+    Columns: seq, ts, value, reason (null when accepted), rec_key, user_type,
+    cookie_id, member_id, device_id and items, an array of structs (pos, good, sim_gds_id, l4_gds_group_cd,
     score) in message order. An item is good when it is an object with
     simGdsId, l4GdsGroupDd and a finite decimal score.
     """
@@ -63,8 +63,8 @@ def parse_candidate_messages(msgs: DataFrame) -> DataFrame:
     # the list parsed again, keeping the JSON type of each part.
     msgs = msgs.select("seq", "ts", "value", parse_text(F.col("value"), schemas.CANDIDATE_MESSAGE).alias("typed"))
     typed = F.col("typed")
-    msg = only_object(typed)
-    sub = only_object(parse_text(F.col("value"), schemas.CANDIDATE_SUBLIST))["sublist"]
+    msg = only_object(typed, F.col("value"))
+    sub = only_object(parse_text(F.col("value"), schemas.CANDIDATE_SUBLIST), F.col("value"))["sublist"]
     items = F.transform(
         F.try_variant_get(sub, "$", "array<variant>"),
         lambda v: F.when(has_type(v, "OBJECT"), F.try_variant_get(v, "$", schemas.CANDIDATE_ITEM.simpleString())),
@@ -118,6 +118,9 @@ def parse_candidate_messages(msgs: DataFrame) -> DataFrame:
         reason.alias("reason"),
         user_key(F.col("j.userType"), F.col("j.cookieId"), F.col("j.memberId"), F.col("j.imei")).alias("rec_key"),
         F.col("j.userType").alias("user_type"),
+        F.col("j.cookieId").alias("cookie_id"),
+        F.col("j.memberId").alias("member_id"),
+        F.col("j.imei").alias("device_id"),
         F.when(reason.isNull(), F.transform(with_score, item)).alias("items"),
     )
 
@@ -200,6 +203,28 @@ def candidate_type_counts(msgs: DataFrame) -> DataFrame:
     )
 
 
+def member_links(msgs: DataFrame) -> DataFrame:
+    """The member card last seen with each web cookie and device, whatever the user type.
+
+    id_type ("cookie" or "device"), id, member_id, last_seen, n_members, n_messages. Of sightings at the same
+    time the one that arrived last counts. Sightings are first added up by member, so one
+    device with a large share of the traffic is not gathered in one task.
+    """
+    parsed = parse_candidate_messages(msgs)
+    ids = F.array(
+        F.struct(F.lit("cookie").alias("id_type"), F.col("cookie_id").alias("id")),
+        F.struct(F.lit("device").alias("id_type"), F.col("device_id").alias("id")),
+    )
+    usable = parsed["reason"].isNull() & (parsed["member_id"] != "")
+    links = parsed.select("seq", "ts", "member_id", F.inline(F.when(usable, F.filter(ids, lambda x: x["id"] != "")))).distinct()
+    members = links.groupBy("id_type", "id", "member_id").agg(F.max(F.struct("ts", "seq")).alias("last"), F.count("*").alias("n"))
+    return (
+        members.groupBy("id_type", "id")
+        .agg(F.max(F.struct("last", "member_id")).alias("link"), F.count("*").alias("n_members"), F.sum("n").alias("n_messages"))
+        .select("id_type", "id", "link.member_id", F.col("link.last.ts").alias("last_seen"), "n_members", "n_messages")
+    )
+
+
 def top_candidate_keys(candidates: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` shopper keys carrying the most candidate items, with their share.
 
@@ -232,7 +257,7 @@ def parse_order_messages(msgs: DataFrame) -> DataFrame:
     line is usable. Unknown products are judged against the catalog later.
     """
     parsed = msgs.select("seq", "ts", "value", parse_text(F.col("value"), schemas.ORDER_MESSAGE).alias("parsed"))
-    parsed = parsed.select("seq", "ts", "value", only_object(F.col("parsed")).alias("j"))
+    parsed = parsed.select("seq", "ts", "value", only_object(F.col("parsed"), F.col("value")).alias("j"))
     reason = (
         F.when(F.col("j").isNull(), F.lit(MALFORMED))
         .when(_any_null(F.col("j"), ORDER_FIELDS), F.lit(MISSING_FIELD))
@@ -264,7 +289,7 @@ def parse_cart_messages(msgs: DataFrame) -> DataFrame:
     A visitor called "error" is an ordinary visitor; empty text is accepted.
     """
     parsed = msgs.select("seq", "ts", "value", parse_text(F.col("value"), schemas.CART_MESSAGE).alias("parsed"))
-    parsed = parsed.select("seq", "ts", "value", only_object(F.col("parsed")).alias("j"))
+    parsed = parsed.select("seq", "ts", "value", only_object(F.col("parsed"), F.col("value")).alias("j"))
     reason = F.when(F.col("j").isNull(), F.lit(MALFORMED)).when(
         _any_null(F.col("j"), CART_FIELDS), F.lit(MISSING_FIELD)
     )

@@ -35,17 +35,22 @@ def with_batch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch_start", second_of(F.col("ts")))
 
 
-def _ranked_row() -> Column:
+def best_row(seq: Column, pos: Column, product: Column) -> Column:
     """A row as a struct whose maximum is the best row.
 
     The best row has the highest score; ties go to the larger seq, then pos,
     then l1 group (null lowest). ``max`` compares field by field.
     """
     return F.struct(
-        F.col("score").alias("best_score"), "seq", "pos", "l1_gds_group_cd", "sim_gds_id", "l4_gds_group_cd"
+        F.col("score").alias("best_score"), seq.alias("seq"), pos.alias("pos"), "l1_gds_group_cd",
+        product.alias("sim_gds_id"), "l4_gds_group_cd",
     )
 
 
+def _ranked_row() -> Column:
+    return best_row(F.col("seq"), F.col("pos"), F.col("sim_gds_id"))
+
+
 def brand_parts(rows: DataFrame) -> DataFrame:
     """Count and best row per (batch_start, rec_key, catgroup3_id, brand_cd) and user type.
 

@@ -65,6 +65,11 @@ def candidates_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_ops.unmatched_products(inputs.candidates(), inputs.catalog())
 
 
+def shopper_member_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The member card last seen with each web cookie and device, so that history serves shoppers who are not logged in."""
+    return msg_ops.member_links(Inputs(spark, folder).messages("candidate_msgs"))
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 
 CANDIDATES_FLATTEN_SQL = with_parts(CANDIDATE_ITEMS) + "\nSELECT * FROM candidates"
@@ -112,3 +117,14 @@ ENRICH_BY_GROUP_CHECK_SQL = with_parts(CANDIDATE_ITEMS, CATALOG) + """
 SELECT c.seq, c.pos, c.rec_key, c.sim_gds_id, c.score, c.l4_gds_group_cd, list(DISTINCT k.catgroup3_id) AS allowed
 FROM candidates c JOIN catalog k ON c.l4_gds_group_cd = k.l4_gds_group_cd
 GROUP BY ALL"""
+
+SHOPPER_MEMBER_LINKS_SQL = with_parts(CANDIDATE_ITEMS) + """,
+links AS (
+  SELECT seq, ts, json_extract_string(value, '$.memberId') AS member_id,
+         unnest([{'id_type': 'cookie', 'id': json_extract_string(value, '$.cookieId')},
+                 {'id_type': 'device', 'id': json_extract_string(value, '$.imei')}]) AS link
+  FROM cand_acc WHERE json_extract_string(value, '$.memberId') <> ''
+)
+SELECT link.id_type, link.id, arg_max(member_id, (ts, seq)) AS member_id, max(ts) AS last_seen,
+       count(DISTINCT member_id) AS n_members, count(*) AS n_messages
+FROM links WHERE link.id <> '' GROUP BY link.id_type, link.id"""

@@ -19,10 +19,11 @@ from shopstream.operators import history as hist_ops
 from shopstream.operators import messages as msg_ops
 from shopstream.operators import purchase_filter as pf
 from shopstream.operators import scoring
+from shopstream.operators.conversions import conversions
 from shopstream.operators.monitoring import arrival_clock
 from shopstream.plans.inputs import Inputs
 from shopstream.plans.outputs import stored
-from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, ORDERS, ROUND3, SEED, with_parts
+from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, MESSAGE_LIST, ORDERS, ROUND3, SEED, with_parts
 
 
 def enriched(inputs: Inputs) -> DataFrame:
@@ -161,6 +162,12 @@ def recommend_with_live_history(spark: SparkSession, folder: str) -> DataFrame:
     return publish(inputs, kept)
 
 
+def recommendation_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """By category, how many recommended brand-category pairs the same member ordered afterwards."""
+    inputs = Inputs(spark, folder)
+    return conversions(scoring.brand_scores(filtered(inputs)), inputs.orders(), inputs.catalog())
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 _ENRICHED = """,
 enriched AS (
@@ -244,13 +251,8 @@ SELECT batch_start, rec_key,
        CAST(count(*) AS INTEGER) AS n_pairs
 FROM scores GROUP BY batch_start, rec_key"""
 
-_MESSAGES = """
-SELECT batch_start, rec_key AS key,
-       json_object('recKey', rec_key, 'recLists',
-         to_json(list(json_object('brand_id', brand_cd, 'catgroup3_id', catgroup3_id,
-                                  'user_brandcat_score', CAST(user_brandcat_score AS VARCHAR),
-                                  'l1_gds_group_cd', l1_gds_group_cd, 'l4_gds_group_cd', l4_gds_group_cd)
-            ORDER BY user_brandcat_score DESC, catgroup3_id ASC NULLS FIRST, brand_cd ASC NULLS FIRST)))::VARCHAR AS value
+_MESSAGES = f"""
+SELECT batch_start, rec_key AS key, {MESSAGE_LIST} AS value
 FROM scores GROUP BY batch_start, rec_key"""
 
 RECOMMEND_BRAND_CATEGORIES_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED) + _ENRICHED + _BEST + _SCORES + _MESSAGES
@@ -313,3 +315,13 @@ RECOMMEND_PER_ARRIVAL_BATCH_SQL = (
     )
     + _SCORES + _MESSAGES
 )
+
+RECOMMENDATION_CONVERSIONS_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED, ORDERS) + _ENRICHED + _BEST + """
+SELECT b.catgroup3_id, count(*) AS n_recommended,
+       count_if(EXISTS (SELECT 1 FROM orders o WHERE o.member_id = b.rec_key AND o.batch_start > b.batch_start)) AS n_to_buyers,
+       count_if(EXISTS (SELECT 1 FROM orders o JOIN catalog k ON o.gds_cd = k.gds_cd WHERE o.member_id = b.rec_key
+                        AND o.batch_start > b.batch_start AND k.catgroup3_id = b.catgroup3_id)) AS n_category_ordered,
+       count_if(EXISTS (SELECT 1 FROM orders o JOIN catalog k ON o.gds_cd = k.gds_cd WHERE o.member_id = b.rec_key
+                        AND o.batch_start > b.batch_start AND k.catgroup3_id = b.catgroup3_id
+                        AND k.brand_cd = b.brand_cd)) AS n_pair_ordered
+FROM best b GROUP BY b.catgroup3_id"""

@@ -121,6 +121,14 @@ ROUND3 = r"""(CASE
   ELSE round(CAST(CAST(x AS VARCHAR) AS DECIMAL(38,24)), 6)::DOUBLE END)"""
 
 
+# A shopper's recommendation message, from the rows of one shopper in ``scores``.
+MESSAGE_LIST = """json_object('recKey', rec_key, 'recLists',
+         to_json(list(json_object('brand_id', brand_cd, 'catgroup3_id', catgroup3_id,
+                                  'user_brandcat_score', CAST(user_brandcat_score AS VARCHAR),
+                                  'l1_gds_group_cd', l1_gds_group_cd, 'l4_gds_group_cd', l4_gds_group_cd)
+            ORDER BY user_brandcat_score DESC, catgroup3_id ASC NULLS FIRST, brand_cd ASC NULLS FIRST)))::VARCHAR"""
+
+
 def with_parts(*parts: str) -> str:
     """A WITH clause made of the given fragments."""
     return "WITH " + ",".join(p.strip("\n") for p in parts)

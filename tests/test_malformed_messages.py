@@ -24,6 +24,7 @@ PARSERS = {
 def test_only_one_object_is_accepted(spark, topic):
     good = GOOD[topic]
     texts = [good, f"  {good}\n", f"{good}x", f"{good} {good}", f"{good},{good}", f"{good}]", f"[{good}]", good[:-1], "", "null", "5", None]
+    texts += ["NaN", good[:-1] + ',"x":NaN}', f'{good}],"x":[1', f'{good}],"x":[{good}', f'{good}],"items":[{good}', f'{good}]}}{{"items":[{good}']
     rows = PARSERS[topic](messages(spark, [(n, n, None, t) for n, t in enumerate(texts)])).collect()
     assert {r.seq: r.reason for r in rows} == {n: None if n < 2 else "malformed" for n in range(len(texts))}
 

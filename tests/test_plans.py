@@ -9,9 +9,9 @@ JOBS = {
     for module, names in [
         (candidate_jobs, ["candidates_flatten", "candidates_flatten_skip", "candidate_bad_items", "first_valid_item",
                           "candidate_type_counts", "candidates_enrich", "enrich_null_safe", "enrich_by_group",
-                          "candidates_unmatched", "top_candidate_keys"]),
+                          "candidates_unmatched", "top_candidate_keys", "shopper_member_links"]),
         (cart_jobs, ["cart_extract", "recent_cart_items", "cart_recent_per_batch", "cart_recent_categories",
-                     "republish_cart_events"]),
+                     "republish_cart_events", "similar_cart_products", "recent_cart_recommendations"]),
         (word_jobs, ["sliding_word_counts", "word_counts_tumbling", "word_counts_total"]),
         (catalog_jobs, ["build_catalog", "product_category_lookup", "catalog_multi_rows", "validate_catalog_sources",
                         "catalog_dropped_goods"]),
@@ -23,13 +23,11 @@ JOBS = {
                        "exclusion_counts", "brand_counts", "brand_best_item", "brand_scores", "recommendation_lists",
                        "recommend_brand_categories", "recommend_brand_categories_members",
                        "recommend_brand_categories_substring", "recommend_per_arrival_batch",
-                       "recommend_with_live_history"]),
+                       "recommend_with_live_history", "recommendation_conversions"]),
     ]
     for name in names
 }
 
-# The one job whose running fold is a pandas pass over ordered partitions.
-PANDAS_JOBS = {"cart_recent_per_batch"}
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -45,8 +43,7 @@ def test_plan_has_no_pairing_or_row_udf(spark, data_dir, name, monkeypatch):
     text = plan_text(JOBS[name](spark, f"{data_dir}/sf0.001"))
     for op in FORBIDDEN:
         assert op not in text, f"{name} plans {op}"
-    if name not in PANDAS_JOBS:
-        assert "Pandas" not in text and "ArrowEvalPython" not in text
+    assert "Pandas" not in text and "ArrowEvalPython" not in text
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):

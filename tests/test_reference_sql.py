@@ -12,6 +12,10 @@ CASES = {
     "candidates_enrich": (candidate_jobs.candidates_enrich, candidate_jobs.CANDIDATES_ENRICH_SQL),
     "candidates_unmatched": (candidate_jobs.candidates_unmatched, candidate_jobs.CANDIDATES_UNMATCHED_SQL),
     "top_candidate_keys": (candidate_jobs.top_candidate_keys, candidate_jobs.TOP_CANDIDATE_KEYS_SQL),
+    "shopper_member_links": (candidate_jobs.shopper_member_links, candidate_jobs.SHOPPER_MEMBER_LINKS_SQL),
+    "similar_cart_products": (cart_jobs.similar_cart_products, cart_jobs.SIMILAR_CART_PRODUCTS_SQL),
+    "recent_cart_recommendations": (cart_jobs.recent_cart_recommendations, cart_jobs.RECENT_CART_RECOMMENDATIONS_SQL),
+    "recommendation_conversions": (recommender.recommendation_conversions, recommender.RECOMMENDATION_CONVERSIONS_SQL),
     "build_catalog": (catalog_jobs.build_catalog, catalog_jobs.BUILD_CATALOG_SQL),
     "product_category_lookup": (catalog_jobs.product_category_lookup, catalog_jobs.PRODUCT_CATEGORY_LOOKUP_SQL),
     "catalog_multi_rows": (catalog_jobs.catalog_multi_rows, catalog_jobs.CATALOG_MULTI_ROWS_SQL),
