@@ -77,16 +77,18 @@ def first_order_batches(seed: DataFrame, categorised: DataFrame) -> DataFrame:
     """(member_id, catgroup3_id, first_batch): when a pair enters the history.
 
     ``first_batch`` is null for seed pairs (always present), else the first
-    second in which an order added the pair.
+    second in which an order added the pair. Rows of ``categorised`` without a
+    second count as seed pairs.
     """
-    pairs = seed.select("member_id", "catgroup3_id", F.lit(True).alias("in_seed"), F.lit(None).cast("timestamp").alias("b")).unionByName(
-        categorised.select("member_id", "catgroup3_id", F.lit(False).alias("in_seed"), F.col("batch_start").alias("b"))
-    )
-    return pairs.groupBy("member_id", "catgroup3_id").agg(
-        F.when(F.max(F.col("in_seed").cast("int")) == 1, F.lit(None).cast("timestamp"))
-        .otherwise(F.min("b"))
-        .alias("first_batch")
-    )
+    known = seed.select(F.lit(None).cast("timestamp").alias("batch_start"), "member_id", "catgroup3_id")
+    pairs = known.unionByName(categorised.select("batch_start", "member_id", "catgroup3_id"))
+    return first_purchases(pairs).withColumnRenamed("batch_start", "first_batch")
+
+
+def first_purchases(pairs: DataFrame) -> DataFrame:
+    """One row per pair of ``pairs`` (batch_start, member_id, catgroup3_id), with its first second; null comes before all."""
+    first = F.min(F.struct(F.col("batch_start").isNotNull(), "batch_start"))
+    return pairs.groupBy("member_id", "catgroup3_id").agg(first["batch_start"].alias("batch_start"))
 
 
 def merge_history(seed: DataFrame, categorised: DataFrame) -> DataFrame:
@@ -124,6 +126,28 @@ def update_history(seed: DataFrame, categorised_pairs: DataFrame) -> DataFrame:
     )
 
 
+def order_buckets(categorised_orders: DataFrame, ttl_seconds: float) -> DataFrame:
+    """Orders (member_id, ts, catgroup3_id) folded into time buckets as wide as ``ttl``: member_id, bucket, t_min, t_max, cats.
+
+    Two orders of a bucket are less than ttl apart, so a session break can only fall between buckets.
+    """
+    t = F.unix_micros("ts")
+    return categorised_orders.groupBy("member_id", F.floor(t / F.lit(_micros(ttl_seconds))).alias("bucket")).agg(
+        F.min(t).alias("t_min"), F.max(t).alias("t_max"), F.collect_set("catgroup3_id").alias("cats")
+    )
+
+
+def merge_buckets(buckets: DataFrame) -> DataFrame:
+    """One row for each member and bucket, from those of several batches."""
+    return buckets.groupBy("member_id", "bucket").agg(
+        F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"), F.array_distinct(F.flatten(F.collect_list("cats"))).alias("cats")
+    )
+
+
+def _micros(seconds: float) -> int:
+    return int(round(seconds * 1_000_000))
+
+
 def history_as_of(
     seed: DataFrame,
     categorised_orders: DataFrame,
@@ -135,17 +159,15 @@ def history_as_of(
     ``categorised_orders`` holds (member_id, ts, catgroup3_id) per valid order.
     A session is a maximal run of a member's orders less than ``ttl`` apart;
     its categories are live while ``as_of`` is less than ``ttl`` after its last
-    order. Orders are first folded into ttl-wide time buckets: two orders of a
-    bucket are less than ttl apart, so a session break can only fall between
-    buckets and the per-member ordering works on buckets, not on orders.
+    order. The per-member ordering works on time buckets, not on orders.
     """
-    ttl_us = int(round(ttl_seconds * 1_000_000))
-    orders = categorised_orders.where(F.col("ts") <= as_of).select(
-        "member_id", "catgroup3_id", F.unix_micros("ts").alias("t")
-    )
-    buckets = orders.groupBy("member_id", F.floor(F.col("t") / F.lit(ttl_us)).alias("bucket")).agg(
-        F.min("t").alias("t_min"), F.max("t").alias("t_max"), F.collect_set("catgroup3_id").alias("cats")
-    )
+    orders = categorised_orders.where(F.col("ts") <= as_of)
+    return history_from_buckets(seed, order_buckets(orders, ttl_seconds), as_of, ttl_seconds)
+
+
+def history_from_buckets(seed: DataFrame, buckets: DataFrame, as_of: Column, ttl_seconds: float) -> DataFrame:
+    """History as of ``as_of`` from the buckets of all orders up to then."""
+    ttl_us = _micros(ttl_seconds)
     w = Window.partitionBy("member_id").orderBy("bucket")
     gap = F.col("t_min") - F.lag("t_max").over(w)
     marked = buckets.withColumn("starts", gap.isNull() | (gap >= F.lit(ttl_us)))

@@ -147,7 +147,12 @@ def flatten_candidates(msgs: DataFrame, on_bad_item: str = TRUNCATE, dedupe: boo
     """
     # Rejected messages carry no item list, so they explode to nothing; no
     # filter is needed (a pushed-down filter would re-parse the JSON).
-    parsed = parse_candidate_messages(msgs).select("seq", "ts", "rec_key", "user_type", "items")
+    return usable_items(parse_candidate_messages(msgs), on_bad_item, dedupe)
+
+
+def usable_items(parsed: DataFrame, on_bad_item: str = TRUNCATE, dedupe: bool = True) -> DataFrame:
+    """``flatten_candidates`` from parsed messages."""
+    parsed = parsed.select("seq", "ts", "rec_key", "user_type", "items")
     if dedupe:
         # One row per delivery before exploding: the shuffle moves messages,
         # not items, and copies are exact so any one of them may stay.
@@ -275,9 +280,13 @@ def parse_order_messages(msgs: DataFrame) -> DataFrame:
 
 def extract_orders(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per accepted order delivery: seq, ts, batch_start, member_id, gds_cd."""
+    return usable_orders(parse_order_messages(msgs), dedupe)
+
+
+def usable_orders(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """``extract_orders`` from parsed messages."""
     rows = (
-        parse_order_messages(msgs)
-        .where(F.col("reason").isNull())
+        parsed.where(F.col("reason").isNull())
         .select("seq", "ts", second_of(F.col("ts")).alias("batch_start"), "member_id", "gds_cd")
     )
     return rows.distinct() if dedupe else rows
@@ -305,7 +314,12 @@ def parse_cart_messages(msgs: DataFrame) -> DataFrame:
 
 def extract_cart(msgs: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per accepted cart delivery: seq, ts, visitor_id, gds_cd."""
-    rows = parse_cart_messages(msgs).where(F.col("reason").isNull()).select("seq", "ts", "visitor_id", "gds_cd")
+    return usable_cart(parse_cart_messages(msgs), dedupe)
+
+
+def usable_cart(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """``extract_cart`` from parsed messages."""
+    rows = parsed.where(F.col("reason").isNull()).select("seq", "ts", "visitor_id", "gds_cd")
     return rows.distinct() if dedupe else rows
 
 
@@ -323,22 +337,23 @@ def encode_cart_events(cart: DataFrame) -> DataFrame:
 REJECT_COLUMNS = ("topic", "seq", "ts", "reason", "value")
 
 
+def rejects(parsed: DataFrame, topic: str) -> DataFrame:
+    """Parsed deliveries of ``topic`` that cannot be used, with their reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(F.lit(topic).alias("topic"), "seq", "ts", "reason", "value")
+
+
 def candidate_rejects(msgs: DataFrame) -> DataFrame:
     """Candidate deliveries that cannot be used, with their reason."""
-    parsed = parse_candidate_messages(msgs)
-    return parsed.where(F.col("reason").isNotNull()).select(
-        F.lit("candidates").alias("topic"), "seq", "ts", "reason", "value"
-    )
+    return rejects(parse_candidate_messages(msgs), "candidates")
 
 
-def order_reasons(msgs: DataFrame, product_categories: DataFrame) -> DataFrame:
-    """Every order row with its reject reason (null when usable), including
+def order_reasons(parsed: DataFrame, product_categories: DataFrame) -> DataFrame:
+    """Every parsed order row with its reject reason (null when usable), including
     lines whose product has no catalog category.
 
     ``product_categories`` is one row per product (gds_cd, catgroup3_id), so
     the lookup never multiplies rows.
     """
-    parsed = parse_order_messages(msgs)
     known = product_categories.where(F.col("catgroup3_id").isNotNull()).select(
         F.col("gds_cd").alias("known_gds_cd"), F.lit(True).alias("known")
     )
@@ -349,19 +364,12 @@ def order_reasons(msgs: DataFrame, product_categories: DataFrame) -> DataFrame:
 
 def order_rejects(msgs: DataFrame, product_categories: DataFrame) -> DataFrame:
     """Order rejects, including lines whose product has no catalog category."""
-    return (
-        order_reasons(msgs, product_categories)
-        .where(F.col("reason").isNotNull())
-        .select(F.lit("orders").alias("topic"), "seq", "ts", "reason", "value")
-    )
+    return rejects(order_reasons(parse_order_messages(msgs), product_categories), "orders")
 
 
 def cart_rejects(msgs: DataFrame) -> DataFrame:
     """Cart deliveries that cannot be used, with their reason."""
-    parsed = parse_cart_messages(msgs)
-    return parsed.where(F.col("reason").isNotNull()).select(
-        F.lit("carts").alias("topic"), "seq", "ts", "reason", "value"
-    )
+    return rejects(parse_cart_messages(msgs), "carts")
 
 
 def message_rejects(

@@ -64,6 +64,11 @@ def brand_parts(rows: DataFrame) -> DataFrame:
     )
 
 
+def fold_parts(parts: DataFrame) -> DataFrame:
+    """One row for each group and user type, from the parts of several batches."""
+    return parts.groupBy(*GROUP_COLUMNS, "user_type").agg(F.sum("n").alias("n"), F.max("part_best").alias("part_best"))
+
+
 def merge_parts(parts: DataFrame) -> DataFrame:
     """Count and best row per (batch_start, rec_key, catgroup3_id, brand_cd) over all ``parts``."""
     return (

@@ -39,6 +39,11 @@ def pane_counts(word_rows: DataFrame, slide: str = "2 seconds") -> DataFrame:
     return word_rows.groupBy(pane.alias("p"), "word").agg(F.count("*").alias("n"))
 
 
+def merge_panes(panes: DataFrame) -> DataFrame:
+    """One row per (p, word), from the pane counts of several batches."""
+    return panes.groupBy("p", "word").agg(F.sum("n").alias("n"))
+
+
 def sliding_counts(word_rows: DataFrame, length: str = "10 minutes", slide: str = "2 seconds") -> DataFrame:
     """Counts per (window, word) over epoch-aligned windows ``[start, start+length)``."""
     return window_counts(pane_counts(word_rows, slide), length, slide)

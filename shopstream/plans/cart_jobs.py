@@ -8,7 +8,7 @@ from shopstream.operators import cart as cart_ops
 from shopstream.operators import messages as msg_ops
 from shopstream.operators import scoring
 from shopstream.plans import catalog_jobs
-from shopstream.plans.inputs import Inputs
+from shopstream.plans.inputs import Inputs, kept
 from shopstream.plans.outputs import stored
 from shopstream.plans.sql_parts import CART, CATALOG, MESSAGE_LIST, ROUND3, with_parts
 
@@ -24,8 +24,9 @@ def recent_cart_items(spark: SparkSession, folder: str) -> DataFrame:
     Stores them as a snapshot, and the unusable cart messages with their reason.
     """
     inputs = Inputs(spark, folder)
-    stored(msg_ops.cart_rejects(inputs.messages("cart_msgs")).distinct(), "cart_rejects")
-    return stored(cart_ops.recent_items(inputs.cart()), "recent_cart_items")
+    with kept(inputs.parsed("cart_msgs")):
+        stored(inputs.cart_rejects(), "cart_rejects", folder)
+        return stored(cart_ops.recent_items(inputs.cart()), "recent_cart_items", folder)
 
 
 def cart_recent_per_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,19 +51,20 @@ def recent_cart_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     Stores the catalog, the unusable cart messages with their reason, and the messages (key, value) that it returns.
     """
     inputs = Inputs(spark, folder)
-    stored(msg_ops.cart_rejects(inputs.messages("cart_msgs")).distinct(), "cart_rejects")
     catalog = catalog_jobs.build_catalog(spark, folder)
-    cart = inputs.cart()
-    similar = cart_ops.similar_products(cart_ops.cart_lists(cart))
-    parts = cart_ops.product_parts(similar, cart.select("gds_cd").distinct(), catalog)
-    groups = scoring.merge_parts(cart_ops.cart_parts(cart_ops.recent_items(cart), parts))
-    lists = scoring.recommendation_lists(scoring.score_groups(groups))
-    return stored(scoring.recommendation_messages(lists).select("key", "value"), "cart_recommendations")
+    with kept(inputs.parsed("cart_msgs")):
+        stored(inputs.cart_rejects(), "cart_rejects", folder)
+        cart = inputs.cart()
+        similar = cart_ops.similar_products(cart_ops.cart_lists(cart))
+        parts = cart_ops.product_parts(similar, cart.select("gds_cd").distinct(), catalog)
+        groups = scoring.merge_parts(cart_ops.cart_parts(cart_ops.recent_items(cart), parts))
+        lists = scoring.recommendation_lists(scoring.score_groups(groups))
+        return stored(scoring.recommendation_messages(lists).select("key", "value"), "cart_recommendations", folder)
 
 
 def republish_cart_events(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted cart events as clean keyed JSON messages, to re-drive the cart job from stored data."""
-    return stored(msg_ops.encode_cart_events(Inputs(spark, folder).cart()), "cart_events")
+    return stored(msg_ops.encode_cart_events(Inputs(spark, folder).cart()), "cart_events", folder)
 
 
 # Reference SQL (DuckDB) stating what the queries above return.

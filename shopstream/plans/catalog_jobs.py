@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.operators import catalog as cat_ops
 from shopstream.plans.inputs import Inputs
+from shopstream.plans.outputs import table_name
 from shopstream.plans.sql_parts import CATALOG, with_parts
 from shopstream.session import job_dir
 from shopstream.sources.sinks import replace_table
@@ -14,7 +15,7 @@ from shopstream.sources.schemas import WAREHOUSE_TABLES
 
 def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows (gds_cd, l4 group, l1 division, brand, category) from four tables, as stored."""
-    return publish_catalog(spark, folder, "shopstream_catalog", job_dir(spark, "tables"))
+    return publish_catalog(spark, folder, table_name(spark, "catalog", folder), job_dir(spark, "tables"))
 
 
 def publish_catalog(spark: SparkSession, folder: str, table_name: str, location: str) -> DataFrame:

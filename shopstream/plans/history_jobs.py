@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.operators import history as hist_ops
-from shopstream.operators import messages as msg_ops
-from shopstream.plans.inputs import Inputs
-from shopstream.plans.outputs import stored
+from shopstream.operators import history_log
+from shopstream.plans.inputs import Inputs, kept
+from shopstream.plans.outputs import input_key, stored
 from shopstream.plans.sql_parts import CATALOG, ORDERS, SEED, with_parts
-from shopstream.sources.sinks import overwrite_partitions, replace_table
+from shopstream.session import job_dir
+from shopstream.sources.batch_log import BatchLog
+from shopstream.sources.sinks import replace_table
 
 # Quiet gap after which a member's live order history expires.
 DEFAULT_TTL_SECONDS = 1000.0
@@ -67,17 +69,23 @@ def history_resolve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """History log rows per (batch_start, member) that ordered, as stored in the history log."""
+    """History log rows per (batch_start, member) that ordered, as stored in the history log.
+
+    A batch's rows take the place of what an earlier run wrote for it; other batches stay.
+    """
     inputs = Inputs(spark, folder)
-    return stored(hist_ops.merge_history(inputs.seed(), inputs.categorised_orders()), "history_log")
+    log = history_log.merged_log(spark, job_dir(spark, "history_log", input_key(spark, folder)))
+    return commit_seconds(log, hist_ops.merge_history(inputs.seed(), inputs.categorised_orders()))
 
 
-def write_history_log(log_rows: DataFrame, path: str) -> None:
-    """Write history log rows, one folder per batch; a rewritten batch replaces
-    its own folder only."""
-    overwrite_partitions(
-        log_rows.withColumn("batch", F.unix_seconds("batch_start")), path, "batch"
-    )
+def commit_seconds(log: BatchLog, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` for the seconds from their first to their last ``batch_start``; returns what the log then holds for them."""
+    with kept(rows):
+        second = F.unix_seconds("batch_start")
+        low, high = rows.agg(F.min(second), F.max(second)).first()
+        if low is not None:
+            log.add(rows, low, high)
+    return log.read(near=[] if low is None else [(low, high)])
 
 
 def history_expiry(spark: SparkSession, folder: str, ttl_seconds: float = DEFAULT_TTL_SECONDS) -> DataFrame:
@@ -98,8 +106,9 @@ def update_purchase_history(spark: SparkSession, folder: str) -> DataFrame:
     Stores the history table and the unusable orders with their reason.
     """
     inputs = Inputs(spark, folder)
-    stored(msg_ops.order_rejects(inputs.messages("order_msgs"), inputs.product_categories()).distinct(), "order_rejects")
-    return stored(hist_ops.update_history(inputs.seed(), inputs.categorised_orders()), "purchase_history")
+    with kept(inputs.parsed("order_msgs"), inputs.product_categories()):
+        stored(inputs.order_rejects(), "order_rejects", folder)
+        return stored(hist_ops.update_history(inputs.seed(), inputs.categorised_orders()), "purchase_history", folder)
 
 
 def compact_history(seed: DataFrame, log: DataFrame) -> DataFrame:
@@ -123,30 +132,29 @@ def publish_purchase_history(spark: SparkSession, folder: str, table_name: str,
     )
 
 
-def compact_log(
-    spark: SparkSession,
-    seed: DataFrame,
-    log_path: str,
-    upto_batch: int,
-    table_name: str,
-    location: str,
-) -> DataFrame:
-    """Fold the seed and the log batches up to ``upto_batch`` into a new seed table.
+def commit_orders(inputs: Inputs) -> BatchLog:
+    """Commit all orders to the order log of this input, by second, and store the unusable ones with their reason."""
+    log = history_log.order_log(inputs.spark, job_dir(inputs.spark, "order_log", input_key(inputs.spark, inputs.folder)))
+    with kept(inputs.parsed("order_msgs"), inputs.product_categories()):
+        stored(inputs.order_rejects(), "order_rejects", inputs.folder)
+        commit_seconds(log, inputs.categorised_orders())
+    return log
 
-    The new seed replaces ``table_name`` in one step; log batches after
-    ``upto_batch`` keep applying on top of it (see ``history_after_compaction``),
-    so readers never see a gap or a double count.
-    """
-    log = spark.read.parquet(log_path).where(F.col("batch_id") <= upto_batch)
-    folded = hist_ops.update_history(hist_ops.seed_pairs(seed), log.select("member_id", "catgroup3_id"))
-    return replace_table(spark, folded, table_name, location, sort_within=["member_id"])
 
+def history_log_readback(spark: SparkSession, folder: str) -> DataFrame:
+    """The history as read from a compacted seed and the order batches after it.
 
-def history_after_compaction(spark: SparkSession, seed_table: str, log_path: str, after_batch: int) -> DataFrame:
-    """The history as readers see it: the compacted seed plus later log batches."""
-    seed = hist_ops.seed_pairs(spark.table(seed_table).select("member_id", "catentry3_id"))
-    later = spark.read.parquet(log_path).where(F.col("batch_id") > after_batch)
-    return hist_ops.update_history(seed, later.select("member_id", "catgroup3_id"))
+    The first half of the time that orders span is compacted with the warehouse history. ``n_later`` tells how
+    many of a member's categories only the later batches add.
+    """
+    inputs = Inputs(spark, folder)
+    log = commit_orders(inputs)
+    low, high = log.read().agg(F.min(F.unix_seconds("batch_start")), F.max(F.unix_seconds("batch_start"))).first()
+    cut = 0 if low is None else low + (high - low) // 2
+    later = log.read().where(F.unix_seconds("batch_start") > cut)
+    log.add(later, cut + 1, max(cut + 1, high or 0))
+    history_log.compact_orders(log, inputs.seed(), cut)
+    return history_log.read_back(log, cut)
 
 
 def compact_history_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,3 +248,18 @@ live AS (
 ),
 pairs AS (SELECT member_id, catgroup3_id FROM seed UNION SELECT member_id, catgroup3_id FROM live)
 SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentry3_id FROM pairs GROUP BY member_id"""
+
+HISTORY_LOG_READBACK_SQL = with_parts(ORDERS, CATALOG, SEED) + _CATEGORISED + """,
+cut AS (
+  SELECT make_timestamp(CAST(1000000 * floor((min(epoch(batch_start)) + max(epoch(batch_start))) / 2) AS BIGINT)) AS at FROM categorised
+),
+pairs AS (
+  SELECT member_id, catgroup3_id, min(later) AS later
+  FROM (SELECT member_id, catgroup3_id, 0 AS later FROM seed
+        UNION ALL
+        SELECT member_id, catgroup3_id, CAST(batch_start::TIMESTAMP > (SELECT at FROM cut) AS INTEGER) FROM categorised)
+  GROUP BY member_id, catgroup3_id
+)
+SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentry3_id,
+       CAST(count(*) AS INTEGER) AS n_categories, CAST(sum(later) AS INTEGER) AS n_later
+FROM pairs GROUP BY member_id"""

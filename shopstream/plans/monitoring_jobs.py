@@ -14,16 +14,16 @@ from shopstream.sources.schemas import TOPIC_OF_TABLE
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every unusable delivery of the candidate, order and cart topics with its first reason."""
-    return stored(Inputs(spark, folder).rejects(), "message_rejects")
+    return stored(Inputs(spark, folder).rejects(), "message_rejects", folder)
 
 
 def batch_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, deliveries and rejects per topic and second, one read per topic."""
     inputs = Inputs(spark, folder)
     parts = [
-        mon_ops.batch_counts("candidates", msg_ops.parse_candidate_messages(inputs.messages("candidate_msgs"))),
-        mon_ops.batch_counts("orders", msg_ops.order_reasons(inputs.messages("order_msgs"), inputs.product_categories())),
-        mon_ops.batch_counts("carts", msg_ops.parse_cart_messages(inputs.messages("cart_msgs"))),
+        mon_ops.batch_counts("candidates", inputs.parsed("candidate_msgs")),
+        mon_ops.batch_counts("orders", msg_ops.order_reasons(inputs.parsed("order_msgs"), inputs.product_categories())),
+        mon_ops.batch_counts("carts", inputs.parsed("cart_msgs")),
         mon_ops.batch_counts("lines", inputs.messages("text_lines")),
     ]
     out = parts[0]

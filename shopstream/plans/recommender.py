@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from shopstream.functions.scores import DEFAULT_BOOST
 from shopstream.operators import enrich as enrich_ops
 from shopstream.operators import history as hist_ops
-from shopstream.operators import messages as msg_ops
 from shopstream.operators import purchase_filter as pf
 from shopstream.operators import scoring
 from shopstream.operators.conversions import conversions
 from shopstream.operators.monitoring import arrival_clock
-from shopstream.plans.inputs import Inputs
+from shopstream.plans.history_jobs import commit_orders
+from shopstream.plans.inputs import Inputs, kept
 from shopstream.plans.outputs import stored
 from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, MESSAGE_LIST, ORDERS, ROUND3, SEED, with_parts
 
@@ -51,19 +51,21 @@ def recommend(
     folder: str,
     gated_types: Sequence[str] = pf.DEFAULT_GATED_TYPES,
     match: str = pf.EXACT,
+    name: str = "recommendations",
     boost: float = DEFAULT_BOOST,
 ) -> DataFrame:
     """Recommendation messages (batch_start, key, value) over the stored topics."""
     inputs = Inputs(spark, folder)
-    return publish(inputs, filtered(inputs, gated_types, match), boost)
+    return publish(inputs, filtered(inputs, gated_types, match), name, boost)
 
 
-def publish(inputs: Inputs, rows: DataFrame, boost: float = DEFAULT_BOOST) -> DataFrame:
-    """Score ``rows`` and store the messages keyed by shopper, and the unusable candidate
-    messages with their reason; returns the stored recommendation messages."""
-    stored(msg_ops.candidate_rejects(inputs.messages("candidate_msgs")).distinct(), "candidate_rejects")
-    lists = scoring.recommendation_lists(scoring.brand_scores(rows, boost))
-    return stored(scoring.recommendation_messages(lists), "recommendations")
+def publish(inputs: Inputs, rows: DataFrame, name: str, boost: float = DEFAULT_BOOST) -> DataFrame:
+    """Score ``rows`` and store the messages keyed by shopper as result ``name``, and the unusable
+    candidate messages with their reason; returns the stored recommendation messages."""
+    with kept(inputs.parsed("candidate_msgs")):
+        stored(inputs.candidate_rejects(), "candidate_rejects", inputs.folder)
+        lists = scoring.recommendation_lists(scoring.brand_scores(rows, boost))
+        return stored(scoring.recommendation_messages(lists), name, inputs.folder)
 
 
 def exclude_purchased(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,12 +120,12 @@ def recommend_brand_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_brand_categories_members(spark: SparkSession, folder: str) -> DataFrame:
     """Whole recommender with the purchase filter on members (user type "0")."""
-    return recommend(spark, folder, ("0",), pf.EXACT)
+    return recommend(spark, folder, ("0",), pf.EXACT, "recommendations_members")
 
 
 def recommend_brand_categories_substring(spark: SparkSession, folder: str) -> DataFrame:
     """Whole recommender with the literal text-containment purchase filter."""
-    return recommend(spark, folder, ("1",), pf.SUBSTRING)
+    return recommend(spark, folder, ("1",), pf.SUBSTRING, "recommendations_substring")
 
 
 def recommend_per_arrival_batch(
@@ -152,14 +154,14 @@ def recommend_with_live_history(spark: SparkSession, folder: str) -> DataFrame:
     """Recommender that also leaves out categories of orders from earlier seconds.
 
     A pair bought by an order in second ``b`` removes candidate rows of
-    seconds after ``b``; orders of the same second do not count yet.
+    seconds after ``b``; orders of the same second do not count yet. Orders are
+    committed to the order log by second, and the history is read from there.
     """
     inputs = Inputs(spark, folder)
-    orders = stored(inputs.categorised_orders(), "order_log")
-    history = hist_ops.first_order_batches(inputs.seed(), orders)
+    log = commit_orders(inputs)
+    history = hist_ops.first_order_batches(inputs.seed(), log.read())
     rows = scoring.with_batch(enriched(inputs))
-    kept = pf.exclude_purchased(rows, history, ("1",))
-    return publish(inputs, kept)
+    return publish(inputs, pf.exclude_purchased(rows, history, ("1",)), "recommendations_live_history")
 
 
 def recommendation_conversions(spark: SparkSession, folder: str) -> DataFrame:

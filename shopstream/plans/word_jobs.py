@@ -17,7 +17,7 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over 10-minute windows sliding every 2 seconds, on the lines' own timestamps."""
-    return stored(word_ops.sliding_counts(word_ops.words(lines(spark, folder)), "10 minutes", "2 seconds"), "sliding_word_counts")
+    return stored(word_ops.sliding_counts(word_ops.words(lines(spark, folder)), "10 minutes", "2 seconds"), "sliding_word_counts", folder)
 
 
 def word_counts_tumbling(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writers: replaceable tables, per-batch folders, message topics, text archives."""
+"""Writers: replaceable tables and message topics."""
 
 from __future__ import annotations
 
@@ -31,17 +31,6 @@ def replace_table(
     return spark.table(table_name)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_column: str) -> None:
-    """Write rows under ``path/<partition_column>=<value>``, replacing only the
-    partitions present in ``df`` (a replayed batch rewrites its own folder)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
-
-
 def publish_messages(df: DataFrame, path: str, kafka_servers: str | None = None, topic: str | None = None) -> None:
     """Publish ``key, value`` rows to a Kafka topic, or to a JSON folder when no
     brokers are given (each row keeps its key)."""

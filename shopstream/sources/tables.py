@@ -8,6 +8,7 @@ name: ``<folder>/<name>.parquet`` (a file or a folder of part files).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.sources import schemas
 
@@ -64,7 +65,7 @@ def read_message_stream(
     return reader.load(path)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -72,13 +73,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and host, as the file system names it."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.makeQualified(p).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file, on any file system Spark can read."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
@@ -91,9 +92,10 @@ def kafka_message_stream(
 ) -> DataFrame:
     """Read comma-separated Kafka topics into the message envelope.
 
-    ``seq`` identifies a delivery: the partition in the high bits and the
-    offset below, so one key (which stays in one partition) keeps its arrival
-    order. ``ts`` is the record timestamp. The rate cap is messages per
+    ``seq`` identifies a delivery: the place of its topic in ``topics``, the
+    partition and the offset, from high bits to low, so one key (which stays in
+    one partition) keeps its arrival order. A running job must therefore keep
+    the order of its topics; new ones go to the end. ``ts`` is the record timestamp. The rate cap is messages per
     trigger (rate times batch interval). Needs the Kafka connector on the
     classpath.
     """
@@ -106,9 +108,10 @@ def kafka_message_stream(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     raw = reader.load()
-    return raw.selectExpr(
-        "shiftleft(CAST(partition AS BIGINT), 42) + offset AS seq",
-        "timestamp AS ts",
-        "CAST(key AS STRING) AS key",
-        "CAST(value AS STRING) AS value",
+    place = F.array_position(F.array(*[F.lit(t.strip()) for t in topics.split(",")]), F.col("topic")) - 1
+    return raw.select(
+        (F.shiftleft(place, 56) + F.shiftleft(F.col("partition").cast("long"), 42) + F.col("offset")).alias("seq"),
+        F.col("timestamp").alias("ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
     )

@@ -39,65 +39,11 @@ def recent_items_update(n: int):
             latest.update(zip((int(x) for x in seqs), items))
         for pdf in chunks:
             latest.update(zip(pdf["seq"].tolist(), pdf["gds_cd"].tolist()))
-        top = heapq.nlargest(n, latest.items())
+            latest = dict(heapq.nlargest(n, latest.items()))  # a visitor's batch may be large
+        top = list(latest.items())
         seqs = [q for q, _ in top]
         items = [g for _, g in top]
         state.update((seqs, items))
         yield pd.DataFrame({"visitor_id": [key[0]], "items": [items], "last_seq": [seqs[0]]})
 
     return update
-
-
-# --- member sessions for expiring history ------------------------------------
-
-SESSION_STATE = T.StructType(
-    [
-        T.StructField("starts", T.ArrayType(L)),
-        T.StructField("ends", T.ArrayType(L)),
-        T.StructField("cats", T.ArrayType(T.ArrayType(S))),
-    ]
-)
-SESSION_OUTPUT = T.StructType(
-    [
-        T.StructField("member_id", S),
-        T.StructField("session_start_us", L),
-        T.StructField("last_order_us", L),
-        T.StructField("categories", T.ArrayType(S)),
-    ]
-)
-
-
-def session_update(ttl_us: int):
-    """Keep a member's order sessions (runs of orders less than ``ttl`` apart)
-    and emit its last session. Orders may arrive out of time order; sessions
-    are re-merged on each update.
-    """
-
-    def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        events = []
-        if state.exists:
-            starts, ends, cats = state.get
-            events += [(int(s), int(e), set(c)) for s, e, c in zip(starts, ends, cats)]
-        for pdf in chunks:
-            events += [(int(t), int(t), {c}) for t, c in zip(pdf["t"].tolist(), pdf["catgroup3_id"].tolist())]
-        events.sort(key=lambda x: (x[0], x[1]))
-        sessions: list[list] = []
-        for s, e, c in events:
-            if sessions and s - sessions[-1][1] < ttl_us:
-                last = sessions[-1]
-                last[1] = max(last[1], e)
-                last[2] |= c
-            else:
-                sessions.append([s, e, set(c)])
-        state.update(([x[0] for x in sessions], [x[1] for x in sessions], [sorted(x[2]) for x in sessions]))
-        last = sessions[-1]
-        yield pd.DataFrame(
-            {
-                "member_id": [key[0]],
-                "session_start_us": [last[0]],
-                "last_order_us": [last[1]],
-                "categories": [sorted(last[2])],
-            }
-        )
-
-    return update

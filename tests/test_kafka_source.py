@@ -4,6 +4,7 @@ import datetime
 from types import SimpleNamespace
 
 from shopstream.sources.tables import kafka_message_stream
+from shopstream.streaming.runner import StreamSettings, kafka_stream
 
 RECORDS = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 
@@ -29,12 +30,12 @@ class StandIn:
 def test_options_and_envelope(spark):
     at = datetime.datetime(2026, 3, 2, 10, 0, 1)
     # made-up records
-    rows = [(b"k", '{"a": "é"}'.encode(), "t", 0, 7, at), (None, b"", "t", 2, 7, at), (None, None, "t", 2, 8, at)]
+    rows = [(b"k", '{"a": "é"}'.encode(), "t", 0, 7, at), (None, b"", "t", 2, 7, at), (None, None, "t", 2, 8, at), (b"k", b"x", "u", 0, 7, at)]
     reader = StandIn(spark.createDataFrame(rows, RECORDS))
-    got = kafka_message_stream(SimpleNamespace(readStream=reader), "one:9092,two:9092", "t,u", max_offsets_per_trigger=1000)
+    got = kafka_stream(SimpleNamespace(readStream=reader), "one:9092,two:9092", "t,u", StreamSettings(max_offsets_per_trigger=1000))
     assert reader.source == "kafka"
     assert reader.options == {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "t,u", "startingOffsets": "earliest", "maxOffsetsPerTrigger": 1000}
-    assert [tuple(r) for r in got.collect()] == [(7, at, "k", '{"a": "é"}'), (2 * 2**42 + 7, at, None, ""), (2 * 2**42 + 8, at, None, None)]
+    assert [tuple(r) for r in got.collect()] == [(7, at, "k", '{"a": "é"}'), (2 * 2**42 + 7, at, None, ""), (2 * 2**42 + 8, at, None, None), (2**56 + 7, at, "k", "x")]
 
 
 def test_no_cap_unless_asked(spark):

@@ -17,7 +17,7 @@ JOBS = {
                         "catalog_dropped_goods"]),
         (history_jobs, ["orders_extract", "orders_distinct", "orders_categorise", "orders_unknown_products",
                         "member_categories", "member_category_goods", "history_seed_rows", "history_resolve",
-                        "history_merge", "history_expiry", "update_purchase_history", "compact_history_log"]),
+                        "history_expiry", "update_purchase_history", "compact_history_log"]),
         (monitoring_jobs, ["message_rejects", "batch_message_counts", "late_arrivals", "union_interactions"]),
         (recommender, ["exclude_purchased", "exclude_purchased_members", "exclude_purchased_substring",
                        "exclusion_counts", "brand_counts", "brand_best_item", "brand_scores", "recommendation_lists",

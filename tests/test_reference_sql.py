@@ -35,6 +35,7 @@ CASES = {
     "history_merge": (history_jobs.history_merge, history_jobs.HISTORY_MERGE_SQL),
     "update_purchase_history": (history_jobs.update_purchase_history, history_jobs.UPDATE_PURCHASE_HISTORY_SQL),
     "compact_history_log": (history_jobs.compact_history_log, history_jobs.COMPACT_HISTORY_LOG_SQL),
+    "history_log_readback": (history_jobs.history_log_readback, history_jobs.HISTORY_LOG_READBACK_SQL),
     "cart_extract": (cart_jobs.cart_extract, cart_jobs.CART_EXTRACT_SQL),
     "recent_cart_items": (cart_jobs.recent_cart_items, cart_jobs.RECENT_CART_ITEMS_SQL),
     "word_counts_tumbling": (word_jobs.word_counts_tumbling, word_jobs.WORD_COUNTS_TUMBLING_SQL),

@@ -4,6 +4,7 @@ import collections
 import os
 import tempfile
 
+from shopstream.operators import history_log
 from shopstream.plans import catalog_jobs, history_jobs
 from shopstream.sources.tables import read_message_stream, register_tables
 from shopstream.streaming.runner import StreamSettings, finish, start_console_preview
@@ -39,14 +40,13 @@ def test_history_table_round_trip(spark, data_dir):
     assert bag(stored) == bag(history_jobs.update_purchase_history(spark, f"{data_dir}/odd"))
 
 
-def test_history_log_rewrites_only_its_batches(spark, data_dir):
-    path = tempfile.mkdtemp(prefix="log-") + "/log"
+def test_history_log_replaces_only_the_batches_written(spark, data_dir):
+    log = history_log.merged_log(spark, tempfile.mkdtemp(prefix="log-"))
     rows = history_jobs.history_merge(spark, f"{data_dir}/odd")
-    history_jobs.write_history_log(rows, path)
-    one_batch = rows.orderBy("batch_start").limit(1)
-    history_jobs.write_history_log(one_batch, path)
-    back = spark.read.parquet(path).drop("batch")
-    assert bag(back) == bag(rows)
+    assert bag(history_jobs.commit_seconds(log, rows)) == bag(rows)
+    one = rows.orderBy("batch_start").limit(1)
+    assert bag(history_jobs.commit_seconds(log, one)) == bag(one.select("batch_start").join(rows, "batch_start").select(*rows.columns))
+    assert bag(log.read()) == bag(rows)
 
 
 def test_console_preview_runs(spark, data_dir):

@@ -1,4 +1,4 @@
-"""The streaming state functions merge out-of-order, repeated and chunked input."""
+"""The streaming state function merges out-of-order, repeated and chunked input."""
 
 import pandas as pd
 
@@ -36,24 +36,3 @@ def test_recent_items_merges_copies_and_batches():
     out = run(update, ("v",), [pd.DataFrame({"seq": [2], "gds_cd": ["b"]}), pd.DataFrame({"seq": [5, 3], "gds_cd": ["e", "c"]})], state)
     assert out["items"][0] == ["e", "c", "b"] and out["last_seq"][0] == 5
     assert state.value == ([5, 3, 2], ["e", "c", "b"])
-
-
-def test_sessions_merge_out_of_order_orders():
-    ttl = 1000 * 10**6
-    update = sf.session_update(ttl)
-    state = FakeState()
-    s = 10**6
-    out = run(update, ("m",), [pd.DataFrame({"t": [0, 1500 * s], "catgroup3_id": ["10", "30"]})], state)
-    assert (out.session_start_us[0], out.last_order_us[0], out.categories[0]) == (1500 * s, 1500 * s, ["30"])
-    # a late order at 800 s bridges the two sessions
-    out = run(update, ("m",), [pd.DataFrame({"t": [800 * s], "catgroup3_id": ["1"]})], state)
-    assert (out.session_start_us[0], out.last_order_us[0], out.categories[0]) == (0, 1500 * s, ["1", "10", "30"])
-
-
-def test_late_order_joins_old_sessions_under_a_long_ttl():
-    hour = 3600 * 10**6
-    update = sf.session_update(4 * hour)
-    state = FakeState()
-    run(update, ("m",), [pd.DataFrame({"t": [0, 7 * hour], "catgroup3_id": ["1", "2"]})], state)
-    out = run(update, ("m",), [pd.DataFrame({"t": [int(3.5 * hour)], "catgroup3_id": ["3"]})], state)
-    assert (out.session_start_us[0], out.categories[0]) == (0, ["1", "2", "3"])

@@ -13,7 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopstream.plans import cart_jobs, history_jobs, monitoring_jobs, recommender, word_jobs
+from shopstream.operators import history_log
 from shopstream.plans import candidate_jobs
+from shopstream.plans.inputs import Inputs
 from shopstream.streaming import catchup
 from shopstream.streaming.runner import StreamSettings
 from tests.compare import norm
@@ -115,23 +117,16 @@ def test_archive_lines(spark, data_dir):
     assert len(lines) == len(rows)
 
 
-def test_compaction_then_later_log_batches(spark, data_dir, tmp_path):
-    from shopstream.operators import history as hist_ops
-    from shopstream.plans.history_jobs import compact_log, history_after_compaction
-    from shopstream.plans.inputs import Inputs
-
-    src = f"{data_dir}/odd"
-    folder = tempfile.mkdtemp(prefix="stream-compact-")
-    for t in WAREHOUSE:
-        shutil.copy(f"{src}/{t}.parquet", f"{folder}/{t}.parquet")
+def test_compaction_at_any_batch_composes_with_later_ones(spark, source):
+    src, folder = source
     _split_source(src, folder, PARTS)
-    settings = StreamSettings(max_files_per_trigger=1)
-    full = bag(catchup.stream_purchase_history(spark, folder, settings))
-    log = f"{catchup.job_root(spark, 'purchase_history', folder)}/log"
-    batches = sorted(r.batch_id for r in spark.read.parquet(log).select("batch_id").distinct().collect())
-    middle = batches[len(batches) // 2]
-    seed = Inputs(spark, folder).table("member_history")
-    compact_log(spark, seed, log, middle, "compacted_seed_test", str(tmp_path))
-    after = history_after_compaction(spark, "compacted_seed_test", log, middle)
-    assert bag(after) == full
-    assert hist_ops.seed_pairs(spark.table("compacted_seed_test")).count() > 0
+    full = bag(catchup.stream_purchase_history(spark, folder, StreamSettings(max_files_per_trigger=1)))
+    log = history_log.order_log(spark, f"{catchup.job_root(spark, 'purchase_history', folder)}/log")
+    assert log.last_batch() == PARTS - 1
+    replay, seed = log.read(first=2, last=2), Inputs(spark, folder).seed()
+    for cut in (0, 1, 1):
+        history_log.compact_orders(log, seed, cut)
+        log.add(replay, 2)
+        back = history_log.read_back(log, cut)
+        assert bag(back.drop("n_later")) == full
+        assert back.where("n_later > 0").count() > 0
