@@ -251,13 +251,13 @@ SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentr
 
 HISTORY_LOG_READBACK_SQL = with_parts(ORDERS, CATALOG, SEED) + _CATEGORISED + """,
 cut AS (
-  SELECT make_timestamp(CAST(1000000 * floor((min(epoch(batch_start)) + max(epoch(batch_start))) / 2) AS BIGINT)) AS at FROM categorised
+  SELECT make_timestamp(CAST(1000000 * floor((min(epoch(batch_start)) + max(epoch(batch_start))) / 2) AS BIGINT)) AS last_second FROM categorised
 ),
 pairs AS (
   SELECT member_id, catgroup3_id, min(later) AS later
   FROM (SELECT member_id, catgroup3_id, 0 AS later FROM seed
         UNION ALL
-        SELECT member_id, catgroup3_id, CAST(batch_start::TIMESTAMP > (SELECT at FROM cut) AS INTEGER) FROM categorised)
+        SELECT member_id, catgroup3_id, CAST(batch_start::TIMESTAMP > (SELECT last_second FROM cut) AS INTEGER) FROM categorised)
   GROUP BY member_id, catgroup3_id
 )
 SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentry3_id,
