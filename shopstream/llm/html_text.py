@@ -6,12 +6,14 @@ parent, so depth costs no recursion: paragraphs are set apart by blank lines, li
 a dash or their number and hang below it, table cells stand in aligned columns, and
 preformatted text keeps its lines.
 
-Pages are rendered one by one without a shuffle, in time linear in their length.
+Pages are rendered one by one without a shuffle. Tags are read in time linear in a page's length; laying out
+takes the lines of a block once for every block around it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
@@ -21,12 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.llm.storage import read
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.S)
-ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+# Quotes count only where a value begins. A tag that is never closed takes the rest of the page, as in browsers.
+VALUE = r"""=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+))?+"""
+TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|{VALUE.replace("([", "(?:[")})*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
+ATTRIBUTE = re.compile(rf"""([^\s=/>]++)(?:\s*+{VALUE})?+""")
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
+MOST_COLUMNS = 1000  # that a cell spans, and that are kept free below one
 BREAK = "\0"  # a forced new line within running text
 
+BUTTONS = frozenset("submit reset button".split())  # inputs that show their value
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())  # hold no tags
 UNSEEN = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas datalist".split())
@@ -61,16 +68,27 @@ CLOSED_P = (frozenset(("p",)), frozenset(("td", "th", "table", "button", "captio
 class Element:
     """An open element. ``parts`` are strings of running text, and finished blocks: (lines, apart) or, in tables, lists of cells."""
 
-    __slots__ = ("tag", "attributes", "unseen", "kept", "parts", "count")
+    __slots__ = ("tag", "attributes", "unseen", "hidden", "kept", "parts", "count")
 
     def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None):
         self.tag, self.attributes = tag, attributes
-        self.unseen = tag in UNSEEN or "hidden" in attributes or bool(UNSEEN_STYLE.search(attributes.get("style", ""))) or (parent is not None and parent.unseen)
+        style = attributes.get("style", "")
+        self.unseen = tag in UNSEEN or "hidden" in attributes or bool(NO_DISPLAY.search(style)) or (parent is not None and parent.unseen)
+        # What is made invisible keeps its place, and elements within it can be visible again.
+        visibility = VISIBILITY.search(style)
+        self.hidden = visibility[1].lower() != "visible" if visibility else parent is not None and parent.hidden
         self.kept = tag in ("pre", "textarea") or (parent is not None and parent.kept)
         self.parts: list = []
         self.count = number(attributes.get("start"), 1) if tag == "ol" else 0
 
 
+def attributes_of(text: str) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(text) if text.strip(" /") else ():
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    return found
+
+
 def number(text: str | None, default: int) -> int:
     return int(text) if text and re.fullmatch(r"\s*-?[0-9]{1,9}\s*", text) else default
 
@@ -108,8 +126,28 @@ def laid_out(parts: list) -> list[str]:
     return lines
 
 
-def table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Rows of cells (lines, columns spanned) in aligned columns, two spaces apart."""
+def placed(rows: list[list[tuple[list[str], int, int]]]) -> list[list[tuple[list[str], int]]]:
+    """Rows of cells (lines, columns spanned, rows spanned), with empty cells where one from above reaches down."""
+    out = []
+    taken: dict[int, int] = {}  # column: first row that is free again
+    for n, row in enumerate(rows):
+        cells: list[tuple[list[str], int]] = []
+        column = 0
+        for lines, span, down in row:
+            while taken.get(column, 0) > n:
+                cells.append(([], 1))
+                column += 1
+            cells.append((lines, span))
+            if down > 1:
+                taken |= dict.fromkeys(range(column, min(column + span, MOST_COLUMNS)), n + down)
+            column += span
+        out.append(cells)
+    return out
+
+
+def table_lines(spanning: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Rows of cells (lines, columns spanned, rows spanned) in aligned columns, two spaces apart."""
+    rows = placed(spanning)
     widths: dict[int, int] = {}
     for row in rows:
         column = 0
@@ -140,7 +178,7 @@ def ended(element: Element, parent: Element) -> None:
         parent.parts.extend(part for part in parts if not isinstance(part, list))  # goes in front of the table
         parent.parts.append([cell for part in parts if isinstance(part, list) for cell in part])
     elif tag in CELLS:
-        parent.parts.append([(laid_out(parts), min(1000, max(1, number(element.attributes.get("colspan"), 1))))])
+        parent.parts.append([(laid_out(parts), *(min(MOST_COLUMNS, max(1, number(element.attributes.get(a), 1))) for a in ("colspan", "rowspan")))])
     elif tag in ROW_GROUPS:
         parent.parts.extend(parts)
     elif tag == "table":
@@ -163,7 +201,7 @@ def ended(element: Element, parent: Element) -> None:
         parent.parts.append(([line and f"    {line}" for line in laid_out(parts)], tag in APART))
     elif tag in BLOCKS:
         parent.parts.append((laid_out(parts), tag in APART and not (tag in ("ul", "ol") and parent.tag == "li")))
-    elif tag == "text":  # a label in a drawing
+    elif tag in ("text", "option"):  # labels in a drawing, choices in a list
         parent.parts.extend([" ", *parts, " "])
     else:
         parent.parts.extend(parts)
@@ -186,21 +224,16 @@ def text_of(html: str) -> str:
 
     def close_nearest(tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the outermost element of ``tags`` that is open within the nearest of ``within``."""
-        if any(opened[t] for t in tags):
-            found = None
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in within:
-                    break
-                if stack[depth].tag in tags:
-                    found = depth
-            if found:
-                close_to(found)
+        limit = nearest(within)
+        found = [opened[t][n] for t in tags if (n := bisect_right(opened[t], limit)) < len(opened[t])]
+        if found:
+            close_to(min(found))
 
     def add_text(start: int, end: int) -> None:
         if stack[-1].tag == "head" and html[start:end].strip(" \t\n\r\f"):
             close_to(len(stack) - 1)
         top = stack[-1]
-        if start < end and not top.unseen:
+        if start < end and not (top.unseen or top.hidden):
             text = html[start:end].replace(BREAK, "")
             text = unescape(text) if "&" in text else text
             top.parts.append(text.replace("\r\n", "\n").replace("\n", BREAK).replace("\t", "    ") if top.kept and top.tag != "pre" else text)
@@ -232,8 +265,12 @@ def text_of(html: str) -> str:
                 stack[-1].parts.append(BREAK)
             elif tag == "hr":
                 stack[-1].parts.append(([], False))
+            elif tag == "input" and (own := attributes_of(attributes)).get("type", "").lower() in BUTTONS:
+                button = Element(tag, own, stack[-1])
+                if not (button.unseen or button.hidden):
+                    stack[-1].parts.append(f" {unescape(own.get('value', ''))} ")
             continue
-        own = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes.strip(" /") else {}
+        own = attributes_of(attributes)
         in_graphics = opened["svg"] or opened["math"]
         if in_graphics and attributes.endswith("/"):
             continue

@@ -1,6 +1,9 @@
 """Pages, hosts, vectors and graph components on small made-up inputs."""
 
+import time
+
 import numpy as np
+import pytest
 
 from shopstream.llm import html_text, url_reputation, vector_pairs
 from shopstream.llm.components import components
@@ -75,3 +78,26 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 150)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {n: 0 for n in range(41)} | {n: 100 for n in range(100, 150)}
+
+
+# Made-up pages and what a reader sees of them.
+SEEN = {
+    "<a title=don't>visible text, it's here</a> more": "visible text, it's here more",
+    """<a href="x>y" b='>'>t</a> <a href=/x?a="b>c</a>""": "t c",
+    '<p style="visibility:hidden">no <b style="visibility: visible">yes</b> no</p>': "yes",
+    '<select><option>a<option>b</select><input type=submit value="Go &amp; see"><input type=hidden value=x>': "a b Go & see",
+    "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+    "before <b and a tag that never ends": "before",
+}
+
+
+@pytest.mark.parametrize("html", SEEN)
+def test_what_a_reader_sees(html):
+    assert html_text.text_of(html) == SEEN[html]
+
+
+@pytest.mark.parametrize("part", ["<b ", "<! ", '<b x="', "<p><button><b><div>", "</", "<li>"])
+def test_long_runs_of_broken_tags_take_little_time(part):
+    start = time.process_time()
+    html_text.text_of(part * (300_000 // len(part)))
+    assert time.process_time() - start < 5
