@@ -36,6 +36,7 @@ CLOSING_ID = 0
 TASKS_PER_MERGE = 4
 CACHED_WORDS = 300_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # one id where a text holds it
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,11 +53,11 @@ class Tokenizer:
         from tiktoken import Encoding
 
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.model = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={})
+        self.model = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=SPECIAL_TOKENS)
         self.words = WordIds(lambda new: [self.whole(word) for word in new], CACHED_WORDS)
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.model.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.model.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; a null text has none."""

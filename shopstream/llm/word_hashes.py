@@ -1,9 +1,9 @@
 """Words of many texts at once, as numpy arrays of positions and 64-bit hashes.
 
 A word is a run of bytes other than space, tab, newline, vertical tab, form feed
-and carriage return. Hashes are polynomials modulo 2**64 with a mixing step, so
-the hash of any run of bytes or words follows from prefix sums. Equal hashes are
-taken as equal text; a false match needs a collision of 64 random bits.
+and carriage return. Hashes of bytes are polynomials modulo two primes below 2**31, so
+the hash of any run of bytes follows from prefix sums; those of several words mix the hashes
+of halves. Equal hashes are taken as equal text; a false match needs a collision of 62 random bits.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 SPACE_BYTES = (9, 10, 11, 12, 13, 32)
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-BASE_INVERSE = pow(BASE, -1, 2**64)
+FIELDS = ((2**31 - 1, 1_186_437_221), (2**31 - 19, 1_732_050_807))  # primes and bases
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
@@ -38,11 +38,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(max(n, 1), base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)[:n]
+_powers: dict[tuple[int, int], np.ndarray] = {}
+KEPT_POWERS = 1 << 20
+
+
+def powers(base: int, prime: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo ``prime``."""
+    out = _powers.get((base, prime), np.ones(1, np.uint32))
+    while len(out) < n:
+        out = np.concatenate([out, (out * np.uint64(pow(base, len(out), prime)) % np.uint64(prime)).astype(np.uint32)])
+    if len(out) <= KEPT_POWERS:
+        _powers[base, prime] = out
+    return out[:n]
+
+
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of pairs, from those of their parts."""
+    return mix(mix(left) + right)
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
@@ -80,24 +92,37 @@ class Words:
         self.starts = np.flatnonzero(self.in_word & (np.concatenate([[False], ~self.in_word[:-1]]) | cut[:-1])) if len(self.data) else np.zeros(0, np.int64)
         self.ends = np.flatnonzero(self.in_word & (np.concatenate([~self.in_word[1:], [False]]) | cut[1:])) + 1 if len(self.data) else np.zeros(0, np.int64)
         self.word_at = np.searchsorted(self.starts, self.text_at)
-        self._sums = prefix_sums((self.data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(self.data)))
-        self._inverse = powers(BASE_INVERSE, len(self.data) + 1)
+        self._sums = []
+        for prime, base in FIELDS:
+            terms = (self.data.astype(np.uint64) + np.uint64(1)) * powers(base, prime, len(self.data))
+            # Terms are below 2**39, so the sums of long texts must be of remainders.
+            self._sums.append(prefix_sums(terms if len(terms) < 1 << 24 else terms % np.uint64(prime)))
         self.hashes = self.span_hashes(self.starts, self.ends)
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of the bytes of each span."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+        out = np.zeros(len(starts), np.uint64)
+        for (prime, base), sums in zip(FIELDS, self._sums):
+            shift = powers(pow(base, -1, prime), prime, len(self.data) + 1)[starts]
+            out = (out << np.uint64(31)) | (sums[ends] - sums[starts]) % np.uint64(prime) * shift % np.uint64(prime)
+        return mix(out)
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First words and hashes of all runs of ``n`` words within one text."""
         count = len(self.hashes) - n + 1
         if count <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        sums = prefix_sums(self.hashes * powers(BASE, len(self.hashes)))
-        hashes = (sums[n:] - sums[:-n]) * powers(BASE_INVERSE, count)
+        hashes, taken = np.zeros(count, np.uint64), 0
+        part, size = self.hashes, 1  # of runs of ``size`` words
+        while taken < n:
+            if n & size:
+                hashes = joined(hashes, part[taken : taken + count])
+                taken += size
+            if taken < n:
+                part, size = joined(part[:-size], part[size:]), 2 * size
         text_end = np.repeat(self.word_at[1:], np.diff(self.word_at))[:count]
         first = np.flatnonzero(np.arange(n, n + count) <= text_end)
-        return first, mix(hashes[first])
+        return first, hashes[first]
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.text_at) - 1), np.diff(self.word_at))

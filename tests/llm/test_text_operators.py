@@ -7,10 +7,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shopstream.llm import license_scan, ngram_join, packing, personal_data, piece_encoding, quality_rules, repeated_passages
+from shopstream.llm import license_scan, ngram_join, packing, personal_data, piece_encoding, quality_rules, repeated_passages, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, kept string, n_chars long"
@@ -32,6 +33,7 @@ def rows():
     texts += ["same line here\n" * 30, "a b c " * 40, prose(3000), prose(8), "one two three", "one two three", "", None, " \n\t ", "日本語 \xa0  text 😀 ▁ \0 end"]
     texts += ["write to a.b-c@mail.example.com, call +1 (555) 010-9999 or 10.0.0.255; card 4111 1111 1111 1111, not 999.1.1.1 nor a@b"]
     texts += ["ftp://name:word@host.example/x password=abc123def x@y.z@w.example 1.2.3.4.5.6.7.8 Released under the MIT License. " + prose(60)]
+    texts += ["a  <|endoftext|> b<|endoftext|>\xa0 c"]
     out = [(n, t, f"k{n}", None if t is None else len(t)) for n, t in enumerate(texts)]
     return [*out, out[0], (None, base, None, 5), (None, None, None, None)]
 
@@ -158,7 +160,6 @@ def test_large_clusters_are_compared_in_chunks(spark, monkeypatch):
 def test_packing(docs, rows):
     tokenizers = pytest.importorskip("tokenizers")
     model = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     pieces = packing.pack(docs, packing.tokenizer_ranks()).collect()
     ids = {(i, len(x)): x for i, t, *_ in rows for x in [[*model.encode(t or "", add_special_tokens=False).ids, 0]]}
     assert sum(p.length for p in pieces) == sum(len([*model.encode(t or "", add_special_tokens=False).ids, 0]) for _, t, *_ in rows)
@@ -240,3 +241,21 @@ def test_headers_and_whole_texts_of_licences(spark):
     }
     found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts.values()))
+
+
+def test_words_that_polynomials_modulo_a_power_of_two_confuse():
+    # Made-up words: a sequence of two letters whose signed powers cancel, and the same with the letters swapped.
+    one = "".join("ab"[n.bit_count() % 2] for n in range(2048))
+    words = word_hashes.Words(pa.array([f"{one} {one.translate(str.maketrans('ab', 'ba'))} {one}"]))
+    assert words.hashes[0] == words.hashes[2] != words.hashes[1]
+    assert len(set(words.hashes.tolist())) == 2
+
+
+def test_runs_of_words_hash_alike_wherever_they_are():
+    words = word_hashes.Words(pa.array(["x y z a b c d e f g", None, "a b c d e f g", "é a b c d e g f", "a b"]))
+    spelled = [words.data[a:b].tobytes() for a, b in zip(words.starts, words.ends)]
+    for n in range(1, 9):
+        first, hashes = words.windows(n)
+        runs = [tuple(spelled[i : i + n]) for i in first.tolist()]
+        assert len(set(zip(runs, hashes.tolist()))) == len(set(runs)) == len(set(hashes.tolist()))
+        assert len(first) == sum(max(0, size - n + 1) for size in (10, 7, 8, 2))
