@@ -37,7 +37,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 17
 CACHED_WORDS = 500_000
-CACHED_NUMBERS = 24_000_000  # of four bytes, in the tree
+CACHED_NUMBERS = 16_000_000  # of four bytes, in the tree
+CACHED_CHARACTERS = 16_000_000
+SLICE = 1 << 20  # bytes of text encoded at once
 SPACE = "▁"  # stands for a space in pieces
 SWAPPED = str.maketrans(" ▁", "▁ ")  # the sign itself is in no piece, nor is a space
 SHORT = 40  # characters of a word that is encoded side by side with others
@@ -206,11 +208,12 @@ class Segmentations:
     def __init__(self, model: PieceModel):
         self.model, self.characters = model, {c for c in model.ids if len(c) == 1}
         self.words: list[str] = []
+        self.characters_held = 0
         self.widths = Numbers()  # places that a word takes side by side; 0: it is encoded alone; -1: and not kept
         self.nodes, self.next, self.ids = Numbers(7), Numbers(), Numbers()
 
     def full(self) -> bool:
-        return len(self.words) > CACHED_WORDS or 7 * self.nodes.size + self.next.size + self.ids.size > CACHED_NUMBERS
+        return len(self.words) > CACHED_WORDS or self.characters_held > CACHED_CHARACTERS or 7 * self.nodes.size + self.next.size + self.ids.size > CACHED_NUMBERS
 
     def roots(self, words: list[str]) -> np.ndarray:
         """Nodes of new words, their white space in front."""
@@ -218,6 +221,7 @@ class Segmentations:
         widths = [-1 if len(word) > SHORT else (len(word) + 3) // 4 * 4 if self.characters.issuperset(word) else 0 for word in words]
         first = self.widths.add(np.array(widths, np.int32))
         self.words += words
+        self.characters_held += sum(map(len, words))
         none = np.full(len(words), -1)
         return self.add(np.arange(first, first + len(words)), none, none)
 
@@ -314,22 +318,42 @@ class Codec:
         return b"".join(self.model.bytes[ids].tolist())[1:].decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, model: bytes, seed: int = SEED, dropout: float = DROPOUT, keep_text: bool = False) -> DataFrame:
-    """(doc_id, n_pieces, ids) of every row of ``docs`` (doc_id, text), and ``original``, the text, if it is to be kept.
+def encoded_batches(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """doc_id, n_pieces and ids, with the text, of batches of doc_id and text."""
+    for batch in batches:
+        for part in text_slices([batch], "text", SLICE):
+            ids, at = codec.encode(part.column("text"), pc.fill_null(part.column("doc_id"), 0).to_numpy())
+            missing = part.column("text").is_null().to_numpy(zero_copy_only=False)
+            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32(), mask=np.append(missing, False)), pa.array(ids))
+            columns = [part.column("doc_id"), pa.array(np.diff(at), pa.int64(), mask=missing), lists, part.column("text")]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_pieces", "ids", "text"])
+
+
+def decoded_texts(codec: Codec, lists: pa.ListArray) -> pa.Array:
+    return pa.array([codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in lists], pa.string())
+
 
-    ``model`` is the content of the model's file. A null text has null ids, an empty one none.
+ENCODED = "doc_id long, n_pieces long, ids array<int>"
+
+
+def encode(docs: DataFrame, model: bytes, seed: int = SEED, dropout: float = DROPOUT, check: bool = False) -> DataFrame:
+    """(doc_id, n_pieces, ids) of every row of ``docs`` (doc_id, text).
+
+    ``model`` is the content of the model's file. A null text has null ids, an empty one none. With ``check`` the ids are
+    decoded again, and ``unchanged`` tells whether that gave the text back.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(PieceModel(model), seed, dropout)
-        for part in text_slices(batches, "text", 4 << 20):
-            ids, at = codec.encode(part.column("text"), pc.fill_null(part.column("doc_id"), 0).to_numpy())
-            missing = part.column("text").is_null().to_numpy(zero_copy_only=False)
-            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32(), mask=np.append(missing, False)), pa.array(ids))
-            columns = {"doc_id": part.column("doc_id"), "n_pieces": pa.array(np.diff(at), pa.int64(), mask=missing), "ids": lists}
-            yield pa.RecordBatch.from_pydict(columns | ({"original": part.column("text")} if keep_text else {}))
+        for part in encoded_batches(codec, batches):
+            columns = part.columns[:3]
+            if check:
+                same = pc.equal(decoded_texts(codec, part.column("ids")), part.column("text"))
+                columns.append(pc.fill_null(same, True))  # both are null
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_pieces", "ids", "unchanged"][: len(columns)])
 
-    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "CAST(text AS STRING) AS text").mapInArrow(run, "doc_id long, n_pieces long, ids array<int>" + ", original string" * keep_text)
+    docs = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "CAST(text AS STRING) AS text")
+    return docs.mapInArrow(run, ENCODED + ", unchanged boolean" * check)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -340,8 +364,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded_texts(codec, part.column("ids"))], names=[*part.schema.names, "text"])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))
 
@@ -350,5 +373,4 @@ def documents_encoded(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of every document, with a tenth of the merges skipped, and whether decoding them gave the text back unchanged."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as f:
         model = f.read()
-    decoded = decode(encode(read(spark, folder, "documents"), model, keep_text=True), model)
-    return decoded.selectExpr("doc_id", "n_pieces", "ids", "text <=> original AS unchanged")
+    return encode(read(spark, folder, "documents"), model, check=True)
