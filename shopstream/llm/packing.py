@@ -57,7 +57,9 @@ class Tokenizer:
         self.words = WordIds(lambda new: [self.whole(word) for word in new], CACHED_WORDS)
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, allowed_special="all"), "<u4").tobytes()
+        special = "<|" in text and any(token in text for token in SPECIAL_TOKENS)
+        ids = self.model.encode(text, allowed_special="all") if special else self.model.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; a null text has none."""

@@ -44,9 +44,9 @@ KEPT_POWERS = 1 << 20
 
 def powers(base: int, prime: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo ``prime``."""
-    out = _powers.get((base, prime), np.ones(1, np.uint32))
+    out = _powers.get((base, prime), np.ones(1, np.uint64))
     while len(out) < n:
-        out = np.concatenate([out, (out * np.uint64(pow(base, len(out), prime)) % np.uint64(prime)).astype(np.uint32)])
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), prime)) % np.uint64(prime)])
     if len(out) <= KEPT_POWERS:
         _powers[base, prime] = out
     return out[:n]
@@ -93,8 +93,9 @@ class Words:
         self.ends = np.flatnonzero(self.in_word & (np.concatenate([~self.in_word[1:], [False]]) | cut[1:])) + 1 if len(self.data) else np.zeros(0, np.int64)
         self.word_at = np.searchsorted(self.starts, self.text_at)
         self._sums = []
+        letters = self.data.astype(np.uint64) + np.uint64(1)
         for prime, base in FIELDS:
-            terms = (self.data.astype(np.uint64) + np.uint64(1)) * powers(base, prime, len(self.data))
+            terms = letters * powers(base, prime, len(letters))
             # Terms are below 2**39, so the sums of long texts must be of remainders.
             self._sums.append(prefix_sums(terms if len(terms) < 1 << 24 else terms % np.uint64(prime)))
         self.hashes = self.span_hashes(self.starts, self.ends)
