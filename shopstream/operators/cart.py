@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.timeparts import second_of
 from shopstream.operators.running import running_largest
 from shopstream.operators.scoring import best_row
+from shopstream.operators.similarity import shared_lists
 
 RECENT_ITEMS = 3
 SIMILAR_PRODUCTS = 7
@@ -60,22 +61,9 @@ def similar_products(lists: DataFrame, n: int = SIMILAR_PRODUCTS) -> DataFrame:
     Lists are counted by product pair before anything is shuffled, so neither a busy visitor nor a popular
     product gathers its lists in one task.
     """
-    items = F.array_sort(F.array_distinct("items"))
-    pairs = "flatten(transform(items, (a, i) -> transform(slice(items, i + 1, size(items)), b -> struct(a AS a, b AS b))))"
-    counts = lists.select(items.alias("items")).select(F.inline(F.expr(pairs))).groupBy("a", "b").agg(F.count("*").alias("n"))
-    single = counts.where(F.col("a") == F.col("b"))
-    together = (
-        counts.where(F.col("a") != F.col("b"))
-        .join(single.select("a", F.col("n").alias("n_a")), "a")
-        .join(single.select("b", F.col("n").alias("n_b")), "b")
-        .withColumn("score", F.col("n") / (F.col("n_a") + F.col("n_b") - F.col("n")))
-    )
-    both = F.array(*[F.struct(F.col(x).alias("gds_cd"), F.col(y).alias("sim_gds_id")) for x, y in ("ab", "ba")])
-    order = Window.partitionBy("gds_cd").orderBy(F.desc("score"), F.desc("n_together"), "sim_gds_id")
-    directed = together.select(F.inline(both), F.col("n").alias("n_together"), "score")
-    return directed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
-        "gds_cd", "rank", "sim_gds_id", "n_together", "score"
-    )
+    order = Window.partitionBy("item").orderBy(F.desc("score"), F.desc("n_together"), "other")
+    ranked = shared_lists(lists).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(F.col("item").alias("gds_cd"), "rank", F.col("other").alias("sim_gds_id"), "n_together", "score")
 
 
 def product_parts(similar: DataFrame, products: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -112,14 +112,19 @@ def merge_history(seed: DataFrame, categorised: DataFrame) -> DataFrame:
     )
 
 
+def bought_pairs(seed: DataFrame, categorised_pairs: DataFrame) -> DataFrame:
+    """Distinct (member_id, catgroup3_id) of the seed and the ordered categories."""
+    return seed.select("member_id", "catgroup3_id").unionByName(
+        categorised_pairs.select("member_id", "catgroup3_id")
+    ).distinct()
+
+
 def update_history(seed: DataFrame, categorised_pairs: DataFrame) -> DataFrame:
     """Members' full history: seed pairs plus ordered categories, one row each.
 
     Independent of batch boundaries, redeliveries and repeated orders.
     """
-    pairs = seed.select("member_id", "catgroup3_id").unionByName(
-        categorised_pairs.select("member_id", "catgroup3_id")
-    ).distinct()
+    pairs = bought_pairs(seed, categorised_pairs)
     return pairs.groupBy("member_id").agg(
         join_sorted(F.collect_list("catgroup3_id")).alias("catentry3_id"),
         F.count("*").cast("int").alias("n_categories"),

@@ -69,6 +69,12 @@ def fold_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*GROUP_COLUMNS, "user_type").agg(F.sum("n").alias("n"), F.max("part_best").alias("part_best"))
 
 
+def newest_parts(parts: DataFrame) -> DataFrame:
+    """The parts of each shopper's newest second, one row for each group and user type."""
+    newest = parts.groupBy("rec_key").agg(F.max("batch_start").alias("batch_start"))
+    return fold_parts(parts.join(newest, ["rec_key", "batch_start"], "left_semi"))
+
+
 def merge_parts(parts: DataFrame) -> DataFrame:
     """Count and best row per (batch_start, rec_key, catgroup3_id, brand_cd) over all ``parts``."""
     return (
@@ -145,6 +151,18 @@ def recommendation_lists(scores: DataFrame) -> DataFrame:
     )
 
 
+def current_lists(parts: DataFrame, ordered: DataFrame, boost: float = DEFAULT_BOOST) -> DataFrame:
+    """rec_key, batch_start, rec_list, n_removed: the lists made of ``parts``, without categories that the shopper has ordered.
+
+    ``ordered`` holds (member_id, catgroup3_id). Entries without a category stay, and so does a list that loses all its entries.
+    """
+    lists = recommendation_lists(score_groups(merge_parts(parts), boost))
+    bought = ordered.groupBy(F.col("member_id").alias("rec_key")).agg(F.collect_set("catgroup3_id").alias("bought"))
+    left = F.filter("rec_list", lambda e: ~F.coalesce(F.array_contains("bought", e["catgroup3_id"]), F.lit(False)))
+    kept = lists.join(bought, "rec_key", "left").withColumn("left", left)
+    return kept.select("rec_key", "batch_start", F.col("left").alias("rec_list"), (F.col("n_pairs") - F.size("left")).alias("n_removed"))
+
+
 def recommendation_messages(lists: DataFrame) -> DataFrame:
     """One JSON message per list: key = rec_key, value = {recKey, recLists}.
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shopstream.operators import history as hist_ops
 from shopstream.operators import history_log
+from shopstream.operators import messages as msg_ops
+from shopstream.operators.similarity import cross_sell
 from shopstream.plans.inputs import Inputs, kept
-from shopstream.plans.outputs import input_key, stored
+from shopstream.plans.outputs import input_key, stored, table_name
 from shopstream.plans.sql_parts import CATALOG, ORDERS, SEED, with_parts
 from shopstream.session import job_dir
 from shopstream.sources.batch_log import BatchLog
@@ -105,10 +107,44 @@ def update_purchase_history(spark: SparkSession, folder: str) -> DataFrame:
 
     Stores the history table and the unusable orders with their reason.
     """
-    inputs = Inputs(spark, folder)
+    return store_history(Inputs(spark, folder))
+
+
+def store_history(inputs: Inputs, history: str = "purchase_history", rejects: str = "order_rejects") -> DataFrame:
+    """``update_purchase_history`` of ``inputs``, stored as the results ``history`` and ``rejects``."""
     with kept(inputs.parsed("order_msgs"), inputs.product_categories()):
-        stored(inputs.order_rejects(), "order_rejects", folder)
-        return stored(hist_ops.update_history(inputs.seed(), inputs.categorised_orders()), "purchase_history", folder)
+        stored(inputs.order_rejects(), rejects, inputs.folder)
+        return stored(hist_ops.update_history(inputs.seed(), inputs.categorised_orders()), history, inputs.folder)
+
+
+def redrive_unknown_orders(inputs: Inputs, history: str = "purchase_history", rejects: str = "order_rejects") -> DataFrame:
+    """Try the stored orders of unknown products again, with the catalog of ``inputs``.
+
+    Returns seq, member_id, gds_cd, catgroup3_id, is_new for each of them; ``is_new`` tells that the member's stored history
+    lacked the category. What they bought is added to the stored history, and only orders whose product is still unknown
+    stay among the rejects, next to those with other reasons. The history is written first, so a run that breaks off can be repeated.
+    """
+    spark, folder = inputs.spark, inputs.folder
+    quarantine = spark.table(table_name(spark, rejects, folder))
+    bought = spark.table(table_name(spark, history, folder)).select(
+        "member_id", F.explode(hist_ops.split_categories(F.col("catentry3_id"))).alias("catgroup3_id")
+    )
+    orders = msg_ops.parse_order_messages(quarantine.where(F.col("reason") == msg_ops.UNKNOWN_PRODUCT))
+    tried = orders.join(inputs.product_categories(), "gds_cd", "left").join(
+        bought.withColumn("bought", F.lit(True)), ["member_id", "catgroup3_id"], "left"
+    )
+    is_new = F.col("catgroup3_id").isNotNull() & F.col("bought").isNull()
+    tried = stored(tried.select("seq", "member_id", "gds_cd", "catgroup3_id", is_new.alias("is_new")), f"{rejects}_tried_again", folder)
+    recovered = tried.where(F.col("catgroup3_id").isNotNull())
+    stored(hist_ops.update_history(bought, recovered), history, folder)
+    stored(quarantine.join(recovered, "seq", "left_anti"), rejects, folder)
+    return tried
+
+
+def cross_sell_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """For every member the seven categories not bought yet that most often go together with one the member has."""
+    inputs = Inputs(spark, folder)
+    return cross_sell(hist_ops.bought_pairs(inputs.seed(), inputs.categorised_orders()))
 
 
 def compact_history(seed: DataFrame, log: DataFrame) -> DataFrame:
@@ -209,17 +245,39 @@ pairs AS (
 SELECT batch_start, member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentry3_id
 FROM pairs GROUP BY batch_start, member_id"""
 
-UPDATE_PURCHASE_HISTORY_SQL = with_parts(ORDERS, CATALOG, SEED) + """,
+_PAIRS = """,
 pairs AS (
   SELECT member_id, catgroup3_id FROM seed
   UNION
   SELECT o.member_id, p.catgroup3_id FROM orders o JOIN product_cat p ON o.gds_cd = p.gds_cd
   WHERE p.catgroup3_id IS NOT NULL
-)
+)"""
+
+UPDATE_PURCHASE_HISTORY_SQL = with_parts(ORDERS, CATALOG, SEED) + _PAIRS + """
 SELECT member_id, string_agg(catgroup3_id, ',' ORDER BY catgroup3_id) AS catentry3_id,
        CAST(count(*) AS INTEGER) AS n_categories
 FROM pairs GROUP BY member_id"""
 
+CROSS_SELL_CATEGORIES_SQL = with_parts(ORDERS, CATALOG, SEED) + _PAIRS + """,
+held AS (SELECT catgroup3_id, count(*) AS n FROM pairs GROUP BY catgroup3_id),
+together AS (
+  SELECT a.catgroup3_id AS b, c.catgroup3_id AS c, count(*) AS n
+  FROM pairs a JOIN pairs c ON a.member_id = c.member_id AND a.catgroup3_id <> c.catgroup3_id GROUP BY ALL
+),
+similar_cats AS (
+  SELECT t.b, t.c, t.n::DOUBLE / (x.n + y.n - t.n) AS score
+  FROM together t JOIN held x ON t.b = x.catgroup3_id JOIN held y ON t.c = y.catgroup3_id
+),
+best AS (
+  SELECT p.member_id, s.c, s.score, s.b
+  FROM pairs p JOIN similar_cats s ON p.catgroup3_id = s.b
+  WHERE NOT EXISTS (SELECT 1 FROM pairs o WHERE o.member_id = p.member_id AND o.catgroup3_id = s.c)
+  QUALIFY row_number() OVER (PARTITION BY p.member_id, s.c ORDER BY s.score DESC, s.b) = 1
+)
+SELECT member_id, CAST(row_number() OVER (PARTITION BY member_id ORDER BY score DESC, c) AS INTEGER) AS rank,
+       c AS catgroup3_id, score, b AS because_catgroup3_id
+FROM best QUALIFY rank <= 7"""
+
 COMPACT_HISTORY_LOG_SQL = UPDATE_PURCHASE_HISTORY_SQL
 
 MEMBER_CATEGORIES_SQL = with_parts(ORDERS, CATALOG) + _CATEGORISED + """

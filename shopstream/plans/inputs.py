@@ -37,12 +37,14 @@ class Inputs:
     """Lazily built DataFrames over the tables in ``folder``.
 
     Nothing is computed here; each accessor returns a plan that Catalyst
-    prunes and pushes filters into when the job runs.
+    prunes and pushes filters into when the job runs. ``tables`` take the
+    place of the warehouse tables of the same names.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self._tables = tables or {}
         self._parsed: dict[str, DataFrame] = {}
         self._categories: DataFrame | None = None
 
@@ -63,7 +65,7 @@ class Inputs:
         return self._parsed[name]
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return self._tables[name] if name in self._tables else read_table(self.spark, self.folder, name)
 
     # catalog
     def catalog(self) -> DataFrame:

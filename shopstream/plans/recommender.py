@@ -18,13 +18,16 @@ from shopstream.operators import enrich as enrich_ops
 from shopstream.operators import history as hist_ops
 from shopstream.operators import purchase_filter as pf
 from shopstream.operators import scoring
-from shopstream.operators.conversions import conversions
+from shopstream.operators.conversions import compare_boosts, conversions
 from shopstream.operators.monitoring import arrival_clock
 from shopstream.plans.history_jobs import commit_orders
 from shopstream.plans.inputs import Inputs, kept
 from shopstream.plans.outputs import stored
 from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CATALOG, MESSAGE_LIST, ORDERS, ROUND3, SEED, with_parts
 
+# The recommender's boost, compared with none and with one ten times as large.
+BACKTEST_BOOSTS = (0.0, DEFAULT_BOOST, 10 * DEFAULT_BOOST)
+
 
 def enriched(inputs: Inputs) -> DataFrame:
     """Flattened candidate items joined to the catalog."""
@@ -170,6 +173,19 @@ def recommendation_conversions(spark: SparkSession, folder: str) -> DataFrame:
     return conversions(scoring.brand_scores(filtered(inputs)), inputs.orders(), inputs.catalog())
 
 
+def boost_backtest(spark: SparkSession, folder: str, boosts: Sequence[float] = BACKTEST_BOOSTS) -> DataFrame:
+    """For each frequency boost, how high the recommendation lists rank the categories that members order afterwards."""
+    inputs = Inputs(spark, folder)
+    return compare_boosts(scoring.brand_groups(filtered(inputs)), inputs.categorised_orders(), boosts)
+
+
+def current_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shopper's newest recommendation list, without the categories that the shopper has ordered."""
+    inputs = Inputs(spark, folder)
+    newest = scoring.newest_parts(scoring.brand_parts(filtered(inputs)))
+    return scoring.current_lists(newest, inputs.categorised_orders())
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 _ENRICHED = """,
 enriched AS (
@@ -327,3 +343,45 @@ SELECT b.catgroup3_id, count(*) AS n_recommended,
                         AND o.batch_start > b.batch_start AND k.catgroup3_id = b.catgroup3_id
                         AND k.brand_cd = b.brand_cd)) AS n_pair_ordered
 FROM best b GROUP BY b.catgroup3_id"""
+
+
+_ORDERED_CATEGORIES = """,
+ordered_cats AS (
+  SELECT DISTINCT o.batch_start, o.member_id, p.catgroup3_id FROM orders o JOIN product_cat p ON o.gds_cd = p.gds_cd
+  WHERE p.catgroup3_id IS NOT NULL
+)"""
+
+BOOST_BACKTEST_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED, ORDERS) + _ENRICHED + _BEST + _ORDERED_CATEGORIES + f""",
+boosted AS (
+  SELECT boost, batch_start, rec_key, catgroup3_id, brand_cd, best_score * (1 + boost * brand_num) AS x
+  FROM best, (VALUES (0.0::DOUBLE), (0.012::DOUBLE), (0.12::DOUBLE)) b(boost)
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY boost, batch_start, rec_key
+                               ORDER BY least({ROUND3}, 1.0::DOUBLE) DESC, catgroup3_id NULLS FIRST, brand_cd NULLS FIRST) AS place,
+         EXISTS (SELECT 1 FROM ordered_cats o WHERE o.member_id = rec_key AND o.batch_start > boosted.batch_start
+                 AND o.catgroup3_id = boosted.catgroup3_id) AS hit
+  FROM boosted
+),
+lists AS (
+  SELECT boost, batch_start, rec_key, list([catgroup3_id, brand_cd] ORDER BY place) AS entries, min(place) FILTER (WHERE hit) AS first_hit,
+         EXISTS (SELECT 1 FROM ordered_cats o WHERE o.member_id = rec_key AND o.batch_start > placed.batch_start) AS judged
+  FROM placed GROUP BY boost, batch_start, rec_key
+)
+SELECT l.boost, count(*) AS n_lists, count_if(l.entries IS DISTINCT FROM z.entries) AS n_reordered, count_if(l.judged) AS n_judged,
+       count_if(l.judged AND l.first_hit IS NOT NULL) AS n_hits,
+       avg(coalesce(1 / l.first_hit, 0)) FILTER (WHERE l.judged) AS mean_reciprocal_rank
+FROM lists l JOIN lists z ON z.boost = 0 AND l.batch_start = z.batch_start AND l.rec_key = z.rec_key GROUP BY l.boost"""
+
+CURRENT_RECOMMENDATIONS_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, SEED, ORDERS) + _ENRICHED + _BEST + _SCORES + _ORDERED_CATEGORIES + """,
+newest AS (SELECT * FROM scores s QUALIFY batch_start = max(batch_start) OVER (PARTITION BY rec_key)),
+marked AS (
+  SELECT *, EXISTS (SELECT 1 FROM ordered_cats o WHERE o.member_id = rec_key AND o.catgroup3_id = newest.catgroup3_id) AS ordered
+  FROM newest
+)
+SELECT rec_key, batch_start,
+       coalesce(list({'brand_id': brand_cd, 'catgroup3_id': catgroup3_id, 'user_brandcat_score': user_brandcat_score,
+                      'l1_gds_group_cd': l1_gds_group_cd, 'l4_gds_group_cd': l4_gds_group_cd}
+            ORDER BY user_brandcat_score DESC, catgroup3_id ASC NULLS FIRST, brand_cd ASC NULLS FIRST) FILTER (WHERE NOT ordered), []) AS rec_list,
+       CAST(count_if(ordered) AS INTEGER) AS n_removed
+FROM marked GROUP BY rec_key, batch_start"""
