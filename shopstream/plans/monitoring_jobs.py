@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstream.operators import messages as msg_ops
 from shopstream.operators import monitoring as mon_ops
+from shopstream.operators.funnel import hourly_counts
 from shopstream.plans.inputs import Inputs
 from shopstream.plans.outputs import stored
-from shopstream.plans.sql_parts import CART, CATALOG, ORDERS, with_parts
+from shopstream.plans.sql_parts import CANDIDATE_ITEMS, CART, CATALOG, ORDERS, with_parts
 from shopstream.sources.schemas import TOPIC_OF_TABLE
 
 
@@ -48,6 +50,15 @@ def union_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return mon_ops.union_interactions(inputs.orders(), inputs.cart())
 
 
+def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each product was offered, put into a cart and ordered, by hour, with its category."""
+    inputs = Inputs(spark, folder)
+    offered = inputs.candidates().select("ts", F.col("sim_gds_id").alias("gds_cd"))
+    return hourly_counts(offered, inputs.cart(), inputs.orders()).join(inputs.product_categories(), "gds_cd", "left").select(
+        "hour_start", "gds_cd", "n_offered", "n_carted", "n_ordered", "catgroup3_id"
+    )
+
+
 # Reference SQL (DuckDB) stating what the queries above return.
 _REJECTS = """,
 all_rejects AS (
@@ -118,3 +129,13 @@ ev AS (
 SELECT user_id, gds_cd, count(*) AS n_events, sum(is_order)::BIGINT AS n_orders, sum(1 - is_order)::BIGINT AS n_carts,
        list(seq ORDER BY seq) AS seqs
 FROM ev GROUP BY user_id, gds_cd"""
+
+PRODUCT_FUNNEL_SQL = with_parts(CANDIDATE_ITEMS, CATALOG, ORDERS, CART) + """,
+steps AS (
+  SELECT ts, sim_gds_id AS gds_cd, 1 AS step FROM candidates
+  UNION ALL SELECT ts, gds_cd, 2 FROM cart
+  UNION ALL SELECT ts, gds_cd, 3 FROM orders
+)
+SELECT date_trunc('hour', ts) AS hour_start, s.gds_cd, count_if(step = 1) AS n_offered, count_if(step = 2) AS n_carted,
+       count_if(step = 3) AS n_ordered, any_value(p.catgroup3_id) AS catgroup3_id
+FROM steps s LEFT JOIN product_cat p ON s.gds_cd = p.gds_cd GROUP BY ALL"""

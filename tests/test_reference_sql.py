@@ -16,6 +16,10 @@ CASES = {
     "similar_cart_products": (cart_jobs.similar_cart_products, cart_jobs.SIMILAR_CART_PRODUCTS_SQL),
     "recent_cart_recommendations": (cart_jobs.recent_cart_recommendations, cart_jobs.RECENT_CART_RECOMMENDATIONS_SQL),
     "recommendation_conversions": (recommender.recommendation_conversions, recommender.RECOMMENDATION_CONVERSIONS_SQL),
+    "boost_backtest": (recommender.boost_backtest, recommender.BOOST_BACKTEST_SQL),
+    "current_recommendations": (recommender.current_recommendations, recommender.CURRENT_RECOMMENDATIONS_SQL),
+    "cross_sell_categories": (history_jobs.cross_sell_categories, history_jobs.CROSS_SELL_CATEGORIES_SQL),
+    "product_funnel": (monitoring_jobs.product_funnel, monitoring_jobs.PRODUCT_FUNNEL_SQL),
     "build_catalog": (catalog_jobs.build_catalog, catalog_jobs.BUILD_CATALOG_SQL),
     "product_category_lookup": (catalog_jobs.product_category_lookup, catalog_jobs.PRODUCT_CATEGORY_LOOKUP_SQL),
     "catalog_multi_rows": (catalog_jobs.catalog_multi_rows, catalog_jobs.CATALOG_MULTI_ROWS_SQL),

@@ -1,6 +1,7 @@
 """Streams over several micro-batches, stopped and resumed, end where the batch
 jobs over the same messages end."""
 
+import bisect
 import collections
 import datetime as dt
 import os
@@ -34,11 +35,13 @@ def _split_source(src: str, dst: str, upto: int) -> None:
     for t in MESSAGE_TABLES:
         table = pq.read_table(f"{src}/{t}.parquet")
         table = table.take(pc.sort_indices(table, sort_keys=[("seq", "ascending")]))
-        n = table.num_rows
+        seqs = table["seq"].to_pylist()
+        # Copies that stand side by side stay in one part, so that they keep equal times.
+        cuts = [bisect.bisect_left(seqs, seqs[i * len(seqs) // PARTS]) for i in range(PARTS)] + [len(seqs)]
         out = f"{dst}/{t}.parquet"
         os.makedirs(out, exist_ok=True)
         for i in range(min(upto, PARTS)):
-            part = table.slice(i * n // PARTS, (i + 1) * n // PARTS - i * n // PARTS)
+            part = table.slice(cuts[i], cuts[i + 1] - cuts[i])
             if i in (1, 2):
                 later = pc.add(part["ts"], pa.scalar(dt.timedelta(hours=5), pa.duration("us")))
                 part = part.set_column(part.schema.get_field_index("ts"), part.schema.field("ts"), later)
@@ -70,6 +73,8 @@ STREAMS = {
     "stream_word_counts_tumbling": (catchup.stream_word_counts_tumbling, word_jobs.word_counts_tumbling),
     "stream_sliding_word_counts": (catchup.stream_sliding_word_counts, word_jobs.sliding_word_counts),
     "stream_message_rejects": (catchup.stream_message_rejects, monitoring_jobs.message_rejects),
+    "stream_current_recommendations": (catchup.stream_current_recommendations, recommender.current_recommendations),
+    "stream_product_funnel": (catchup.stream_product_funnel, monitoring_jobs.product_funnel),
     "stream_recommend_with_live_history": (
         catchup.stream_recommend_with_live_history, recommender.recommend_with_live_history),
 }
