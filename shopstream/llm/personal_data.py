@@ -7,8 +7,8 @@ kind expands the stop to the left and right, and checks what it finds:
 - ``email``, ``ip`` (parts up to 255), ``card`` (12 to 19 digits with a valid check
   digit), ``phone`` (a plus sign and 9 to 15 digits);
 - ``address``: a web address that holds a user name, as in ``ftp://name:word@host``;
-- ``account``: the value given after a cue word and ``:``, ``=`` or ``#`` (at least six
-  characters with a digit), or after ``iban`` a number whose check digits hold.
+- ``account``: the value given after a cue word, which may stand in quotes, and ``:``, ``=``
+  or ``#`` (at least six characters with a digit), or after ``iban`` a number whose check digits hold.
 
 Spans are in code points, the end exclusive. Kinds may overlap each other; spans
 of one kind never do. Null texts hold nothing. There is no shuffle, and the time
@@ -29,7 +29,7 @@ from shopstream.llm.storage import read
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "address", "account")
-CUES = ("account", "password", "passwd", "passport", "secret", "token", "ssn", "api_key", "apikey")
+CUES = ("account", "password", "passwd", "passport", "secret", "token", "ssn", "api_key", "apikey", "apiKey")
 
 SCHEMA = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
 
@@ -44,7 +44,7 @@ class Finder:
         for word in [*"@+0123456789", "://"]:
             self.anchors.add_word(word, (word if word in "@+://" else "0", len(word)))
         for cue in (*CUES, "iban"):
-            for word in {cue, cue.title(), cue.upper()}:
+            for word in {cue, cue.title(), cue.upper(), cue[0].upper() + cue[1:]}:
                 self.anchors.add_word(word, ("iban" if cue == "iban" else "cue", len(word)))
         self.anchors.make_automaton()
         self.local = re.compile(r"[A-Za-z0-9._%+-]")
@@ -53,9 +53,10 @@ class Finder:
         self.ip = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
         self.card = re.compile(r"[0-9](?:[ -]?[0-9])++")
         self.phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+        self.scheme = re.compile(r"[A-Za-z0-9+.-]")
         self.web = re.compile(r"[^\s/?#@:]+(?::[^\s/?#@]*)?@[^\s/?#@\"'<>]+")
-        self.value = re.compile(r"""(?: ?(?:number|no\.?|id))? ?[:=#] ?["']?([A-Za-z0-9_+/.-]{5,}[A-Za-z0-9_+/=])""", re.I)
-        self.iban = re.compile(r"[ :=#]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+        self.value = re.compile(r"""["']?(?: ?(?:number|no\.?|id))? ?[:=#] ?["']?([A-Za-z0-9_+/.-]{5,}[A-Za-z0-9_+/=])""", re.I)
+        self.iban = re.compile(r"""["']?[ :=#]{1,3}["']?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])""")
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
         """(start, end, kind) of all finds, by start and then kind as in ``KINDS``."""
@@ -89,15 +90,20 @@ class Finder:
                         found.append((at, phone_end, "phone"))
             elif anchor == "://":
                 start = at
-                while start and at - start < 12 and text[start - 1].isalpha():
+                while start and self.scheme.match(text, start - 1):
                     start -= 1
+                while start < at and not text[start].isalpha():
+                    start += 1
                 if start < at and (m := self.web.match(text, last + 1)):
                     found.append((start, m.end(), "address"))
             elif m := (self.iban if anchor == "iban" else self.value).match(text, last + 1):
-                value = m.group(1)
-                if m.start(1) >= account_end and (valid_iban(value) if anchor == "iban" else any("0" <= c <= "9" for c in value)):
-                    account_end = m.end(1)
-                    found.append((*m.span(1), "account"))
+                start, value = m.start(1), m.group(1)
+                if anchor == "iban":
+                    while value and not valid_iban(value):  # words in capitals may follow the number
+                        value = value.rpartition(" ")[0]
+                if start >= account_end and any("0" <= c <= "9" for c in value):
+                    account_end = start + len(value)
+                    found.append((start, account_end, "account"))
         return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
@@ -108,9 +114,9 @@ def valid_card(text: str) -> bool:
 
 
 def valid_iban(text: str) -> bool:
-    """The number, its first four characters moved to the end and letters read as 10 to 35, is 1 modulo 97."""
+    """At least 15 characters that, the first four moved to the end and letters read as 10 to 35, give 1 modulo 97."""
     plain = text.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    return len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
 def listed(spans: Iterable[tuple[int, int, str]]) -> str:

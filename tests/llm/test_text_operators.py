@@ -109,6 +109,27 @@ def test_personal_data(docs, rows):
     assert masked[15].n_chars == len(masked[15].text) and masked[12].text is None and masked[0].text == rows[0][1]
 
 
+def test_personal_data_after_cues_and_in_addresses():
+    """All values are made up for the test; the account number is a published example."""
+    account = "DE89 3704 0044 0532 0130 00"
+    finds = {
+        '{"password": "hunter22x"}': "hunter22x",
+        "apiKey=abc123def456": "abc123def456",
+        "ApiKey: 'abc123def456'": "abc123def456",
+        f"IBAN {account} PLEASE PAY": account,
+        f"iban: {account}": account,
+        "averyveryverylongscheme://u:pw@host.x": "averyveryverylongscheme://u:pw@host.x",
+        "(git+ssh://user@host)": "git+ssh://user@host)",
+        "1http://u@h": "http://u@h",
+        "no password: here": None,
+        "IBAN DE89 3704 0044 0532 0130 01 PLEASE": None,
+        "http://host/u@h": None,
+    }
+    finder = personal_data.Finder()
+    for text, want in finds.items():
+        assert [text[a:b] for a, b, kind in finder.spans(text) if kind in ("address", "account")] == ([want] if want else []), text
+
+
 def test_personal_data_on_random_characters():
     rng = np.random.default_rng(0)
     finder = personal_data.Finder()
