@@ -142,9 +142,12 @@ def redrive_unknown_orders(inputs: Inputs, history: str = "purchase_history", re
 
 
 def cross_sell_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """For every member the seven categories not bought yet that most often go together with one the member has."""
+    """For every member the seven categories not bought yet that most often go together with one the member has.
+
+    What members bought is worked out once and kept in the checkpoint folder, as several steps read it.
+    """
     inputs = Inputs(spark, folder)
-    return cross_sell(hist_ops.bought_pairs(inputs.seed(), inputs.categorised_orders()))
+    return cross_sell(hist_ops.bought_pairs(inputs.seed(), inputs.categorised_orders()).checkpoint())
 
 
 def compact_history(seed: DataFrame, log: DataFrame) -> DataFrame:
