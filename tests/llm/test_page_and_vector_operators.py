@@ -74,6 +74,24 @@ def test_vector_links(spark):
     assert all(got[n].n_links == 0 and got[n].kept for n, _ in odd)
 
 
+def test_vectors_are_joined_from_the_table_without_a_shuffle(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = spark.createDataFrame([(n, (rng.standard_normal(6) + [n % 5, 0, 0, 0, 0, 0]).tolist()) for n in range(400)], "vec_id long, embedding array<double>")
+    whole = sorted(vector_pairs.links(vectors).collect())
+    plans, stored = {}, vector_pairs.stored
+
+    def noted(df):
+        plans[tuple(df.columns)] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df)
+
+    monkeypatch.setattr(vector_pairs, "stored", noted)
+    monkeypatch.setattr(vector_pairs, "PACKED", 50)
+    monkeypatch.setattr(vector_pairs, "STEP", 16)
+    assert sorted(vector_pairs.links(vectors).collect()) == whole
+    assert sum(r.n_links for r in whole) > 400
+    assert "Exchange" not in plans["first", "reached", "links"]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 150)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
