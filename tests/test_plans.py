@@ -52,7 +52,7 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<gds_cd:string,l4_gds_group_cd:string,brand_cd:string>" in text
 
 
-@pytest.mark.parametrize("name", ["candidate_bad_items", "candidate_type_counts"])
+@pytest.mark.parametrize("name", ["candidate_bad_items", "candidate_type_counts", "first_valid_item"])
 def test_messages_are_parsed_once(spark, data_dir, name):
     parses = {n: plan_text(JOBS[n](spark, f"{data_dir}/sf0.001")).count("from_json") for n in (name, "candidates_flatten")}
     assert parses[name] <= parses["candidates_flatten"]
