@@ -40,8 +40,8 @@ def pane_counts(word_rows: DataFrame, slide: str = "2 seconds") -> DataFrame:
 
 
 def merge_panes(panes: DataFrame) -> DataFrame:
-    """One row per (p, word), from the pane counts of several batches."""
-    return panes.groupBy("p", "word").agg(F.sum("n").alias("n"))
+    """One row per (p, word), from the pane counts of several batches; other counts are added up like ``n``."""
+    return panes.groupBy("p", "word").agg(*[F.sum(c).alias(c) for c in panes.columns if c not in ("p", "word")])
 
 
 def sliding_counts(word_rows: DataFrame, length: str = "10 minutes", slide: str = "2 seconds") -> DataFrame:
@@ -54,9 +54,12 @@ def window_counts(
     length: str = "10 minutes",
     slide: str = "2 seconds",
     block_windows: int = 1800,
+    changed: str | None = None,
 ) -> DataFrame:
     """Counts per (window, word) from the counts of slide-wide panes, one row per (p, word).
 
+    With ``changed``, another column of counts, only windows in which it is positive are given.
+
     A pane ``p`` with ``n`` rows
     belongs to the ``length/slide`` windows starting at ``p-W+1 .. p``, so it
     adds ``+n`` at the first of them and ``-n`` after the last; a running sum
@@ -74,25 +77,31 @@ def window_counts(
         raise ValueError("block_windows must be at least length/slide")
     slide_us = slide_s * 1_000_000
     B = F.lit(block_windows)
+    new = F.col(changed or "n")
     first = F.col("p") - F.lit(per_window - 1)
     blocks = panes.select(
-        "p", "word", "n", F.explode(F.sequence(F.floor(first / B), F.floor(F.col("p") / B))).alias("b")
+        "p", "word", "n", new.alias("new"), F.explode(F.sequence(F.floor(first / B), F.floor(F.col("p") / B))).alias("b")
     )
     start = F.greatest(first, F.col("b") * B)
     end = F.least(F.col("p"), F.col("b") * B + B - F.lit(1))
     changes = blocks.select(
         "word",
         "b",
-        F.inline(F.array(F.struct(start.alias("k"), F.col("n").alias("d")), F.struct((end + 1).alias("k"), (-F.col("n")).alias("d")))),
+        F.inline(F.array(
+            F.struct(start.alias("k"), F.col("n").alias("d"), F.col("new").alias("d_new")),
+            F.struct((end + 1).alias("k"), (-F.col("n")).alias("d"), (-F.col("new")).alias("d_new")),
+        )),
     )
-    per_position = changes.repartition("word", "b").groupBy("word", "b", "k").agg(F.sum("d").alias("d"))
+    per_position = changes.repartition("word", "b").groupBy("word", "b", "k").agg(F.sum("d").alias("d"), F.sum("d_new").alias("d_new"))
     w = Window.partitionBy("word", "b").orderBy("k")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     segments = per_position.select(
         "word",
         "k",
-        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("count"),
+        F.sum("d").over(so_far).alias("count"),
+        F.sum("d_new").over(so_far).alias("new"),
         F.lead("k").over(w).alias("next_k"),
-    ).where((F.col("count") > 0) & F.col("next_k").isNotNull())
+    ).where((F.col("count") > 0) & (F.col("new") > 0) & F.col("next_k").isNotNull())
     windows = segments.select(
         "word", "count", F.explode(F.sequence(F.col("k"), F.col("next_k") - 1)).alias("k")
     )

@@ -15,6 +15,7 @@ import pytest
 
 from shopstream.plans import cart_jobs, history_jobs, monitoring_jobs, recommender, word_jobs
 from shopstream.operators import history_log
+from shopstream.operators import words as word_ops
 from shopstream.plans import candidate_jobs
 from shopstream.plans.inputs import Inputs
 from shopstream.streaming import catchup
@@ -135,3 +136,11 @@ def test_compaction_at_any_batch_composes_with_later_ones(spark, source):
         back = history_log.read_back(log, cut)
         assert bag(back.drop("n_later")) == full
         assert back.where("n_later > 0").count() > 0
+
+
+def test_only_windows_with_new_counts_are_given_and_none_are_joined(spark):
+    panes = spark.createDataFrame([(10, "a", 2, 0), (12, "a", 1, 1), (10, "b", 1, 0)], "p long, word string, n long, new long")
+    windows = word_ops.window_counts(panes, "6 seconds", "2 seconds", changed="new")
+    starts = {(r.word, int(r.window_start.timestamp()) // 2): r["count"] for r in windows.collect()}
+    assert starts == {("a", 10): 3, ("a", 11): 1, ("a", 12): 1}
+    assert "Join" not in windows._jdf.queryExecution().optimizedPlan().toString()
