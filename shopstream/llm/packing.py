@@ -21,29 +21,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.storage import read, stored
 from shopstream.llm.word_hashes import text_slices
-from shopstream.llm.word_ids import WordIds
 
 LENGTH = 1024
 OPEN = 64
 CLOSING_ID = 0
 TASKS_PER_MERGE = 4
-CACHED_WORDS = 300_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # one id where a text holds it
 
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space outside ASCII can form one token with a space after it, so texts that have it are tokenized whole.
-OTHER_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 class Tokenizer:
@@ -54,20 +49,10 @@ class Tokenizer:
 
         tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.model = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=SPECIAL_TOKENS)
-        self.words = WordIds(lambda new: [self.whole(word) for word in new], CACHED_WORDS)
-
-    def whole(self, text: str) -> bytes:
-        special = "<|" in text and any(token in text for token in SPECIAL_TOKENS)
-        ids = self.model.encode(text, allowed_special="all") if special else self.model.encode_ordinary(text)
-        return np.array(ids, "<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; a null text has none."""
-        ids, at = self.words.encode(texts)
-        out = [ids[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
-        for n in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, OTHER_SPACE), False)):
-            out[n] = self.whole(texts[int(n)].as_py())
-        return out
+        return [self.model.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() for text in texts.to_pylist()]
 
 
 class Piece(NamedTuple):
@@ -140,7 +125,7 @@ def _placed(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
     for n, sequence in enumerate(sequences, first_id):
         offset = 0
         for piece in sequence:
-            yield piece.doc_id, piece.start, piece.size, zlib.crc32(piece.ids), piece.doc_tokens, n, offset, None
+            yield piece.doc_id, piece.start, piece.size, zlib.crc32(piece.ids), piece.doc_tokens, n, offset, piece.ids
             offset += piece.size
 
 
@@ -155,8 +140,8 @@ def pack(docs: DataFrame, ranks: bytes, length: int = LENGTH, most: int = OPEN)
 
     ``ranks`` is the content of the tokenizer's file. A null or empty text is the closing id
     alone, repeated rows are packed once each, and a null id stays null. ``sequence_id``
-    is unique but not dense. ``ids_crc32`` is of the piece's ids, ``doc_tokens`` counts all
-    ids of the document, the closing one included.
+    is unique but not dense. ``ids`` are the piece's ids as little-endian unsigned 32-bit numbers and ``ids_crc32``
+    is of them; ``doc_tokens`` counts all ids of the document, the closing one included.
     """
 
     def first_ids(stage: int) -> int:
@@ -182,15 +167,15 @@ def pack(docs: DataFrame, ranks: bytes, length: int = LENGTH, most: int = OPEN)
         yield _batch(_placed(closed(packer.left(), length), next_id))
 
     docs = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "CAST(text AS STRING) AS text")
-    pieces = stored(docs.mapInArrow(first, f"{PIECE}, ids binary").withColumn("task", F.spark_partition_id()))
+    pieces = stored(docs.mapInArrow(first, PIECE).withColumn("task", F.spark_partition_id()))
     left = pieces.where("sequence_id IS NULL").repartition(F.floor(F.col("task") / TASKS_PER_MERGE))
-    merged = left.drop("task").mapInArrow(merge, f"{PIECE}, ids binary")
-    return pieces.where("sequence_id IS NOT NULL").drop("task", "ids").unionByName(merged.drop("ids"))
+    merged = left.drop("task").mapInArrow(merge, PIECE)
+    return pieces.where("sequence_id IS NOT NULL").drop("task").unionByName(merged)
 
 
 def documents_packed(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 1,024 tokens."""
-    return pack(read(spark, folder, "documents"), tokenizer_ranks())
+    """All documents packed into sequences of at most 1,024 tokens: where each piece lies, and a digest of its ids."""
+    return pack(read(spark, folder, "documents"), tokenizer_ranks()).drop("ids")
 
 
 def tokenizer_ranks(folder: str | None = None) -> bytes:

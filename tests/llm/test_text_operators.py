@@ -280,3 +280,14 @@ def test_runs_of_words_hash_alike_wherever_they_are():
         runs = [tuple(spelled[i : i + n]) for i in first.tolist()]
         assert len(set(zip(runs, hashes.tolist()))) == len(set(runs)) == len(set(hashes.tolist()))
         assert len(first) == sum(max(0, size - n + 1) for size in (10, 7, 8, 2))
+
+
+def test_packed_pieces_hold_all_ids(spark):
+    texts = {1: "one two three " * 900, 2: "", 3: None, 4: "a\u00a0 b <|endoftext|>"}
+    ranks = packing.tokenizer_ranks()
+    pieces = packing.pack(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), ranks).collect()
+    model = packing.Tokenizer(ranks).model
+    for doc_id, text in texts.items():
+        ids = b"".join(bytes(p.ids) for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == doc_id)
+        assert np.frombuffer(ids, "<u4").tolist() == [*model.encode(text or "", allowed_special="all"), 0]
+    assert all(len(p.ids) == 4 * p.length for p in pieces)
