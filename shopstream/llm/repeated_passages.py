@@ -67,6 +67,23 @@ def _inner_minima(words: Words) -> np.ndarray:
     return least
 
 
+def _hashed_runs(part: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word, hash and bucket of each run of 20 words in ``part``.
+
+    Hashing takes some seventy times the memory of the text, so it goes by small slices, of which only this is kept.
+    """
+    found, before = [], 0
+    for texts in text_slices([part], "text"):
+        words = Words(texts.column("text"))
+        first, hashes = words.windows(WORDS)
+        text = words.text_of_word()[first]
+        bucket = (_inner_minima(words)[first] % np.uint64(buckets)).astype(np.int32)
+        found.append((text + before, first - words.word_at[text], hashes, bucket))
+        before += texts.num_rows
+    text, start, hashes, bucket = (np.concatenate(x) for x in zip(*found))
+    return text, start, hashes, bucket
+
+
 def spans(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, spans) of the documents that hold repeated runs, from ``docs`` (doc_id, text_key, text).
 
@@ -79,13 +96,8 @@ def spans(docs: DataFrame) -> DataFrame:
         for part in text_slices(batches, "text", 4 << 20):
             part = part.take(pa.array(np.argsort(part.column("doc_id").to_numpy(), kind="stable")))
             ids, keys = part.column("doc_id").to_numpy(), part.column("text_key").to_numpy()
-            words = Words(part.column("text"))
-            first, hashes = words.windows(WORDS)
-            text = words.text_of_word()[first]
-            start = first - words.word_at[text]
-            known = repeats(hashes, ids[text], text)
-            bucket = (_inner_minima(words)[first] % np.uint64(buckets)).astype(np.int32)
-            bucket[known] = buckets  # settled
+            text, start, hashes, bucket = _hashed_runs(part, buckets)
+            bucket[repeats(hashes, ids[text], text)] = buckets  # settled
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 2))
             rows = []

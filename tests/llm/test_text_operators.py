@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -161,6 +162,19 @@ def test_repeated_passages(docs, rows):
     assert rows[3][1] == left[3].text and "\n\n" in left[4].text and len(WORD.findall(left[4].text)) == 110
 
 
+def test_runs_of_words_are_hashed_in_little_memory():
+    letters = np.random.default_rng(5).choice(np.frombuffer(b"abcdefg ", np.uint8), 4 << 20)
+    part = pa.record_batch({"text": [letters[at : at + 4096].tobytes().decode() for at in range(0, len(letters), 4096)]})
+    tracemalloc.start()
+    text, start, hashes, _ = repeated_passages._hashed_runs(part, 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * len(letters)
+    words = word_hashes.Words(part.column("text"))
+    first, whole = words.windows(repeated_passages.WORDS)
+    assert (hashes == whole).all() and (words.word_at[text] + start == first).all()
+
+
 def test_near_duplicates(docs, rows):
     result = {r.doc_id: r for r in ngram_join.near_duplicates(docs).collect()}
     assert {i: (r.class_id, r.n_links) for i, r in result.items() if r.n_links} == {0: (0, 2), 1: (0, 2), 2: (0, 2), 9: (9, 1), 10: (9, 1)}
