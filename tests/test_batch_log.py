@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shopstream.sources import batch_log
-from shopstream.sources.batch_log import BatchLog, ranges_of
+from shopstream.sources.batch_log import BatchLog, range_edges, ranges_of
 
 COLUMNS = "at long, n long"
 
@@ -79,3 +79,9 @@ def test_ranges(spark):
     assert sorted(ranges_of(rows, "at", 10)) == [(0, 9), (30, 59), (500, 509)]
     assert ranges_of(rows.limit(0), "at", 10) == []
     assert ranges_of(spark.range(0, 1000, 2).withColumnRenamed("id", "at"), "at", 1) == [(0, 998)]
+
+
+def test_ranges_are_found_without_gathering_all_positions_in_one_task(spark):
+    edges = range_edges(spark.createDataFrame([(n,) for n in (7, 3, 4, 4, 9, 5, -1)], "b long"))
+    assert "SinglePartition" not in edges._jdf.queryExecution().executedPlan().toString()
+    assert sorted(at for (at,) in edges.collect()) == [-1, 0, 3, 6, 7, 8, 9, 10]
