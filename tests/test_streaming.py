@@ -19,7 +19,7 @@ from shopstream.operators import words as word_ops
 from shopstream.plans import candidate_jobs
 from shopstream.plans.inputs import Inputs
 from shopstream.streaming import catchup
-from shopstream.streaming.runner import StreamSettings
+from shopstream.streaming.runner import StreamSettings, each_delivery_once
 from tests.compare import norm
 
 MESSAGE_TABLES = ("candidate_msgs", "order_msgs", "cart_msgs", "text_lines")
@@ -144,3 +144,17 @@ def test_only_windows_with_new_counts_are_given_and_none_are_joined(spark):
     starts = {(r.word, int(r.window_start.timestamp()) // 2): r["count"] for r in windows.collect()}
     assert starts == {("a", 10): 3, ("a", 11): 1, ("a", 12): 1}
     assert "Join" not in windows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_are_removed_after_messages_are_dealt_out(spark):
+    batch, seen = spark.createDataFrame([(n % 5, f"text {n % 5}") for n in range(20)], "seq long, value string"), []
+
+    def handle(fresh, batch_id):
+        seen.append((sorted(map(tuple, fresh.collect())), fresh._jdf.queryExecution().executedPlan().toString()))
+
+    each_delivery_once(handle, tempfile.mkdtemp(prefix="deliveries-"))(batch, 0)
+    (rows, plan), = seen
+    assert rows == [(n, f"text {n}") for n in range(5)]
+    # Removing copies sorts whole messages; below the exchange it would sort all that one task reads.
+    assert "SortAggregate" in plan
+    assert "SortAggregate" not in plan[plan.rindex("Exchange hashpartitioning(seq"):]
